@@ -24,8 +24,20 @@ SQL_SETTINGS = {
 }
 
 
+def _ship_helpers_by_value() -> None:
+    """Send the service clients to Python workers inside the task itself.
+
+    Executors then need no installed copy of this package to run the calls.
+    """
+    from pyspark import cloudpickle
+
+    from docferry.operators import services
+    cloudpickle.register_pickle_by_value(services)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings the transforms depend on to ``spark``."""
+    _ship_helpers_by_value()
     for key, value in SQL_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
