@@ -190,3 +190,51 @@ def top_changed_rows(changes: DataFrame, n: int = 10) -> DataFrame:
     ranked = top.select("*", F.row_number().over(
         Window.orderBy(F.desc("changes"), "db", "table_name", "row_id")).alias("rank"))
     return ranked.select(F.col("rank").cast("int"), *ROW_KEY, "changes")
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) that
+# states the same results directly; tests compare the operators with it.
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, partition,
+       count(DISTINCT "offset") AS records,
+       count(*) - count(DISTINCT "offset") AS landed_copies,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM cdc_records
+GROUP BY topic, partition
+"""
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM cdc_records),
+w AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM r)
+SELECT topic, partition, "offset", "timestamp", prior_max,
+       epoch_us(prior_max) - epoch_us("timestamp") AS lateness_us
+FROM w
+WHERE epoch_us(prior_max) - epoch_us("timestamp") > 3600000000
+"""
+
+CONSUMER_LAG_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset" FROM cdc_records),
+c AS (
+  SELECT group_id, topic, partition, "offset" AS committed_offset
+  FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                     ORDER BY committed_at DESC, "offset" DESC) AS rn
+        FROM committed_offsets)
+  WHERE rn = 1)
+SELECT c.group_id, c.topic, c.partition, c.committed_offset,
+       (SELECT max(r."offset") + 1 FROM r
+        WHERE r.topic = c.topic AND r.partition = c.partition) AS end_offset,
+       (SELECT count(*) FROM r WHERE r.topic = c.topic AND r.partition = c.partition
+                                 AND r."offset" >= c.committed_offset) AS lag_records
+FROM c
+"""
+
+TOPIC_SOURCE_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", "timestamp", "timestampType"
+FROM cdc_records
+WHERE topic = 'cdc.cms.articles'
+"""

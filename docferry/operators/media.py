@@ -247,3 +247,23 @@ def media_reference_counts(paths: DataFrame, blobs: DataFrame) -> DataFrame:
     listing = blobs.select(F.col("path").alias("_blob_path")).distinct()
     joined = per_url.join(listing, per_url["url"] == listing["_blob_path"], "left")
     return joined.select("branch", "url", "rows", F.col("_blob_path").isNotNull().alias("exists"))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) that
+# states the same results directly; tests compare the operators with it.
+
+DUPLICATE_BLOB_CONTENTS_SQL = """
+SELECT sha256(content) AS sha256, count(*) AS files, list_sort(list(path)) AS paths
+FROM blob_files
+GROUP BY sha256(content)
+HAVING count(*) >= 2
+"""
+
+STORED_BLOB_AUDIT_SQL = """
+WITH s AS (SELECT DISTINCT location, source_path, sha256, size, stored_at FROM stored_blobs)
+SELECT s.location, s.source_path, s.sha256, s.stored_at,
+       CASE WHEN b.path IS NULL THEN 'source_missing'
+            WHEN lower(s.sha256) = sha256(b.content) AND s.size = b.length THEN 'ok'
+            ELSE 'changed' END AS status
+FROM s LEFT JOIN blob_files b ON b.path = s.source_path
+"""

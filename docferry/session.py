@@ -52,6 +52,7 @@ def build_session(app_name: str = "docferry", master: str | None = None,
         builder = builder.master(master)
     builder = (builder.config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

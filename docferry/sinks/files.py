@@ -39,6 +39,7 @@ class IndexSink:
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
         T.StructField("branch", T.StringType()),
+        T.StructField("errors", T.ArrayType(T.StringType())),
         T.StructField("_index", T.StringType()),
         T.StructField("_batch", T.LongType()),
     ])
@@ -47,8 +48,12 @@ class IndexSink:
         self.root = root.rstrip("/")
 
     def write(self, requests: DataFrame, batch_id: int) -> None:
+        """Write index requests; an ``errors`` column, when present, is kept
+        beside each document."""
+        errors = F.col("errors") if "errors" in requests.columns else F.lit(None).cast("array<string>")
         rows = requests.select(
-            "_id", "_type", "_source", "topic", "partition", "offset", "branch", "_index",
+            "_id", "_type", "_source", "topic", "partition", "offset", "branch",
+            errors.alias("errors"), "_index",
             F.lit(batch_id).cast("long").alias("_batch"))
         _write(rows, self.root, ["_index", "_batch"])
         self.check(requests, batch_id)
@@ -68,10 +73,10 @@ class IndexSink:
     def documents(self, spark: SparkSession) -> DataFrame:
         """What the index holds: one row per (_index, _id), latest batch wins."""
         latest = self.raw(spark).groupBy("_index", "_id").agg(
-            F.max(F.struct("_batch", "_type", "_source", "topic", "partition", "offset", "branch"))
-            .alias("d"))
+            F.max(F.struct("_batch", "_type", "_source", "topic", "partition", "offset", "branch",
+                           "errors")).alias("d"))
         return latest.select("_index", "_id", "d._type", "d._source", "d.topic", "d.partition",
-                             "d.offset", "d.branch")
+                             "d.offset", "d.branch", "d.errors")
 
 
 HEADER = "source-record"
