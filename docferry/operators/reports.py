@@ -158,3 +158,18 @@ def op_mix_by_table(parsed: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.source.table", "string").alias("table_name"),
         F.try_variant_get(v, "$.op", "string").alias("op"))
     return objs.groupBy("db", "table_name", "op").agg(F.count(F.lit(1)).alias("records"))
+
+
+def index_name_conflicts(requests: DataFrame) -> DataFrame:
+    """Destination names that differ only in letter case or surrounding white
+    space, which a search cluster would reject or silently merge.
+
+    One row per normalized name used under two or more spellings, with the
+    spellings (sorted) and the requests they received.
+    """
+    per_name = requests.groupBy("_index").agg(F.count(F.lit(1)).alias("n"))
+    norm = per_name.select(F.lower(F.trim(F.col("_index"))).alias("normalized"), "_index", "n")
+    groups = norm.groupBy("normalized").agg(
+        F.sort_array(F.collect_list("_index")).alias("names"),
+        F.sum("n").cast("long").alias("requests"))
+    return groups.where(F.size("names") >= 2)

@@ -131,3 +131,7 @@ def index_upsert_merge(spark: SparkSession, tables_dir: str, out_dir: str | None
     merged = I.index_upsert_merge(feed.index_requests(spark, tables_dir), _index_docs(spark, tables_dir))
     merged.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def index_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RP.index_name_conflicts(feed.index_requests(spark, tables_dir))

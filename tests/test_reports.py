@@ -136,3 +136,13 @@ def test_index_state(spark, sf01):
             assert r.source == req[k] and r.version == (held[k].version + 1 if k in held else 1)
         else:
             assert r.version == held[k].version and r.source == held[k].source
+
+
+def test_index_name_conflicts(spark, sf01):
+    names = collections.Counter(r._index for r in feed.index_requests(spark, sf01).collect())
+    groups = collections.defaultdict(list)
+    for n in names:
+        groups[n.strip().lower()].append(n)
+    want = {k: (sorted(v), sum(names[x] for x in v)) for k, v in groups.items() if len(v) >= 2}
+    got = {r.normalized: (list(r.names), r.requests) for r in reports.index_name_conflicts(spark, sf01).collect()}
+    assert got == want
