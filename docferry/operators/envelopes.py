@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions import json as J
+from docferry.functions.plan import fence
 
 REASONS = ("malformed", "no_op", "not_create", "no_after")
 ACCEPTED = "accepted"
@@ -58,7 +59,8 @@ def classify(decoded: DataFrame, unwrap: bool = False) -> DataFrame:
     text, used only to render nested values in their input key order).
     """
     top = J.parse_object(F.col("value_text"))
-    stage1 = decoded.select("*", top.alias("_top"))
+    keep = [c for c in ("topic", "partition", "offset", "timestamp", "value_text") if c in decoded.columns]
+    stage1 = decoded.select(*keep, top.alias("_top"))
     if unwrap:
         env, flag = _unwrapped(F.col("_top"))
     else:
@@ -100,7 +102,7 @@ def classify(decoded: DataFrame, unwrap: bool = False) -> DataFrame:
     out = stage4.select(*[F.col(c) for c in cols], status.alias("status"))
     if raw_after is not None:
         out = out.withColumn("raw_after", F.when(F.col("status") == ACCEPTED, raw_after))
-    return out.drop("_after")
+    return fence(out.drop("_after"))
 
 
 def parse_envelopes(decoded: DataFrame) -> DataFrame:
@@ -120,9 +122,9 @@ def parse_envelopes(decoded: DataFrame) -> DataFrame:
 
 def keep_inserts(decoded: DataFrame) -> DataFrame:
     """Envelopes whose top-level op is exactly the JSON string "c"."""
-    parsed = decoded.select(
+    parsed = fence(decoded.select(
         "topic", "partition", "offset",
-        J.parse_object(F.col("value_text")).alias("_v"))
+        J.parse_object(F.col("value_text")).alias("_v")))
     is_insert = F.try_variant_get(J.field(F.col("_v"), "$.op"), "$", "string") == "c"
     # Only strings render as "c", so a number or boolean op never passes.
     is_string = F.schema_of_variant(J.field(F.col("_v"), "$.op")) == "STRING"

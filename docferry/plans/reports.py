@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions import json as J
+from docferry.functions.plan import fence
 from docferry.operators import feed_health as H
 from docferry.operators import index_state as I
 from docferry.operators import reports as RP
@@ -29,7 +30,8 @@ def _requests_with_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = feed.decoded_records(spark, tables_dir)
-    return decoded.select("topic", "partition", "offset", J.parse_object(F.col("value_text")).alias("_v"))
+    return fence(decoded.select("topic", "partition", "offset",
+                                J.parse_object(F.col("value_text")).alias("_v")))
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
