@@ -14,7 +14,6 @@ partitions.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame
@@ -22,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions import paths as P
+from docferry.functions.plan import fence
 from docferry.operators.documents import field_text
 
 MEDIA_BRANCHES = ("image", "video")
-# SHA-256 of zero bytes.
-EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+
 DEFAULT_BASE = "hdfs://namenode:8020"
 
 
@@ -35,7 +34,7 @@ def media_rows(routed: DataFrame) -> DataFrame:
     rows = routed.where(F.col("branch").isin(*MEDIA_BRANCHES))
     uri = F.when(F.col("branch") == "image", field_text(rows, "image")).otherwise(
         field_text(rows, "video"))
-    return rows.select("*", uri.alias("uri"))
+    return fence(rows.select("*", uri.alias("uri")))
 
 
 def with_paths(media: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
@@ -93,23 +92,37 @@ class BlobStore:
     """A folder-backed blob store written from the executors.
 
     ``root`` is any URI pyarrow's file systems understand (a local or shared
-    folder, HDFS, object stores).  Each file is written to a temporary name
-    and moved into place, so a retried task leaves the same bytes.
+    folder, HDFS, object stores).  Each file is written to a temporary name,
+    moved into place, then read back and hashed in the same task, so every
+    stored item is checked without listing the store.  A retried task
+    rewrites the same bytes.
     """
 
+    # Rows per Arrow batch sent to the writer: blobs are whole files, so a
+    # batch stays small enough for a Python worker's memory.
+    BATCH_ROWS = 64
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def put(self, copies: DataFrame) -> DataFrame:
-        """Write ``content`` under ``location`` for each row; returns the rows
-        without their bytes once they are written (lazily, as a DataFrame)."""
+        """Write ``content`` under ``location`` for each row (lazily).
+
+        Returns the rows without their bytes, plus ``stored_size`` and
+        ``stored_sha256`` of what the store returned when read back.
+        """
         root = self.root
-        out_schema = T.StructType([f for f in copies.schema.fields if f.name != "content"])
+        fields = [f for f in copies.schema.fields if f.name != "content"]
+        out_schema = T.StructType(fields + [T.StructField("stored_size", T.LongType()),
+                                            T.StructField("stored_sha256", T.StringType())])
 
         def write(batches):
+            import hashlib
+
             from pyarrow import fs as pafs
             filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
             for pdf in batches:
+                sizes, digests = [], []
                 for location, data in zip(pdf["location"], pdf["content"]):
                     target = f"{base}/{location}"
                     folder = target.rsplit("/", 1)[0]
@@ -118,55 +131,48 @@ class BlobStore:
                     with filesystem.open_output_stream(tmp) as stream:
                         stream.write(bytes(data))
                     filesystem.move(tmp, target)
-                yield pdf.drop(columns=["content"])
+                    digest, size = hashlib.sha256(), 0
+                    with filesystem.open_input_stream(target) as stream:
+                        while chunk := stream.read(1 << 20):
+                            digest.update(chunk)
+                            size += len(chunk)
+                    sizes.append(size)
+                    digests.append(digest.hexdigest())
+                out = pdf.drop(columns=["content"])
+                out["stored_size"] = sizes
+                out["stored_sha256"] = digests
+                yield out
 
         return copies.mapInPandas(write, out_schema)
 
-    def listing(self, spark) -> DataFrame:
-        """What the store holds, read back: location, size, sha256, bytes."""
-        files = (spark.read.format("binaryFile")
-                 .option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "[!.]*")
-                 .load(self.root))
-        root_path = self.root.removeprefix("file:")
-        rel = F.regexp_replace(F.regexp_replace(F.col("path"), "^file:", ""),
-                               "^" + _regex_quote(root_path) + "/", "")
-        return files.select(rel.alias("location"),
-                            F.col("length").alias("stored_size"),
-                            F.sha2(F.col("content"), 256).alias("stored_sha256"))
-
-
-def _regex_quote(s: str) -> str:
-    return re.escape(s)
-
 
 def store_blobs(spark, paths: DataFrame, blobs: DataFrame, store: BlobStore) -> DataFrame:
-    """Copy each referenced, existing file once into ``store`` and read it back.
+    """Copy each referenced, existing file once into ``store``.
 
-    Runs the copy (an action) and returns one row per stored path with the
-    size and SHA-256 of the bytes read back from the store.  Raises if any
-    stored file differs from its source.
+    Runs the copy (an action) and records it in a manifest beside the store;
+    returns one row per stored path with the size and SHA-256 of the bytes
+    read back from the store.  Raises if any stored file differs from its
+    source.
     """
-    written = store.put(planned_copies(paths, blobs))
-    plan = written.select("path", "location", "size", "sha256")
-    plan.write.mode("overwrite").parquet(store.root + "/.manifest")
-    manifest = spark.read.parquet(store.root + "/.manifest")
-    stored = store.listing(spark)
-    # Spark's file reader skips zero-byte files, so an empty copy cannot be
-    # read back; its size and hash are those of empty content.
-    empty = F.col("size") == 0
-    checked = manifest.join(stored, "location", "left").select(
-        "path", "location", "size", "sha256",
-        F.coalesce(F.col("stored_size"), F.when(empty, F.lit(0).cast("long"))).alias("stored_size"),
-        F.coalesce(F.col("stored_sha256"), F.when(empty, F.lit(EMPTY_SHA256))).alias("stored_sha256"))
-    bad = checked.where(F.col("stored_sha256").isNull()
-                        | (F.col("stored_sha256") != F.col("sha256"))
-                        | (F.col("stored_size") != F.col("size"))).limit(1).count()
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(BlobStore.BATCH_ROWS))
+    manifest_dir = f"{store.root}/.manifests/{uuid.uuid4().hex}"
+    try:
+        store.put(planned_copies(paths, blobs)).write.parquet(manifest_dir)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    manifest = spark.read.parquet(manifest_dir)
+    bad = manifest.where((F.col("stored_sha256") != F.col("sha256"))
+                         | (F.col("stored_size") != F.col("size"))).limit(1).count()
     if bad:
         raise RuntimeError("blob store read-back differs from the source files")
-    return checked.select("path", "location",
-                          F.col("stored_size").alias("size"),
-                          F.col("stored_sha256").alias("sha256"))
+    return manifest.select("path", "location",
+                           F.col("stored_size").alias("size"),
+                           F.col("stored_sha256").alias("sha256"))
 
 
 def transfer_media(paths: DataFrame, stored: DataFrame) -> DataFrame:

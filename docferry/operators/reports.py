@@ -102,17 +102,16 @@ def approx_distinct_rows_per_index(requests: DataFrame, rsd: float = 0.01,
 
     ``rsd`` 0.01 keeps the estimate well within 5%.  Indexes whose estimate
     is below ``exact_below`` are recounted exactly, so small indexes are
-    never off; that recount reads only those indexes' rows.
+    never off; that recount reads only those indexes' rows.  Rows without an
+    id count for nothing (the estimate ignores nulls), so every index shows.
     """
-    ids = requests.select("_index", F.to_json(F.col("doc")["id"]).alias("id_json")).where(
-        F.col("id_json").isNotNull())
+    ids = requests.select("_index", F.to_json(F.col("doc")["id"]).alias("id_json"))
     approx = ids.groupBy("_index").agg(F.approx_count_distinct("id_json", rsd).alias("approx"))
     small = approx.where(F.col("approx") < exact_below).select("_index")
-    exact = (ids.join(small, "_index", "left_semi").distinct()
+    exact = (ids.where(F.col("id_json").isNotNull()).join(small, "_index", "left_semi").distinct()
              .groupBy("_index").agg(F.count(F.lit(1)).alias("exact")))
-    every = requests.select("_index").distinct()
-    out = every.join(approx, "_index", "left").join(exact, "_index", "left")
-    return out.select("_index", F.coalesce("exact", "approx", F.lit(0)).cast("long").alias("distinct_rows"))
+    out = approx.join(exact, "_index", "left")
+    return out.select("_index", F.coalesce("exact", "approx").cast("long").alias("distinct_rows"))
 
 
 def content_length_quantiles(text_requests: DataFrame, accuracy: int = 10000) -> DataFrame:

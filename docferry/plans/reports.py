@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,11 @@ def hourly_index_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_rows_per_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.approx_distinct_rows_per_index(_requests_with_doc(spark, tables_dir))
+    """The ids are read twice (estimate, then the exact recount of small
+    indexes), so they are cached for the query instead of re-parsing the feed."""
+    requests = _requests_with_doc(spark, tables_dir).select("_index", "doc")
+    ids = requests.select("_index", F.create_map(F.lit("id"), F.col("doc")["id"]).alias("doc"))
+    return RP.approx_distinct_rows_per_index(ids.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def content_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
