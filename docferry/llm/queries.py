@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.llm import exact_dedup, mixing, simhash, url_trust
+from docferry.llm import token_files as token_store
 from docferry.llm.scratch import Scratch
 from docferry.sources.landing import read_table
 
@@ -13,6 +16,9 @@ from docferry.sources.landing import read_table
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
 
+#: Closes each document in the token files.
+END_OF_DOCUMENT = 2
+
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages may be used, by rule or by the trust in their host."""
@@ -39,3 +45,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     mixed = mixing.mix(Scratch(spark, "mix").store(rows, "sizes"), shards)
     return mixed.select("doc_id", "size", "source_size", "target", (F.size("places") * F.col("size")).alias("taken"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the written corpus, and their checksum."""
+    path = Scratch(spark, "token-files").new_path("ids")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer, END_OF_DOCUMENT)
+    return token_store.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

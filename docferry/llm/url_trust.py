@@ -74,8 +74,7 @@ def spread(seeds: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     moves less than ``SETTLED`` in total, or after ``MOST_ROUNDS``, when at
     most 4 % of the flow is still under way.
     """
-    seeds, now = scratch.store(seeds, "seeds"), None
-    now = seeds
+    now = seeds = scratch.store(seeds, "seeds")
     for _ in range(MOST_ROUNDS):
         trust = now.join(links, now["host"] == links["source"]).select(
             links["target"].alias("host"), (F.col("trust") * F.col("forward") * DAMPING).alias("trust"),
@@ -116,10 +115,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
     links = scratch.store(host_links(pages), "links")
     votes = matched.groupBy("host").agg(F.count_if(F.expr("action = 'allow'")).alias("allowed"),
                                         F.count_if(F.expr("action = 'block'")).alias("blocked"))
-    total = votes.agg(F.sum("allowed").alias("a"), F.sum("blocked").alias("b"))
-    seeds = votes.crossJoin(F.broadcast(total)).select(
-        "host", (F.col("allowed") / F.greatest("a", F.lit(1))).alias("trust"),
-        (F.col("blocked") / F.greatest("b", F.lit(1))).alias("distrust"))
+    total = votes.agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")).first()
+    seeds = votes.select("host", (F.col("allowed") / (total["allowed"] or 1)).alias("trust"),
+                         (F.col("blocked") / (total["blocked"] or 1)).alias("distrust"))
     ranks = spread(seeds, links, scratch).withColumnRenamed("host", "ranked")
     verdict = F.coalesce("action", F.when(F.col("distrust") > F.col("trust"), F.lit("block")).otherwise(F.lit("allow")))
     return (urls.join(matched, ["host", "path"], "left")
