@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.llm import exact_dedup, mixing, simhash, url_trust
+from docferry.llm import exact_dedup, mixing, pieces, resampling, simhash, url_trust
 from docferry.llm import token_files as token_store
 from docferry.llm.scratch import Scratch
 from docferry.sources.landing import read_table
@@ -54,3 +54,23 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     token_store.write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer, END_OF_DOCUMENT)
     return token_store.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's importance weight, and whether the sample has it."""
+    docs = read_table(spark, tables_dir, "documents")
+    target = resampling.labelled_target(docs, read_table(spark, tables_dir, "labels"))
+    keyed, least = resampling.with_sampling_key(docs, target)
+    return keyed.select("row.doc_id", "log_weight", "key", (F.col("key") >= least).alias("kept"))
+
+
+def load_vocabulary(tokenizer_dir: str | None = None) -> pieces.Pieces:
+    return pieces.load_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's piece ids, and the checksum of the text they decode to."""
+    vocabulary = load_vocabulary()
+    coded = pieces.encode_documents(read_table(spark, tables_dir, "documents"), vocabulary)
+    return pieces.decode_documents(coded, vocabulary).select(
+        "doc_id", "n_pieces", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
