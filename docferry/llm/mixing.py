@@ -92,7 +92,8 @@ def mix(rows: DataFrame, shards: int, seed: int = 0, weights: tuple[float, ...]
         most_repeats: int = MOST_REPEATS) -> DataFrame:
     """Add to each row of ``sized`` the places that it takes in the mix.
 
-    ``rows`` is read three times, so pass a stored table.  Adds source_size,
+    ``rows`` is read several times: store it first, unless it is cheap to make
+    from a stored table.  Adds source_size,
     target (words its source should give) and places: an array of output
     shards, one entry each time the document is used, empty if it isn't.  Rows
     with the same content get the same places.  An empty table, and a table
@@ -166,6 +167,6 @@ def mix(rows: DataFrame, shards: int, seed: int = 0, weights: tuple[float, ...]
 def write_order(mixed: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """The original rows in shards, in random order within each shard."""
     return (mixed.select("row", "ticket", F.posexplode("places").alias("use", "shard"))
-            .repartitionByRange(shards, "shard")
+            .repartitionById(shards, "shard")
             .sortWithinPartitions("shard", F.xxhash64(F.lit(seed + 1), "ticket", "use"))
             .select("row.*"))

@@ -25,9 +25,9 @@ from docferry.llm.scratch import Scratch
 from docferry.llm.words import distinct_words, mixed, slices, strings, text_bytes, word_hashes, word_spans
 
 BUCKETS = 1 << 16
-#: A text may be sampled if the raw model explains it at most e^3, or about 20,
-#: times better than the target model does.
-LEAST_LOG_WEIGHT = -3.0
+#: A text may be sampled if the raw model explains it at most e^7, or about
+#: 1,100, times better than the target model does.
+LEAST_LOG_WEIGHT = -7.0
 
 
 def shapes(words: pa.Array) -> pa.Array:
