@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.llm import exact_dedup, mixing, pieces, resampling, simhash, url_trust
+from docferry.llm import exact_dedup, mixing, ngram_model, pieces, repeats, resampling, simhash, url_trust
 from docferry.llm import token_files as token_store
 from docferry.llm.scratch import Scratch
 from docferry.sources.landing import read_table
@@ -74,3 +74,22 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = pieces.encode_documents(read_table(spark, tables_dir, "documents"), vocabulary)
     return pieces.decode_documents(coded, vocabulary).select(
         "doc_id", "n_pieces", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model finds each document.
+
+    It learns from all documents but a seventh, which are held out by the
+    checksum of their doc_id.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = ngram_model.train(docs.where(~held_out), Scratch(spark, "ngram-model").new_path("trie"))
+    return ngram_model.score(docs, model, held_out.alias("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a checksum of the rest."""
+    return repeats.drop_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
