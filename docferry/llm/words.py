@@ -64,10 +64,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """For each word its place among the distinct ones, and those."""
-    lengths = ends - starts
-    packed = data[ragged(starts, lengths)]
-    found = strings(packed, np.concatenate(([0], np.cumsum(lengths)))).dictionary_encode()
+    """For each word of ``word_spans`` its place among the distinct ones, and those."""
+    packed = data[~SPACES[data]]
+    found = strings(packed, np.concatenate(([0], np.cumsum(ends - starts)))).dictionary_encode()
     return found.indices.to_numpy(zero_copy_only=False), found.dictionary
 
 
