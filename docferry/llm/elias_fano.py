@@ -47,13 +47,16 @@ class EliasFano:
         """Place of the k-th 1 (or, flipped, 0) of the unary part."""
         word = np.searchsorted(before, k, "right") - 1
         rest = k - before[word].astype(np.int64)
-        bits = self.high[word]
-        octets = (~bits if flip else bits).view(np.uint8).reshape(-1, 8)
-        upto = np.cumsum(np.bitwise_count(octets), axis=1, dtype=np.int64)
-        octet = (upto <= rest[:, None]).sum(axis=1)
-        rows = np.arange(len(k))
-        rest = rest - np.where(octet > 0, upto[rows, octet - 1], 0)
-        return word * 64 + octet * 8 + _SELECT[octets[rows, octet], rest]
+        bits = ~self.high[word] if flip else self.high[word]
+        place = word * 64
+        for width in (32, 16, 8):
+            lower = bits & np.uint64((1 << width) - 1)
+            count = np.bitwise_count(lower).astype(np.int64)
+            above = rest >= count
+            rest -= count * above
+            place += width * above
+            bits = np.where(above, bits >> np.uint64(width), lower)
+        return place + _SELECT[bits.astype(np.int64), rest]
 
     def values(self, at: np.ndarray) -> np.ndarray:
         """The numbers at the given places."""

@@ -206,7 +206,7 @@ def score(docs: DataFrame, model: Model, *more: Column) -> DataFrame:
 
     def run(batches):
         own = Model(folder, shards, n, v)
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", 6 << 20):
             scores = own.score(batch.column("text"))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, scores.values())],
                                              [*batch.schema.names[:-1], *scores])
