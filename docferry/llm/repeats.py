@@ -66,7 +66,8 @@ def windows(texts: pa.Array) -> dict[str, np.ndarray]:
     if not len(first):
         nothing = np.zeros(0, np.uint64)
         return {"data": data, "begins": begins, "ends": ends, "counts": counts, "first": first, "anchor": nothing, "hash": nothing}
-    anchors = _spread(_spread(words, ANCHOR_WORDS, _join) >> np.uint64(2), WINDOW - ANCHOR_WORDS + 1, np.minimum)
+    # The smallest hashes lie close together; mixed again, they spread over all groups.
+    anchors = mixed(_spread(_spread(words, ANCHOR_WORDS, _join), WINDOW - ANCHOR_WORDS + 1, np.minimum)) >> np.uint64(2)
     return {"data": data, "begins": begins, "ends": ends, "counts": counts, "first": first,
             "anchor": anchors[first], "hash": _spread(words, WINDOW, _join)[first]}
 
