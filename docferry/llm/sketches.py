@@ -7,12 +7,9 @@ them estimate how much the shingle sets share.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.llm.words import hashed_words, mixed, ragged, slices
@@ -50,17 +47,25 @@ def bottom(hashes: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray
     return [hashes[a:a + min(n, size)] for a, n in zip(begins, found)]
 
 
-def sketch(text: Column, size: int = SIZE, words: int = SHINGLE_WORDS) -> Column:
-    """The sketch of each text; empty for a text without words, or null."""
-
-    @F.pandas_udf("array<bigint>")
-    def make(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for part in texts:
-            batch = pa.RecordBatch.from_arrays([pa.array(part, pa.large_string())], ["text"])
-            yield pd.Series([s for some in slices([batch], "text", 2 << 20)
-                             for s in bottom(*shingle_hashes(some.column("text"), words), size)], dtype=object)
+def with_sketches(df: DataFrame, sources: dict[str, str], size: int = SIZE, words: int = SHINGLE_WORDS) -> DataFrame:
+    """``df`` with a sketch, named by the key, in place of each text column.
 
-    return make(F.coalesce(text, F.lit("")))
+    The sketch of a text without words, or of a null, is empty.
+    """
+    others = [f for f in df.schema if f.name not in sources.values()]
+    first = next(iter(sources.values()))
+
+    def make(batches):
+        for batch in slices(batches, first, 2 << 20):
+            made = [pa.array(bottom(*shingle_hashes(batch.column(source), words), size), pa.list_(pa.int64()))
+                    for source in sources.values()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), *made],
+                                             [*(f.name for f in others), *sources])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in others] + [f"`{name}` array<long>" for name in sources]
+    return (df.select(*[df[f"`{f.name}`"] for f in others],
+                      *[F.coalesce(df[f"`{s}`"], F.lit("")).alias(s) for s in sources.values()])
+            .mapInArrow(make, ", ".join(fields)))
 
 
 def merge(a: Column, b: Column, size: int = SIZE) -> Column:
