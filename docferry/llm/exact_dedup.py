@@ -32,6 +32,7 @@ class DigestIndex:
         count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.table}
                       (digest BINARY, keep_id BIGINT, batch STRING) USING parquet
+                      OPTIONS (partitionOverwriteMode 'dynamic')
                       PARTITIONED BY (batch)
                       CLUSTERED BY (digest) SORTED BY (digest) INTO {count} BUCKETS
                       LOCATION '{location}'""")
@@ -44,10 +45,13 @@ class DigestIndex:
         return self.rows().where(F.col("batch") != batch)
 
     def append(self, groups: DataFrame, batch: str) -> None:
-        """Add digests as ``batch``, one file for each bucket."""
+        """Add digests as ``batch``, one file for each bucket.
+
+        Only this batch's partition is overwritten.
+        """
         (groups.select("digest", "keep_id", F.lit(batch).alias("batch"))
          .repartition(self.buckets, "digest").sortWithinPartitions("digest")
-         .write.option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True))
+         .write.insertInto(self.table, overwrite=True))
         self.spark.catalog.refreshTable(self.table)
 
 

@@ -26,6 +26,9 @@ MOST_REPEATS = 3
 #: Blocks over all sources.  The plan has a row for each block, so this bounds
 #: what is sent to every executor.
 BLOCKS = 1 << 15
+#: Documents that a block should have at least, so that some of them fit what
+#: a source still has to give.
+BLOCK_ROWS = 256
 
 
 @dataclass
@@ -101,10 +104,10 @@ def mix(rows: DataFrame, shards: int, seed: int = 0, weights: tuple[float, ...]
     """
     spark = rows.sparkSession
     scratch = Scratch(spark, "mixing")
-    sources = {r["source"]: r["words"] for r in
-               rows.groupBy("source").agg(F.sum("size").alias("words")).collect()}
-    shares = share_out(sources, weights, most_repeats)
-    blocks = max(1, BLOCKS // max(1, len(shares)))
+    sources = rows.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("n")).collect()
+    shares = share_out({r["source"]: r["words"] for r in sources}, weights, most_repeats)
+    fitting = min(BLOCKS, sum(r["n"] for r in sources) // BLOCK_ROWS)
+    blocks = max(1, fitting // max(1, len(shares)))
     plan = spark.createDataFrame(
         [(s.source, s.words, s.target, int(s.target // s.words) if s.words else 0) for s in shares],
         "source string, source_size long, target double, rounds int")
@@ -117,26 +120,30 @@ def mix(rows: DataFrame, shards: int, seed: int = 0, weights: tuple[float, ...]
                     F.col("source").eqNullSafe(F.col("s")))
               .withColumn("start", F.col("end") - F.col("words")).where("rounds > 0 or start < rest"))
     # The last block of a source is cut at the ticket where its words would
-    # exceed the target; one more document, of a size that fits best, follows.
+    # exceed the target, passing over documents that are longer than all that is
+    # missing; one more, of a size that fits best, follows.
     last = filled.where("start < rest and end > rest").select("s", F.col("block").alias("b"), F.expr("rest - start as room"))
     theirs = rows.join(F.broadcast(last), F.col("source").eqNullSafe(F.col("s"))).where(_block(blocks) >= F.col("b"))
     inside = Window.partitionBy("source").orderBy("ticket")
-    cut = scratch.store(theirs.where(_block(blocks) == F.col("b")).withColumn("sum", F.sum("size").over(inside))
+    cut = scratch.store(theirs.where((_block(blocks) == F.col("b")) & F.expr("size <= room")).withColumn("sum", F.sum("size").over(inside))
                         .where("sum <= room").groupBy("source")
-                        .agg(F.max("ticket").alias("cut"), F.max("sum").alias("sum")), "cuts")
-    spare = (theirs.join(F.broadcast(cut.withColumnRenamed("source", "c")), F.col("source").eqNullSafe(F.col("c")), "left")
+                        .agg(F.max("ticket").alias("cut"), F.max("sum").alias("sum"), F.max("room").alias("most")), "cuts")
+    spare = (theirs.join(F.broadcast(cut.select(F.col("source").alias("c"), "cut", "sum")), F.col("source").eqNullSafe(F.col("c")), "left")
              .withColumn("missing", F.expr("room - coalesce(sum, 0)"))
-             .where((_block(blocks) > F.col("b")) | F.col("cut").isNull() | (F.col("ticket") > F.col("cut")))
+             .where((_block(blocks) > F.col("b")) | F.col("cut").isNull() | (F.col("ticket") > F.col("cut"))
+                    | (F.col("size") > F.col("room")))
              .where("abs(missing - size) < missing").groupBy("source")
              .agg(F.min_by("ticket", F.struct(F.expr("abs(missing - size)"), "ticket")).alias("ticket"))
-             .select("source", _block(blocks).alias("block"), F.col("ticket").alias("low"), F.col("ticket").alias("high")))
+             .select("source", _block(blocks).alias("block"), F.col("ticket").alias("low"), F.col("ticket").alias("high"),
+                     F.lit(None).cast("double").alias("most")))
     partial = F.expr("start < rest and end > rest")
     whole = F.explode(F.expr("sequence(1, rounds + if(start < rest, 1, 0))"))
-    draws = (filled.join(F.broadcast(cut.select(F.col("source").alias("c"), "cut")), F.col("source").eqNullSafe(F.col("c")), "left")
-             .select("source", "block", whole.alias("round"), "rounds", partial.alias("partial"), "cut")
+    draws = (filled.join(F.broadcast(cut.select(F.col("source").alias("c"), "cut", "most")), F.col("source").eqNullSafe(F.col("c")), "left")
+             .select("source", "block", whole.alias("round"), "rounds", partial.alias("partial"), "cut", "most")
              .where("round <= rounds or not partial or cut is not null")
              .select("source", "block", "round", F.lit(None).cast("long").alias("low"),
-                     F.expr("if(partial and round > rounds, cut, null)").alias("high"))
+                     F.expr("if(partial and round > rounds, cut, null)").alias("high"),
+                     F.expr("if(partial and round > rounds, most, null)").alias("most"))
              .unionByName(spare.withColumn("round", F.lit(0))))
     shuffled = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "block", "round"), "block", "round")
     draws = scratch.store(draws.withColumn("turn", F.row_number().over(shuffled)), "draws")
@@ -150,13 +157,14 @@ def mix(rows: DataFrame, shards: int, seed: int = 0, weights: tuple[float, ...]
     placed = (draws.join(F.broadcast(bounds.withColumnRenamed("source", "b")), F.col("source").eqNullSafe(F.col("b")))
               .withColumn("shard", F.expr("size(filter(ends, e -> e < turn))"))
               .groupBy("source", "block")
-              .agg(F.collect_list(F.struct("shard", "low", "high")).alias("draws"))
+              .agg(F.collect_list(F.struct("shard", "low", "high", "most")).alias("draws"))
               .select(F.col("source").alias("p"), F.col("block").alias("b"), "draws"))
     if len(shares) <= BLOCKS:
         placed = F.broadcast(placed)
     at = F.col("source").eqNullSafe(F.col("p")) & (_block(blocks) == F.col("b"))
     used = F.expr("transform(filter(draws, d -> (d.low is null or ticket >= d.low) and "
-                  "(d.high is null or ticket <= d.high)), d -> d.shard)")
+                  "(d.high is null or ticket <= d.high) and (d.most is null or size <= d.most)), "
+                  "d -> d.shard)")
     return (rows.join(placed, at, "left")
             .join(F.broadcast(plan.select(F.col("source").alias("s"), "source_size", "target")),
                   F.col("source").eqNullSafe(F.col("s")))
