@@ -31,10 +31,18 @@ def parse_object(text: Column | str) -> Column:
 
 
 def parse_whole_object(text: Column | str) -> Column:
-    """Parse text whose whole content is one JSON object, as a document map."""
+    """Parse text whose whole content is one JSON object, as a document map.
+
+    The parser ignores what follows a value.  So the text is read as the only
+    item of a list and again as a member of an object: no text after it can
+    close both.
+    """
     t = _c(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"x":'), t, F.lit("}")))
+    alone = member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     return F.when(t.rlike(WHOLE_OBJECT),
-                  F.try_variant_get(F.try_parse_json(t), "$", "map<string,variant>"))
+                  F.when(alone, F.try_variant_get(listed, "$[0]", "map<string,variant>")))
 
 
 def field(v: Column, path: str) -> Column:
@@ -47,10 +55,6 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_json_null(v: Column) -> Column:
-    return F.is_variant_null(v)
-
-
 def as_map(v: Column) -> Column:
     """A variant object as ``MAP<STRING, VARIANT>``; null when not an object."""
     return F.try_variant_get(v, "$", "map<string,variant>")

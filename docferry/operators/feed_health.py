@@ -161,6 +161,13 @@ def fold_changes(changes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("changes"))
 
 
+def unapplied(changes: DataFrame, ends: DataFrame) -> DataFrame:
+    """Changes beyond the last offset already merged, per topic and partition."""
+    ends = ends.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"), "end")
+    return changes.join(ends, (F.col("order.topic") == F.col("_t")) & (F.col("order.partition") == F.col("_p")), "left").where(
+        F.col("end").isNull() | (F.col("order.offset") > F.col("end"))).drop("_t", "_p", "end")
+
+
 def merge_row_state(state: DataFrame | None, folded: DataFrame) -> DataFrame:
     """Merge folded changes into an existing state table keyed by row.
 
@@ -169,8 +176,13 @@ def merge_row_state(state: DataFrame | None, folded: DataFrame) -> DataFrame:
     """
     if state is None:
         return folded
-    s = state.select(*ROW_KEY, F.col("last").alias("s_last"), F.col("changes").alias("s_changes"))
-    j = s.join(folded, ROW_KEY, "full")
+    s = state.select(*[F.col(k).alias(f"s_{k}") for k in ROW_KEY], F.col("last").alias("s_last"),
+                     F.col("changes").alias("s_changes"))
+    same = [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in ROW_KEY]
+    j = s.join(folded, same[0] & same[1] & same[2], "full").select(
+        # The row id is never null, so it tells which side has the row.
+        *[F.when(F.col("row_id").isNull(), F.col(f"s_{k}")).otherwise(F.col(k)).alias(k) for k in ROW_KEY],
+        "last", "changes", "s_last", "s_changes")
     newer = F.when(F.col("last").isNull(), F.col("s_last")).when(
         F.col("s_last").isNull(), F.col("last")).otherwise(F.greatest("s_last", "last"))
     return j.select(*ROW_KEY, newer.alias("last"),

@@ -96,22 +96,15 @@ def hourly_index_throughput(requests: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"))
 
 
-def approx_distinct_rows_per_index(requests: DataFrame, rsd: float = 0.01,
-                                   exact_below: int = 1000) -> DataFrame:
-    """Distinct upstream ids per index, estimated with HyperLogLog++.
-
-    ``rsd`` 0.01 keeps the estimate well within 5%.  Indexes whose estimate
-    is below ``exact_below`` are recounted exactly, so small indexes are
-    never off; that recount reads only those indexes' rows.  Rows without an
-    id count for nothing (the estimate ignores nulls), so every index shows.
+def approx_distinct_rows_per_index(requests: DataFrame) -> DataFrame:
+    """Distinct upstream ids per index, from one theta sketch for each.
+
+    A sketch of 2^14 entries is exact up to that many ids and within about 1%
+    beyond.  Rows without an id count for nothing, but every index shows.
     """
     ids = requests.select("_index", F.to_json(F.col("doc")["id"]).alias("id_json"))
-    approx = ids.groupBy("_index").agg(F.approx_count_distinct("id_json", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("_index")
-    exact = (ids.where(F.col("id_json").isNotNull()).join(small, "_index", "left_semi").distinct()
-             .groupBy("_index").agg(F.count(F.lit(1)).alias("exact")))
-    out = approx.join(exact, "_index", "left")
-    return out.select("_index", F.coalesce("exact", "approx").cast("long").alias("distinct_rows"))
+    return ids.groupBy("_index").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("id_json", 14)).cast("long").alias("distinct_rows"))
 
 
 def content_length_quantiles(text_requests: DataFrame, accuracy: int = 10000) -> DataFrame:

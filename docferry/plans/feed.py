@@ -97,4 +97,4 @@ def put_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def add_custom_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source db, table and change time copied into every routed document."""
     ev = D.add_custom_fields(events(spark, tables_dir))
-    return R.route_by_media(ev)
+    return R.route_by_media(ev).drop("sink")

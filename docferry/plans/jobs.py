@@ -28,13 +28,12 @@ from docferry.functions.ids import request_id
 from docferry.operators import enrich as X
 from docferry.operators import envelopes as E
 from docferry.operators import media as M
-from docferry.operators import reports as RP
 from docferry.operators import routing as R
 from docferry.operators.documents import field_text
 from docferry.operators.feed_health import latest_commits
 from docferry.operators.services import Services, stand_in_services
-from docferry.session import prepare, work_dir
-from docferry.sinks.files import IndexSink, RawArchive, RejectTable, TopicSink
+from docferry.session import exists, prepare, work_dir
+from docferry.sinks.files import IndexSink, RawArchive, RejectTable, TopicSink, batch_number, new_run
 from docferry.sources import landing as L
 
 log = logging.getLogger(__name__)
@@ -172,9 +171,11 @@ def delivered(spark: SparkSession, out: Outputs) -> DataFrame:
         F.col("src_offset").alias("offset"), F.col("src_branch").alias("branch"),
         F.lit("topic").alias("sink"), F.col("topic").alias("destination"),
         F.lit(None).cast("string").alias("doc_id"),
-        F.decode(F.col("value"), "UTF-8").alias("payload"))
-    # The topic sink is at least once; a replayed message is the same row.
-    msgs = msgs.dropDuplicates(["topic", "partition", "offset", "branch"])
+        F.decode(F.col("value"), "UTF-8").alias("payload"), "_batch")
+    # The topic sink is at least once: of a record's messages, the latest counts.
+    msgs = msgs.groupBy("topic", "partition", "offset", "branch").agg(
+        F.max_by(F.struct("sink", "destination", "doc_id", "payload"), "_batch").alias("m")).select(
+        "topic", "partition", "offset", "branch", "m.*")
     return docs.unionByName(msgs).select(*DELIVERED_COLUMNS)
 
 
@@ -183,7 +184,7 @@ def _outputs(spark: SparkSession, out_dir: str | None, job: str) -> Outputs:
 
 
 def run_batch(spark: SparkSession, records: DataFrame, out: Outputs) -> DataFrame:
-    deliver_batch(records, out, 0)
+    deliver_batch(records, out, batch_number(new_run()))
     return delivered(spark, out)
 
 
@@ -200,7 +201,7 @@ def enriched_cdc_to_search_index(spark: SparkSession, tables_dir: str, out_dir:
     prepare(spark)
     out = _outputs(spark, out_dir, "enriched_cdc_to_search_index")
     deliver_enriched_batch(spark, L.load_records(spark, tables_dir),
-                           L.read_table(spark, tables_dir, "blob_files"), out, 0, services)
+                           L.read_table(spark, tables_dir, "blob_files"), out, batch_number(new_run()), services)
     return delivered(spark, out)
 
 
@@ -213,40 +214,29 @@ def topic_pattern_source(spark: SparkSession, tables_dir: str, pattern: str = r"
     return run_batch(spark, records, out)
 
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it is small; else leave it as is."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, group: str = "search-sync",
-                                  out_dir: str | None = None) -> DataFrame:
+                                  out_dir: str | None = None, run: int | None = None) -> DataFrame:
     """Run the job from where ``group`` last committed, then commit the new ends.
 
     Commits are read from the given commit table plus this job's own commit
     log; per partition the latest commit wins (ties: the larger offset).
-    Partitions without a commit start at their earliest record.
+    Partitions without a commit start at their earliest record.  Output of
+    earlier runs stays; a retry of a failed run passes its ``run`` again.
     """
     prepare(spark)
     out = _outputs(spark, out_dir, "resume_from_committed_offsets")
     given = L.read_table(spark, tables_dir, "committed_offsets").select(
         "group_id", "topic", "partition", "offset", "committed_at")
-    try:
-        own = spark.read.parquet(out.commits).select("group_id", "topic", "partition", "offset",
-                                                     "committed_at")
-        given = given.unionByName(own)
-    except Exception:
-        pass
+    if exists(spark, out.commits):
+        given = given.unionByName(spark.read.parquet(out.commits).select(given.columns))
     starts = latest_commits(given.where(F.col("group_id") == group)).select(
         "topic", "partition", F.col("committed_offset").alias("_start"))
     records = L.load_records(spark, tables_dir)
-    pending = records.join(bounded_broadcast(starts), ["topic", "partition"], "left").where(
+    pending = records.join(starts, ["topic", "partition"], "left").where(
         F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        deliver_batch(pending, out, 0)
+        deliver_batch(pending, out, batch_number(run or new_run()))
         ends = pending.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
         ends.select(F.lit(group).alias("group_id"), "topic", "partition", "offset",
                     F.current_timestamp().alias("committed_at"),
@@ -261,7 +251,7 @@ def index_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     prepare(spark)
     from docferry.plans import feed
     sink = IndexSink(_outputs(spark, out_dir, "index_sink").root)
-    sink.write(feed.index_requests(spark, tables_dir), 0)
+    sink.write(feed.index_requests(spark, tables_dir), batch_number(new_run()))
     return sink.documents(spark).select("_index", "_id", "_type", "_source")
 
 
@@ -270,7 +260,7 @@ def topic_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     prepare(spark)
     from docferry.plans import feed
     sink = TopicSink(_outputs(spark, out_dir, "topic_sink").root)
-    sink.write(R.topic_messages(feed.routed(spark, tables_dir)), 0)
+    sink.write(R.topic_messages(feed.routed(spark, tables_dir)), batch_number(new_run()))
     return sink.messages(spark).select("topic", "value")
 
 
@@ -278,7 +268,7 @@ def raw_tap(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     """Archive every raw record as text and read the archive back."""
     prepare(spark)
     archive = RawArchive(_outputs(spark, out_dir, "raw_tap").root)
-    archive.write(L.decode_values(L.load_records(spark, tables_dir)), 0)
+    archive.write(L.decode_values(L.load_records(spark, tables_dir)), batch_number(new_run()))
     return archive.read(spark).select("topic", "partition", "offset", "line")
 
 
@@ -286,8 +276,3 @@ def topic_source(spark: SparkSession, tables_dir: str, topic: str = "cdc.cms.art
     """One named topic, every partition from the earliest offset, unparsed."""
     prepare(spark)
     return L.records(L.topic_records(L.read_landing(spark, tables_dir), topic))
-
-
-def reject_metrics_of(classified: DataFrame) -> DataFrame:
-    """Per-reason counts of a classified batch (for dashboards)."""
-    return classified.agg(*RP.reject_metrics())

@@ -13,7 +13,7 @@ from docferry.operators import reports as RP
 from docferry.operators import routing as R
 from docferry.operators.documents import field_text
 from docferry.plans import feed
-from docferry.session import prepare, work_dir
+from docferry.session import exists, prepare, work_dir
 from docferry.sources import landing as L
 
 
@@ -93,18 +93,27 @@ def row_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_latest_row_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Fold all changes into per-row state, merge it into the state table
-    under ``state_dir`` (a new one when not given) and return the live rows."""
-    state_dir = state_dir or work_dir(spark, "row_state")
-    folded = H.fold_changes(row_changes(spark, tables_dir))
-    try:
-        existing = spark.read.parquet(state_dir + "/current")
-    except Exception:
-        existing = None
-    merged = H.merge_row_state(existing, folded)
-    target = state_dir + "/next" if existing is not None else state_dir + "/current"
-    merged.write.mode("overwrite").parquet(target)
-    return H.live_rows(spark.read.parquet(target))
+    """Merge all new changes into the state table and return the live rows.
+
+    The table lies under ``state_dir`` (a new folder when not given), one
+    version for each merge.  A version counts once its ``ends`` are written:
+    the last offset merged for each topic and partition.  Records up to there
+    are skipped, so merging a slice of the feed again changes nothing.
+    """
+    state_dir, version = state_dir or work_dir(spark, "row_state"), 0
+    while exists(spark, f"{state_dir}/{version}/ends/_SUCCESS"):
+        version += 1
+    changes, existing, ends = row_changes(spark, tables_dir), None, None
+    if version:
+        existing = spark.read.parquet(f"{state_dir}/{version - 1}/rows")
+        ends = spark.read.parquet(f"{state_dir}/{version - 1}/ends")
+        changes = H.unapplied(changes, ends)
+    rows = f"{state_dir}/{version}/rows"
+    H.merge_row_state(existing, H.fold_changes(changes)).write.mode("overwrite").parquet(rows)
+    seen = changes.select("order.topic", "order.partition", F.col("order.offset").alias("end"))
+    (seen.unionByName(ends) if ends else seen).groupBy("topic", "partition").agg(F.max("end").alias("end")).write.mode(
+        "overwrite").parquet(f"{state_dir}/{version}/ends")
+    return H.live_rows(spark.read.parquet(rows))
 
 
 def top_changed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,6 +86,12 @@ def shared_dir(spark: SparkSession) -> str:
     return scratch
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage ``path`` names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     path = f"{shared_dir(spark)}/docferry/{job}/{uuid.uuid4().hex}"

@@ -8,12 +8,16 @@
 * ``RejectTable``: rejected records and unroutable rows, per batch.
 * ``RawArchive``: every raw record as one JSON line, before any filter.
 
-Each sink partitions by batch id and overwrites dynamically, which makes a
-replayed micro-batch idempotent.
+Each sink partitions by batch number and overwrites dynamically, which makes a
+replayed micro-batch idempotent.  ``batch_number`` puts the batches of a later
+run after those of all earlier ones, so a new run adds to what is there and its
+documents win.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +32,19 @@ def _write(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet"
     writer.format(fmt).save(path)
 
 
+#: Batches that one run can have.
+RUN_BATCHES = 1 << 22
+
+
+def new_run() -> int:
+    """An id for a run: later runs have larger ones.  A retry passes it again."""
+    return time.time_ns() // 1_000_000
+
+
+def batch_number(run: int, batch_id: int = 0) -> int:
+    return run * RUN_BATCHES + batch_id
+
+
 class IndexSink:
     """Search-index documents: ``<root>/_index=<name>/_batch=<id>/``."""
 

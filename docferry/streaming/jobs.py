@@ -1,10 +1,11 @@
 """The job as a Structured Streaming query over the landing files.
 
 The stream reads landed record files (any order, any number per trigger),
-drops landing copies with a state store keyed by the record identity, and
-hands each micro-batch to the same ``deliver_batch`` the backfill uses.  All
-sinks are keyed by batch id, so a batch replayed after a failure rewrites its
-own output; index documents are keyed by ``_id`` as well.
+drops landing copies within each micro-batch, and hands it to the same
+``deliver_batch`` the backfill uses, or to ``deliver_enriched_batch`` when
+services are given.  The stream keeps no state: copies in different batches
+meet in the sinks, which are keyed by record.  All sinks are also keyed by run
+and batch, so a batch replayed after a failure rewrites its own output.
 
 Progress lives in the checkpoint folder: a new folder replays the whole feed
 from the earliest files, an existing one resumes after the last committed
@@ -19,38 +20,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.plans.jobs import Outputs, deliver_batch, delivered
+from docferry.operators.services import Services
+from docferry.plans.jobs import Outputs, deliver_batch, deliver_enriched_batch, delivered
 from docferry.session import prepare, work_dir
-from docferry.sources.landing import IDENTITY, RECORD_SCHEMA
+from docferry.sinks.files import batch_number, new_run
+from docferry.sources.landing import IDENTITY, RECORD_SCHEMA, records
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def landing_path(tables_dir: str) -> str:
-    """A glob matching the landing table, whether one file or a folder."""
-    return f"{tables_dir.rstrip('/')}/cdc_records*.parquet"
+    """A glob matching only the landing table, whether one file or a folder."""
+    return f"{tables_dir.rstrip('/')}/cdc_records[.]parquet"
 
 
 def landing_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Landed records as a stream, deduplicated across micro-batches.
-
-    The dedup state holds one small key per record identity; RocksDB keeps it
-    on local disk beside each state partition, and the state is checkpointed.
-    """
+    """Landed records as a stream, copies included."""
     prepare(spark)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path).dropDuplicates(IDENTITY)
+    return reader.parquet(path)
+
+
+def distinct_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Landed records as a stream without copies, in whatever batch they come.
+
+    The state holds one small key per record identity; RocksDB keeps it on
+    local disk beside each state partition, and the state is checkpointed.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return landing_stream(spark, path, max_files).dropDuplicates(IDENTITY)
+
+
+def run_of(spark: SparkSession, checkpoint: str) -> int:
+    """The run id of a checkpoint: made with it, the same after each restart."""
+    path = f"{checkpoint.rstrip('/')}-run"
+    spark.createDataFrame([(new_run(),)], "run long").coalesce(1).write.mode("ignore").parquet(path)
+    return spark.read.parquet(path).first()["run"]
 
 
 def start(spark: SparkSession, source: DataFrame, out: Outputs, checkpoint: str,
-          trigger: dict, name: str | None = None) -> StreamingQuery:
-    """Start the job: every micro-batch goes through ``deliver_batch`` once."""
+          trigger: dict, name: str | None = None, services: Services | None = None,
+          blob_files: DataFrame | None = None) -> StreamingQuery:
+    """Start the job: every micro-batch is delivered once.
+
+    With ``services``, each is enriched first; its media come from
+    ``blob_files``.
+    """
+    run = run_of(spark, checkpoint)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        deliver_batch(batch, out, batch_id)
+        if services:
+            deliver_enriched_batch(batch.sparkSession, records(batch), blob_files, out, batch_number(run, batch_id), services)
+        else:
+            deliver_batch(records(batch), out, batch_number(run, batch_id))
 
     writer = (source.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint)
@@ -129,7 +154,7 @@ def dedupe_landed_records(spark: SparkSession, tables_dir: str, out_dir: str | N
                           max_files: int | None = None) -> DataFrame:
     """Landed records without copies, written by a stream and read back."""
     root = out_dir or work_dir(spark, "dedupe_landed_records")
-    q = (landing_stream(spark, landing_path(tables_dir), max_files)
+    q = (distinct_stream(spark, landing_path(tables_dir), max_files)
          .writeStream.format("parquet")
          .option("path", root + "/records")
          .option("checkpointLocation", root + "/checkpoint")

@@ -156,3 +156,12 @@ def test_put_and_custom_fields(spark):
         spark, ['{"op":"c","after":{"content":"x"}}']))).select(F.to_json("doc").alias("d")).collect()[0]
     assert json.loads(missing.d) == {"content": "x", "source_db": None, "source_table": None,
                                      "change_ms": None}
+
+
+def test_a_string_held_object_must_be_the_whole_text(spark):
+    from docferry.functions.json import parse_whole_object
+
+    texts = ['{"a":1}', ' {"a":{"b":[1]}} ', '{"a":1} {"b":2}', '{"a":1}}', '{"a":1}] {}', '{"a":1},{"b":2}', '{"a":1},"b":{}', "[1]", "{}"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_whole_object("t").isNotNull()).collect()]
+    assert got == [True, True, False, False, False, False, False, False, True]

@@ -146,3 +146,14 @@ def test_index_name_conflicts(spark, sf01):
     want = {k: (sorted(v), sum(names[x] for x in v)) for k, v in groups.items() if len(v) >= 2}
     got = {r.normalized: (list(r.names), r.requests) for r in reports.index_name_conflicts(spark, sf01).collect()}
     assert got == want
+
+
+def test_row_state_merges_successive_slices(spark, sf001, scratch):
+    from test_streaming import slice_feed
+
+    a, b = spark.read.parquet(f"{sf001}/cdc_records.parquet").approxQuantile("offset", [0.3, 0.7], 0.01)
+    for k, (low, high) in enumerate(((0, a), (a, b), (b, 1 << 60), (a, b))):
+        part = slice_feed(spark, sf001, f"{scratch}/{k}", int(low), int(high))
+        got = reports.cdc_latest_row_state(spark, part, state_dir=scratch + "/state")
+    want = reports.cdc_latest_row_state(spark, sf001)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))

@@ -104,3 +104,47 @@ def test_resume_from_committed_offsets(spark, sf001, scratch):
     assert keyed(got) == want
     again = jobs.resume_from_committed_offsets(spark, sf001, out_dir=scratch + "/out").collect()
     assert len(again) == len(got)
+
+
+def slice_feed(spark, src_dir, dst_dir, low, high):
+    """A landing folder with the records of an offset range, and all commits."""
+    rows = spark.read.parquet(f"{src_dir}/cdc_records.parquet").where(f"offset >= {low} and offset < {high}")
+    rows.write.parquet(f"{dst_dir}/cdc_records.parquet")
+    spark.read.parquet(f"{src_dir}/committed_offsets.parquet").write.parquet(f"{dst_dir}/committed_offsets.parquet")
+    return dst_dir
+
+
+def test_resumed_runs_add_to_what_is_delivered(spark, sf001, scratch, batch_result):
+    middle = spark.read.parquet(f"{sf001}/cdc_records.parquet").approxQuantile("offset", [0.5], 0.01)[0]
+    first = slice_feed(spark, sf001, scratch + "/first", 0, middle)
+    got = [keyed(jobs.resume_from_committed_offsets(spark, d, group="new-group", out_dir=scratch + "/out").collect())
+           for d in (first, sf001)]
+    assert 0 < len(got[0]) < len(got[1])
+    assert got[1] == batch_result
+
+
+def test_a_replay_overwrites_documents(spark, scratch):
+    import datetime
+
+    from docferry.sources.landing import RECORD_SCHEMA
+
+    def land(content):
+        value = json.dumps({"op": "c", "after": {"id": 1, "indexName": "a", "content": content, "video": "v"}}).encode()
+        row = (None, value, "cdc.t.rows", 0, 5, datetime.datetime(2026, 3, 1), 0)
+        spark.createDataFrame([row], RECORD_SCHEMA).write.mode("overwrite").parquet(scratch + "/cdc_records.parquet")
+
+    for content in ("old", "new"):
+        land(content)
+        got = streaming.replay_from_start(spark, scratch, out_dir=scratch + "/out").collect()
+        assert len(got) == 2 and all(content in r.payload for r in got)
+
+
+def test_stream_with_services_equals_batch(spark, sf001, scratch):
+    from docferry.operators.services import stand_in_services
+
+    split_landing(sf001, scratch, 2)
+    out, blobs = jobs.Outputs(scratch + "/out"), spark.read.parquet(f"{sf001}/blob_files.parquet")
+    streaming.start(spark, streaming.landing_stream(spark, streaming.landing_path(scratch), 1), out, scratch + "/checkpoint",
+                    {"availableNow": True}, services=stand_in_services(), blob_files=blobs).awaitTermination()
+    want = jobs.enriched_cdc_to_search_index(spark, sf001)
+    assert keyed(jobs.delivered(spark, out).collect()) == keyed(want.collect())
