@@ -15,9 +15,3 @@ def utf8_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.make_valid_utf8(c.cast("string"))
-
-
-def code_points(col: Column | str) -> Column:
-    """Number of Unicode code points of a string (not UTF-16 units)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.char_length(c)

@@ -53,10 +53,6 @@ def file_names(media: DataFrame) -> DataFrame:
                         P.file_name(F.col("uri")).alias("filename"))
 
 
-def file_listing(blobs: DataFrame) -> DataFrame:
-    """Paths of the source file system, without bytes (cheap to shuffle)."""
-    return blobs.select(F.col("path").alias("blob_path"), "length")
-
 
 def fetch_blobs(paths: DataFrame, blobs: DataFrame) -> DataFrame:
     """Each media row with the complete bytes of the file its url names."""

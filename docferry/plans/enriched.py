@@ -88,7 +88,3 @@ def service_call_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("calls"),
         F.sum(F.when(F.col("failed"), 1).otherwise(0)).cast("long").alias("failures"))
     return calls.unionByName(copy_counts)
-
-
-def scratch_store(spark: SparkSession) -> str:
-    return work_dir(spark, "blob_store")
