@@ -10,6 +10,7 @@ whole even if executors are lost on the way, on any storage that Spark reaches.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,28 +26,48 @@ FILE_SCHEMA = """part int, first_token long, n_tokens long, doc_ids array<long>,
                  words binary, block_starts binary"""
 
 
-def encode_texts(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts end to end, each closed by ``end_id``, and their counts.
+class WordEncoder:
+    """Encodes each distinct word once, for as long as a task runs.
 
-    The tokenizer must treat white space as a border that leaves no trace, so
-    that each distinct word is encoded once.
+    The tokenizer must treat white space as a border that leaves no trace.
     """
-    data, offsets = text_bytes(texts)
-    starts, ends, counts = word_spans(data, offsets)
-    which, distinct = distinct_words(data, starts, ends)
-    pieces = [x.ids for x in tokenizer.encode_batch_fast(
-        [w.decode("utf-8", "replace") for w in distinct.to_pylist()], add_special_tokens=False)]
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    flat = np.fromiter((i for p in pieces for i in p), np.uint32, int(sizes.sum()))
-    begins = np.cumsum(sizes) - sizes
-    per_word = sizes[which]
-    upto = np.concatenate(([0], np.cumsum(per_word)))[np.concatenate(([0], np.cumsum(counts)))]
-    lengths = np.diff(upto) + 1
-    out = np.full(int(lengths.sum()), end_id, np.uint32)
-    inside = np.ones(len(out), bool)
-    inside[np.cumsum(lengths) - 1] = False
-    out[inside] = flat[ragged(begins[which], per_word)]
-    return out, lengths
+
+    most_words = 1 << 20
+
+    def __init__(self, tokenizer, end_id: int):
+        self.tokenizer, self.end_id = tokenizer, end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[bytes, int] = {}
+        self.flat, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _places(self, words: list[bytes]) -> np.ndarray:
+        if len(self.place) > self.most_words:
+            self._forget()
+        if new := [w for w in words if w not in self.place]:
+            coded = [x.ids for x in self.tokenizer.encode_batch_fast(
+                [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
+            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum())))
+            self.sizes = np.append(self.sizes, sizes)
+        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, each closed by ``end_id``, and their counts."""
+        data, offsets = text_bytes(texts)
+        starts, ends, counts = word_spans(data, offsets)
+        which, distinct = distinct_words(data, starts, ends)
+        word = self._places(distinct.to_pylist())[which]
+        per_word = self.sizes[word]
+        upto = np.concatenate(([0], np.cumsum(per_word)))[np.concatenate(([0], np.cumsum(counts)))]
+        lengths = np.diff(upto) + 1
+        out = np.full(int(lengths.sum()), self.end_id, np.uint32)
+        inside = np.ones(len(out), bool)
+        inside[np.cumsum(lengths) - 1] = False
+        out[inside] = self.flat[ragged((np.cumsum(self.sizes) - self.sizes)[word], per_word)]
+        return out, lengths
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -60,9 +81,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, part, first = Tokenizer.from_file(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder = WordEncoder(Tokenizer.from_file(tokenizer_file), end_id)
+        part, first = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            ids, lengths = encode_texts(tokenizer, batch.column("text"), end_id)
+            ids, lengths = encoder.encode(batch.column("text"))
             words, starts = simple8b.encode(ids)
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "first_token": [first], "n_tokens": [len(ids)],
