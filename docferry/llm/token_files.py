@@ -10,7 +10,7 @@ whole even if executors are lost on the way, on any storage that Spark reaches.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,32 +26,70 @@ FILE_SCHEMA = """part int, first_token long, n_tokens long, doc_ids array<long>,
                  words binary, block_starts binary"""
 
 
+def count_parts(word: str) -> int:
+    """How many parts the tokenizer splits a plain word into; 0 for any other.
+
+    A plain word is letters, or letters and then marks.  Rare letters that
+    change when lower-cased can give more parts, but never fewer.
+    """
+    letters = word.rstrip(".,;:!?")
+    if not letters.isalpha():
+        return 0
+    return 1 if len(letters) == len(word) else 2 * letters[-1].isascii()
+
+
 class WordEncoder:
     """Encodes each distinct word once, for as long as a task runs.
 
-    The tokenizer must treat white space as a border that leaves no trace.
+    The tokenizer must treat white space as a border that leaves no trace, and
+    split letters from marks.  A call for one word costs more than its coding,
+    so plain words are coded many at a time and told apart by the ids that
+    close a part.
     """
 
     most_words = 1 << 20
+    words_a_call = 128
 
     def __init__(self, tokenizer, end_id: int):
         self.tokenizer, self.end_id = tokenizer, end_id
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.closes[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.place: dict[bytes, int] = {}
         self.flat, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        parts = np.fromiter(map(count_parts, texts), np.int64, len(texts))
+        plain, alone = np.flatnonzero(parts), [np.flatnonzero(parts == 0)]
+        groups = [plain[k:k + self.words_a_call] for k in range(0, len(plain), self.words_a_call)]
+        order, flat, sizes = [], [self.flat], [self.sizes]
+        for group, ids in zip(groups, self._ids([" ".join([texts[k] for k in group]) for group in groups])):
+            closing, upto = np.flatnonzero(self.closes[ids]), np.cumsum(parts[group])
+            if len(closing) == upto[-1]:
+                order.append(group)
+                flat.append(ids)
+                sizes.append(np.diff(closing[upto - 1], prepend=-1))
+            else:
+                alone.append(group)
+        order += alone
+        coded = self._ids([texts[k] for k in np.concatenate(alone)])
+        self.flat = np.concatenate(flat + coded)
+        self.sizes = np.concatenate([*sizes, np.fromiter(map(len, coded), np.int64, len(coded))])
+        self.place.update(zip([words[k] for k in np.concatenate(order)], count(len(self.place))))
+
     def _places(self, words: list[bytes]) -> np.ndarray:
         if len(self.place) > self.most_words:
             self._forget()
         if new := [w for w in words if w not in self.place]:
-            coded = [x.ids for x in self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum())))
-            self.sizes = np.append(self.sizes, sizes)
+            self._learn(new)
         return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
