@@ -74,43 +74,22 @@ def scalar_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def member_text(doc: Column, key: str, raw_members: Column | None = None) -> Column:
-    """Render one top-level member of a document map as text.
-
-    A string is returned as it is (escapes decoded), numbers and booleans as
-    JSON text.  Objects and arrays are rendered as compact JSON; when
-    ``raw_members`` (the same document read as ``MAP<STRING, STRING>``
-    straight from its text) is given, that rendering keeps the input's key
-    order, which the variant form does not.
-    """
-    v = doc[key]
-    text = scalar_text(v)
-    if raw_members is None:
-        return text
-    nested = F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)")
-    return F.when(nested, F.coalesce(combine_surrogate_escapes(raw_members[key]), text)).otherwise(text)
-
-
-# Jackson writes a character outside the Basic Multilingual Plane as an
-# escaped UTF-16 surrogate pair; this finds such a pair at the start of a piece.
-_SURROGATE_PAIR = "^\\\\u[dD][89abAB][0-9a-fA-F]{2}\\\\u[dD][c-fC-F][0-9a-fA-F]{2}"
-_BEFORE_PAIR = "(?=\\\\u[dD][89abAB][0-9a-fA-F]{2}\\\\u[dD][c-fC-F][0-9a-fA-F]{2})"
+def is_string(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
 
 
-def combine_surrogate_escapes(text: Column) -> Column:
-    """Replace escaped surrogate pairs (\\uD83D\\uDE00) by the character itself.
+def spelled_number(v: Column, key: str, text: Column) -> Column:
+    """Text of a scalar member; a number with fraction or exponent as ``text``
+    spells it.
 
-    Compact JSON rendered by Spark escapes characters such as emoji this way,
-    while every other character is written as it is.
+    ``text`` is the JSON that holds the member: the last number under ``key``
+    that has the member's value gives the spelling.
     """
-    def fix(piece: Column) -> Column:
-        pair = F.concat(F.substring(piece, 3, 4), F.substring(piece, 9, 4))
-        return F.when(piece.rlike(_SURROGATE_PAIR),
-                      F.concat(F.decode(F.unhex(pair), "UTF-16BE"), F.substring(piece, 13, 1 << 30))
-                      ).otherwise(piece)
-    return F.when(text.contains("\\u"),
-                  F.array_join(F.transform(F.split(text, _BEFORE_PAIR), fix), "")
-                  ).otherwise(text)
+    found = F.regexp_extract_all(text, F.lit(f'"{key}\\\\*"{JSON_WS}*:{JSON_WS}*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+    value = F.try_variant_get(v, "$", "double")
+    same = F.filter(found, lambda n: n.try_cast("double") == value)
+    return F.when(F.schema_of_variant(v).rlike("^(DOUBLE|DECIMAL)"),
+                  F.coalesce(F.try_element_at(same, F.lit(-1)), scalar_text(v))).otherwise(scalar_text(v))
 
 
 def to_json_text(doc: Column) -> Column:

@@ -6,23 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions import json as J
-
-_RAW_MEMBERS_SCHEMA = "map<string,string>"
-
-
-def raw_members(raw_after: Column) -> Column:
-    """The after image read as ``MAP<STRING, STRING>`` straight from its text.
-
-    Nested values come out as compact JSON in their input key order; only
-    used for nested values, where the variant form would reorder keys.
-    """
-    return F.from_json(raw_after, _RAW_MEMBERS_SCHEMA)
+from docferry.functions.spelling import after_member
 
 
 def field_text(events: DataFrame, key: str) -> Column:
-    """Render the top-level ``key`` of each event's document as text."""
-    raw = raw_members(F.col("raw_after")) if "raw_after" in events.columns else None
-    return J.member_text(F.col("doc"), key, raw)
+    """The top-level ``key`` of each event's document as text: a string as it
+    is, any other value as compact JSON with the input's spelling."""
+    value = events["doc"][key]
+    other = F.when(value.isNotNull() & ~J.is_string(value), events["value_text"])
+    return F.when(J.is_string(value), J.scalar_text(value)).otherwise(after_member(other, key))
 
 
 def extract_fields(events: DataFrame, keys: tuple[str, ...] = ("content", "image", "video")) -> DataFrame:

@@ -23,6 +23,7 @@ OCR call gives the empty string.  Each row keeps its errors in ``errors``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -44,59 +45,68 @@ CALLS = (
 )
 
 
+def text_body() -> Column:
+    return F.when(F.col("has_text"), F.to_json(F.struct(F.col("content_text").alias("content"))))
+
+
+def with_locations(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add where the store holds each event's image and video; null if nowhere.
+
+    Expects image_path_key and video_path_key.  Most events have no such path.
+    They get keys of their own, which match nothing, so that they do not all
+    meet in one task.
+    """
+    own = F.concat_ws(":", F.lit("none"), "topic", "partition", "offset")
+    for m in ("image", "video"):
+        side = stored.select(F.col("path").alias("_path"), F.lit(True).alias("_has"), F.col("location").alias(f"{m}_location"))
+        keyed = events.withColumn("_key", F.coalesce(f"{m}_path_key", own)).withColumn("_has", F.col(f"{m}_path_key").isNotNull())
+        events = keyed.join(side, (keyed["_key"] == side["_path"]) & (keyed["_has"] == side["_has"]), "left").drop(
+            "_key", "_has", "_path")
+    return events
+
+
 def with_bodies(events: DataFrame) -> DataFrame:
     """Request bodies: {"content": …} for text, {"path": location} for media.
 
     Expects content_text, has_text, image_location and video_location.
     """
-    return events.select(
-        "*",
-        F.when(F.col("has_text"), F.to_json(F.struct(F.col("content_text").alias("content"))))
-        .alias("text_body"),
-        F.when(F.col("image_location").isNotNull(),
-               F.to_json(F.struct(F.col("image_location").alias("path")))).alias("image_body"),
-        F.when(F.col("video_location").isNotNull(),
-               F.to_json(F.struct(F.col("video_location").alias("path")))).alias("video_body"))
-
-
-def _result_fields() -> list[T.StructField]:
-    fields = []
-    for prefix, _, _ in CALLS:
-        fields += [T.StructField(f"{prefix}_ok", T.BooleanType()),
-                   T.StructField(f"{prefix}_reply", T.StringType()),
-                   T.StructField(f"{prefix}_error", T.StringType())]
-    return fields
+    return events.select("*", text_body().alias("text_body"), *[
+        F.when(F.col(f"{m}_location").isNotNull(), F.to_json(F.struct(F.col(f"{m}_location").alias("path"))))
+        .alias(f"{m}_body") for m in ("image", "video")])
 
 
-def call_services(events: DataFrame, services: Services) -> DataFrame:
-    """Make every call the events need, once, on the executors.
+def call_services(events: DataFrame, services: Services, only: tuple[str, ...] = ("text", "face", "ocr")) -> DataFrame:
+    """Make every call the events need to the services in ``only``, once.
 
-    Rows with a null body make no call.  Calls within a batch run on a small
-    thread pool (``services.concurrency``), one client per partition.
+    Rows with a null body make no call.  Only the bodies go to Python; the
+    documents stay where they are.  Calls within a batch run on a small thread
+    pool (``services.concurrency``).
     """
-    schema = T.StructType(list(events.schema.fields) + _result_fields())
-    transports = {attr: getattr(services, attr) for _, attr, _ in CALLS}
+    calls = [c for c in CALLS if c[1] in only]
+    bodies = list(dict.fromkeys(body for _, _, body in calls))
+    transports = {name: getattr(services, name) for name in only}
     workers = max(1, int(services.concurrency))
-
-    def run(batches):
-        pool = ThreadPoolExecutor(max_workers=workers) if workers > 1 else None
-        try:
-            for pdf in batches:
-                for prefix, attr, body_col in CALLS:
-                    bodies = list(pdf[body_col])
-                    call = transports[attr]
-                    todo = [b for b in bodies if b is not None]
-                    done = iter(pool.map(call, todo) if pool else map(call, todo))
-                    replies = [next(done) if b is not None else None for b in bodies]
-                    pdf[f"{prefix}_ok"] = pd.array([r.ok if r else None for r in replies], dtype="boolean")
-                    pdf[f"{prefix}_reply"] = [r.text if r else None for r in replies]
-                    pdf[f"{prefix}_error"] = [r.error if r else None for r in replies]
-                yield pdf
-        finally:
-            if pool:
-                pool.shutdown()
-
-    return events.mapInPandas(run, schema)
+    schema = T.StructType([T.StructField(f"{prefix}_{part}", kind) for prefix, _, _ in calls for part, kind in (
+        ("ok", T.BooleanType()), ("reply", T.StringType()), ("error", T.StringType()))])
+
+    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for batch in batches:
+                out = {}
+                for prefix, name, body in calls:
+                    texts = batch[bodies.index(body)]
+                    sent = [t for t in texts if t is not None]
+                    done = iter(list((pool.map if workers > 1 else map)(transports[name], sent)))
+                    replies = [None if t is None else next(done) for t in texts]
+                    out[f"{prefix}_ok"] = pd.array([r and r.ok for r in replies], dtype="boolean")
+                    out[f"{prefix}_reply"] = [r and r.text for r in replies]
+                    out[f"{prefix}_error"] = [r and r.error for r in replies]
+                yield pd.DataFrame(out)
+
+    # A call has effects outside, so the plan must not repeat it.
+    ask = F.pandas_udf(run, schema).asNondeterministic()
+    nulls = [F.lit(None).cast("string")] if len(bodies) == 1 else []
+    return events.select("*", ask(*bodies, *nulls).alias("_replies")).select("*", "_replies.*").drop("_replies")
 
 
 def _reply_or_empty(prefix: str) -> Column:
@@ -112,10 +122,13 @@ def copy_error(media: str) -> Column:
                   F.lit(f"copy: {media} not copied"))
 
 
+def text_document() -> Column:
+    """The document with the text service's reply as its content."""
+    return J.put_members(F.col("doc"), {"content": F.when(F.col("text_ok"), J.string_variant(F.col("text_reply")))})
+
+
 def build_documents(called: DataFrame) -> DataFrame:
     """Per-event enriched documents for each branch, plus their errors."""
-    text_doc = J.put_members(F.col("doc"), {
-        "content": F.when(F.col("text_ok"), J.string_variant(F.col("text_reply")))})
     image_copied = F.col("image_location").isNotNull()
     video_copied = F.col("video_location").isNotNull()
     image_doc = J.put_members(F.col("doc_text"), {
@@ -128,7 +141,7 @@ def build_documents(called: DataFrame) -> DataFrame:
         "image_ai_content": F.when(video_copied, J.string_variant(_reply_or_empty("video_face"))),
         "image_ocr_content": F.when(video_copied, J.string_variant(_reply_or_empty("video_ocr"))),
     })
-    staged = called.select("*", text_doc.alias("doc_text"))
+    staged = called.select("*", text_document().alias("doc_text"))
     staged = staged.select("*", image_doc.alias("doc_image"))
     staged = staged.select("*", video_doc.alias("doc_video"))
     return staged.select(
@@ -194,19 +207,17 @@ def request_bodies(called_or_bodies: DataFrame) -> DataFrame:
 
 def media_replies(called: DataFrame, service: str, column: str) -> DataFrame:
     """Face or OCR replies per copied media row (location not null)."""
-    parts = []
-    for media in ("image", "video"):
-        parts.append(called.where(F.col(f"{media}_location").isNotNull()).select(
-            "topic", "partition", "offset", F.lit(media).alias("branch"),
-            F.col(f"{media}_location").alias("location"),
-            _reply_or_empty(f"{media}_{service}").alias(column)))
-    return parts[0].unionByName(parts[1])
+    media = F.array(*[F.struct(
+        F.lit(m).alias("branch"), F.col(f"{m}_location").alias("location"),
+        _reply_or_empty(f"{m}_{service}").alias(column)) for m in ("image", "video")])
+    return called.select("topic", "partition", "offset", F.inline(media)).where(F.col("location").isNotNull())
 
 
-def text_rows(built: DataFrame) -> DataFrame:
-    return built.where(F.col("has_text")).select(
+def text_rows(called: DataFrame) -> DataFrame:
+    """Text rows with their enriched document, after the text calls."""
+    return called.where(F.col("has_text")).select(
         "topic", "partition", "offset", "index_name",
-        F.to_json(F.col("doc_text")).alias("data"), F.col("errors_text").alias("errors"))
+        F.to_json(text_document()).alias("data"), _errors(F.col("text_error")).alias("errors"))
 
 
 def image_rows(built: DataFrame) -> DataFrame:

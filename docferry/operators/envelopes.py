@@ -28,8 +28,6 @@ from docferry.functions.plan import fence
 REASONS = ("malformed", "no_op", "not_create", "no_after")
 ACCEPTED = "accepted"
 ROUTING_KEY = "indexName"
-_RAW_AFTER_SCHEMA = "struct<after:string>"
-_RAW_MEMBERS_SCHEMA = "map<string,string>"
 
 
 def _is_object(v: Column) -> Column:
@@ -55,8 +53,7 @@ def classify(decoded: DataFrame, unwrap: bool = False) -> DataFrame:
     Input columns: topic, partition, offset, timestamp, value_text.
     Output adds: is_object, envelope (variant), unwrapped, status and, for
     accepted records, doc (``MAP<STRING, VARIANT>`` of the after image with
-    null-valued top-level keys removed) and raw_after (the after image as
-    text, used only to render nested values in their input key order).
+    null-valued top-level keys removed).
     """
     top = J.parse_object(F.col("value_text"))
     keep = [c for c in ("topic", "partition", "offset", "timestamp", "value_text") if c in decoded.columns]
@@ -84,8 +81,6 @@ def classify(decoded: DataFrame, unwrap: bool = False) -> DataFrame:
     after_text = F.try_variant_get(F.col("_after"), "$", "string")
     doc = F.when(after_obj.isNotNull(), after_obj).when(
         after_is_text, J.parse_whole_object(after_text))
-    raw_after = F.when(after_is_text, after_text).otherwise(
-        F.from_json(F.col("value_text"), _RAW_AFTER_SCHEMA)["after"]) if not unwrap else None
 
     stage4 = stage3.select(
         "*",
@@ -100,8 +95,6 @@ def classify(decoded: DataFrame, unwrap: bool = False) -> DataFrame:
               .otherwise(F.lit(ACCEPTED)))
     cols = [c for c in stage4.columns if c not in ("_op",)]
     out = stage4.select(*[F.col(c) for c in cols], status.alias("status"))
-    if raw_after is not None:
-        out = out.withColumn("raw_after", F.when(F.col("status") == ACCEPTED, raw_after))
     return fence(out.drop("_after"))
 
 
@@ -146,14 +139,14 @@ def routing_split(classified: DataFrame) -> DataFrame:
     """Accepted events with the routing key moved into ``index_name``.
 
     Columns: topic, partition, offset, timestamp, index_name, doc (the
-    document map without indexName), raw_after.
+    document map without indexName), value_text.
     """
     acc = accepted(classified)
     cols = ["topic", "partition", "offset", "timestamp"]
-    extra = [c for c in ("raw_after", "envelope") if c in acc.columns]
+    extra = [c for c in ("value_text", "envelope") if c in acc.columns]
     return acc.select(
         *cols,
-        J.scalar_text(F.col("doc")[ROUTING_KEY]).alias("index_name"),
+        J.spelled_number(F.col("doc")[ROUTING_KEY], ROUTING_KEY, F.col("value_text")).alias("index_name"),
         J.without_keys(F.col("doc"), [ROUTING_KEY]).alias("doc"),
         *extra)
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.spelling import same_value
+
 
 def canonical_json(text: Column) -> Column:
-    """JSON text in a canonical form: keys sorted, numbers normalized.
+    """JSON text with sorted keys and without white space.
 
-    Two texts holding the same JSON value (key order, white space and
-    number spelling aside) have the same canonical form.
+    Texts with equal forms hold the same value; numbers of one value can still
+    be written in several ways.  Numbers of over 38 digits are rounded.
     """
     return F.to_json(F.try_parse_json(text))
 
@@ -35,8 +37,9 @@ def index_changed_docs(requests: DataFrame, index_docs: DataFrame) -> DataFrame:
     req = _requests_by_key(requests)
     old = index_docs.select("index_name", "doc_id", F.col("source").alias("old_source"))
     both = req.join(old, ["index_name", "doc_id"])
-    changed = both.where(~canonical_json(F.col("old_source")).eqNullSafe(
-        canonical_json(F.col("new_source"))))
+    # Only texts that seem to differ are compared number by number.
+    differs = both.where(~canonical_json(F.col("old_source")).eqNullSafe(canonical_json(F.col("new_source"))))
+    changed = differs.where(~F.coalesce(same_value("old_source", "new_source"), F.lit(False)))
     return changed.select(F.col("index_name").alias("_index"), F.col("doc_id").alias("_id"),
                           "old_source", "new_source")
 

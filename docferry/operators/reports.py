@@ -59,14 +59,12 @@ def reject_reasons(classified: DataFrame) -> DataFrame:
 
 
 def reject_reason_counts(classified: DataFrame) -> DataFrame:
-    return reject_reasons(classified).groupBy("topic", "reason").agg(
-        F.count(F.lit(1)).alias("rows"))
-
-
-def reject_metrics(prefix: str = "") -> list[Column]:
-    """Aggregates for ``DataFrame.observe`` over classified records."""
-    return [F.sum(_flag(F.col("status") == reason)).alias(f"{prefix}{reason}") for reason in REASONS] + [
-        F.count(F.lit(1)).alias(f"{prefix}records")]
+    """Rejected input per topic and reason; the totals of each reason are also
+    published as the observed metrics ``reject_reasons``."""
+    counts = reject_reasons(classified).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.observe("reject_reasons", *[
+        F.coalesce(F.sum(F.when(F.col("reason") == reason, F.col("rows"))), F.lit(0)).alias(reason)
+        for reason in (*REASONS, "no_index")])
 
 
 def index_doc_counts(requests: DataFrame) -> DataFrame:
@@ -128,7 +126,9 @@ def json_type_name(v: Column) -> Column:
     return (F.when(t.startswith("OBJECT"), F.lit("object"))
             .when(t.startswith("ARRAY"), F.lit("array"))
             .when(t == "STRING", F.lit("string"))
-            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
+            # An integer beyond 64 bits is held as a decimal without places.
+            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\((19|[23]\d),0\)"),
+                  F.lit("integer"))
             .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("decimal"))
             .when(t == "BOOLEAN", F.lit("boolean"))
             .when(t == "VOID", F.lit("null"))
@@ -160,7 +160,7 @@ def index_name_conflicts(requests: DataFrame) -> DataFrame:
     spellings (sorted) and the requests they received.
     """
     per_name = requests.groupBy("_index").agg(F.count(F.lit(1)).alias("n"))
-    norm = per_name.select(F.lower(F.trim(F.col("_index"))).alias("normalized"), "_index", "n")
+    norm = per_name.select(F.lower(F.regexp_replace("_index", r"(?U)^\s+|\s+$", "")).alias("normalized"), "_index", "n")
     groups = norm.groupBy("normalized").agg(
         F.sort_array(F.collect_list("_index")).alias("names"),
         F.sum("n").cast("long").alias("requests"))

@@ -17,6 +17,7 @@ import json
 import urllib.error
 import urllib.request
 from dataclasses import dataclass
+from http.client import HTTPException
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class HttpService:
                 return Reply(True, response.read().decode("utf-8", "replace"))
         except urllib.error.HTTPError as err:
             return Reply(False, "", f"{self.name}: status {err.code}")
-        except (OSError, ValueError) as err:
+        except (OSError, ValueError, HTTPException) as err:
             return Reply(False, "", f"{self.name}: {type(err).__name__}")
 
 

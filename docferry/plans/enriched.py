@@ -26,17 +26,13 @@ def located_events(spark: SparkSession, tables_dir: str, store_root: str | None
         P.strip_authority(field_text(ev, "image")).alias("image_path_key"),
         P.strip_authority(field_text(ev, "video")).alias("video_path_key"))
     stored = media.copy_media(spark, tables_dir, store_root)
-    locs = stored.select("path", "location")
-    for m in ("image", "video"):
-        side = locs.select(F.col("path").alias(f"_{m}_p"), F.col("location").alias(f"{m}_location"))
-        ev = ev.join(side, ev[f"{m}_path_key"] == side[f"_{m}_p"], "left").drop(f"_{m}_p")
-    return ev
+    return X.with_locations(ev, stored)
 
 
 def called_events(spark: SparkSession, tables_dir: str, services: Services | None = None,
-                  store_root: str | None = None) -> DataFrame:
+                  store_root: str | None = None, only: tuple[str, ...] = ("text", "face", "ocr")) -> DataFrame:
     ev = X.with_bodies(located_events(spark, tables_dir, store_root))
-    return X.call_services(ev, services or stand_in_services())
+    return X.call_services(ev, services or stand_in_services(), only)
 
 
 def built_events(spark: SparkSession, tables_dir: str, services: Services | None = None,
@@ -53,16 +49,20 @@ def service_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.service_calls(called_events(spark, tables_dir))
 
 
-def enrich_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.text_rows(built_events(spark, tables_dir))
+def enrich_text(spark: SparkSession, tables_dir: str, services: Services | None = None) -> DataFrame:
+    """Text rows with the text service's reply; no media is read."""
+    ev = with_media_flags(feed.events(spark, tables_dir))
+    ev = ev.where("has_text").withColumn("content_text", field_text(ev, "content"))
+    return X.text_rows(X.call_services(
+        ev.withColumn("text_body", X.text_body()), services or stand_in_services(), ("text",)))
 
 
-def enrich_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.media_replies(called_events(spark, tables_dir), "face", "image_ai_content")
+def enrich_faces(spark: SparkSession, tables_dir: str, services: Services | None = None) -> DataFrame:
+    return X.media_replies(called_events(spark, tables_dir, services, only=("face",)), "face", "image_ai_content")
 
 
-def enrich_ocr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.media_replies(called_events(spark, tables_dir), "ocr", "image_ocr_content")
+def enrich_ocr(spark: SparkSession, tables_dir: str, services: Services | None = None) -> DataFrame:
+    return X.media_replies(called_events(spark, tables_dir, services, only=("ocr",)), "ocr", "image_ocr_content")
 
 
 def enrich_images(spark: SparkSession, tables_dir: str) -> DataFrame:

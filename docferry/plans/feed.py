@@ -26,7 +26,7 @@ def classified_records(spark: SparkSession, tables_dir: str, unwrap: bool = Fals
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted events: identity, timestamp, index_name, doc map, raw_after."""
+    """Accepted events: identity, timestamp, index_name, doc map, value_text."""
     return E.routing_split(classified_records(spark, tables_dir))
 
 
@@ -55,10 +55,6 @@ def split_routing_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.split_routing_key(classified_records(spark, tables_dir))
 
 
-def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.rejected_records(classified_records(spark, tables_dir))
-
-
 def unwrap_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.unwrap_status(decoded_records(spark, tables_dir))
 
@@ -83,10 +79,6 @@ def index_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.index_requests(routed(spark, tables_dir)).drop("timestamp")
 
 
-def unroutable_index_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.unroutable_index_rows(routed(spark, tables_dir))
-
-
 def put_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stamp each document with the identity of the record it came from."""
     ev = D.put_fields(events(spark, tables_dir), D.ingest_members())

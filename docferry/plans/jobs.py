@@ -32,6 +32,7 @@ from docferry.operators import routing as R
 from docferry.operators.documents import field_text
 from docferry.operators.feed_health import latest_commits
 from docferry.operators.services import Services, stand_in_services
+from docferry.plans import feed
 from docferry.session import exists, prepare, work_dir
 from docferry.sinks.files import IndexSink, RawArchive, RejectTable, TopicSink, batch_number, new_run
 from docferry.sources import landing as L
@@ -76,12 +77,16 @@ class Outputs:
         return self.root + "/commits"
 
 
+def record_rejects(classified: DataFrame) -> DataFrame:
+    return E.rejected_records(classified).withColumn("branch", F.lit(None).cast("string"))
+
+
+def row_rejects(routed: DataFrame) -> DataFrame:
+    return R.unroutable_index_rows(routed).withColumnRenamed("data", "value")
+
+
 def _reject_rows(classified: DataFrame, routed: DataFrame) -> DataFrame:
-    records = E.rejected_records(classified).select(
-        "topic", "partition", "offset", F.lit(None).cast("string").alias("branch"), "reason", "value")
-    rows = R.unroutable_index_rows(routed).select(
-        "topic", "partition", "offset", "branch", "reason", F.col("data").alias("value"))
-    return records.unionByName(rows)
+    return record_rejects(classified).unionByName(row_rejects(routed))
 
 
 def _write_rejects(out: Outputs, rejects: DataFrame, batch_id: int) -> dict:
@@ -122,10 +127,7 @@ def _locate(spark: SparkSession, events: DataFrame, blob_files: DataFrame, out:
         paths.append(ev.where(F.col(f"has_{m}")).select(F.col(f"{m}_path_key").alias("path")))
     media_paths = paths[0].unionByName(paths[1]).select("path", F.concat(F.lit(base), "path").alias("url"))
     stored = M.store_blobs(spark, media_paths, blob_files, out.blobs).select("path", "location")
-    for m in ("image", "video"):
-        side = stored.select(F.col("path").alias(f"_{m}_p"), F.col("location").alias(f"{m}_location"))
-        ev = ev.join(side, ev[f"{m}_path_key"] == side[f"_{m}_p"], "left").drop(f"_{m}_p")
-    return ev
+    return X.with_locations(ev, stored)
 
 
 def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files: DataFrame,
@@ -141,7 +143,7 @@ def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files:
         located = _locate(spark, events, blob_files, out, base)
         called = X.call_services(X.with_bodies(located), services or stand_in_services())
         stage = f"{out.staging}/_batch={batch_id}"
-        called.drop("raw_after").write.mode("overwrite").parquet(stage)
+        called.drop("value_text").write.mode("overwrite").parquet(stage)
         built = X.build_documents(spark.read.parquet(stage))
         rows = X.enriched_branches(built)
         routable = F.col("index_name").isNotNull() & (F.col("index_name") != "")
@@ -153,7 +155,7 @@ def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files:
         out.index.write(index_rows, batch_id)
         messages = rows.where(F.col("sink") == "topic").select(
             "topic", "partition", "offset", "branch", F.lit(R.OUTPUT_TOPIC).alias("destination"),
-            R.video_payload(F.col("index_name"), F.col("data")).alias("payload"))
+            R.video_payload(F.col("index_name"), F.col("data")).alias("payload"), "errors")
         out.topic.write(messages, batch_id)
         return metrics
     finally:
@@ -246,10 +248,29 @@ def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, group: s
     return delivered(spark, out)
 
 
+def _quarantined(spark: SparkSession, rejects: DataFrame, out_dir: str | None, job: str) -> DataFrame:
+    """Append to the reject table and read back what was added."""
+    table, batch = _outputs(spark, out_dir, job).rejects, batch_number(new_run())
+    table.write(rejects, batch)
+    return table.read(spark).where(F.col("_batch") == batch)
+
+
+def rejected_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every record that becomes no event to the reject table."""
+    rejects = record_rejects(feed.classified_records(spark, tables_dir))
+    return _quarantined(spark, rejects, out_dir, "rejected_records").select(
+        "topic", "partition", "offset", "value", "reason")
+
+
+def unroutable_index_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write index-bound rows that name no index to the reject table."""
+    return _quarantined(spark, row_rejects(feed.routed(spark, tables_dir)), out_dir, "unroutable_index_rows").select(
+        "topic", "partition", "offset", "branch", F.col("value").alias("data"), "reason")
+
+
 def index_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the index requests into per-index folders and read them back."""
     prepare(spark)
-    from docferry.plans import feed
     sink = IndexSink(_outputs(spark, out_dir, "index_sink").root)
     sink.write(feed.index_requests(spark, tables_dir), batch_number(new_run()))
     return sink.documents(spark).select("_index", "_id", "_type", "_source")
@@ -258,7 +279,6 @@ def index_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 def topic_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unenriched video rows to the output topic and read them back."""
     prepare(spark)
-    from docferry.plans import feed
     sink = TopicSink(_outputs(spark, out_dir, "topic_sink").root)
     sink.write(R.topic_messages(feed.routed(spark, tables_dir)), batch_number(new_run()))
     return sink.messages(spark).select("topic", "value")

@@ -97,6 +97,7 @@ class IndexSink:
 
 
 HEADER = "source-record"
+ERRORS_HEADER = "enrichment-errors"
 
 
 class TopicSink:
@@ -115,14 +116,18 @@ class TopicSink:
         self.root = root.rstrip("/")
 
     def write(self, messages: DataFrame, batch_id: int) -> None:
-        """``messages``: destination, payload text and the record identity."""
+        """``messages``: destination, payload text and the record identity.
+
+        ``errors``, when present, travel in a header of their own as a JSON list.
+        """
         ident = F.concat_ws(":", "topic", F.col("partition").cast("string"),
                             F.col("offset").cast("string"), "branch")
+        headers = [(HEADER, ident)] + [(ERRORS_HEADER, F.to_json("errors"))] * ("errors" in messages.columns)
         rows = messages.select(
             F.lit(None).cast("binary").alias("key"),
             F.encode(F.col("payload"), "UTF-8").alias("value"),
-            F.array(F.struct(F.lit(HEADER).alias("key"), F.encode(ident, "UTF-8").alias("value")))
-            .alias("headers"),
+            F.array(*[F.struct(F.lit(name).alias("key"), F.encode(text, "UTF-8").alias("value"))
+                      for name, text in headers]).alias("headers"),
             F.col("destination").alias("topic"),
             F.lit(batch_id).cast("long").alias("_batch"))
         _write(rows, self.root, ["topic", "_batch"])

@@ -10,7 +10,7 @@ from docferry.operators import enrich as X
 from docferry.operators import envelopes as E
 from docferry.operators import media as M
 from docferry.operators.routing import with_media_flags
-from docferry.operators.services import stand_in_services
+from docferry.operators.services import Services, stand_in_services
 from docferry.plans import enriched
 from docferry.sources import landing as L
 
@@ -112,3 +112,40 @@ def test_media_locations_are_shared(spark, sf01):
     assert all(len(v) == 1 for v in by_path.values())
     assert all(loc.startswith(hashlib.sha256(p.encode()).hexdigest()) for p, v in by_path.items() for loc in v)
     assert M.DEFAULT_BASE == "hdfs://namenode:8020"
+
+
+def test_only_needed_services_are_called_once(spark, sf001, scratch):
+    import glob
+    import os
+    import shutil
+    import uuid
+
+    def counting(name, answer):
+        # A made-up service that leaves one file for each call.
+        def call(body):
+            open(f"{scratch}/{name}-{uuid.uuid4().hex}", "w").close()
+            return answer(body)
+        return call
+
+    real = stand_in_services()
+    services = Services(*[counting(n, getattr(real, n)) for n in ("text", "face", "ocr")], concurrency=4)
+
+    def calls(rows):
+        found = [os.path.basename(p).split("-")[0] for p in glob.glob(f"{scratch}/*-*")]
+        made = {n: found.count(n) - before.get(n, 0) for n in ("text", "face", "ocr")}
+        before.update({n: found.count(n) for n in made})
+        return len(rows), made
+
+    before = {}
+    feed_only = f"{scratch}/feed"
+    os.mkdir(feed_only)
+    shutil.copy(f"{sf001}/cdc_records.parquet", feed_only)
+    texts = enriched.enrich_text(spark, feed_only, services).collect()
+    n, made = calls(texts)
+    assert n and made == {"text": n, "face": 0, "ocr": 0}
+    for name, query, column in (("face", enriched.enrich_faces, "image_ai_content"),
+                                ("ocr", enriched.enrich_ocr, "image_ocr_content")):
+        rows = query(spark, sf001, services).collect()
+        n, made = calls(rows)
+        assert n and made == {"text": 0, "face": 0, "ocr": 0} | {name: n}
+        assert all(r[column] == expected_reply(name, r.location)[1] for r in rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docferry.operators import documents as D
 from docferry.operators import envelopes as E
 from docferry.operators import routing as R
-from docferry.plans import feed
+from docferry.plans import feed, jobs
 from docferry.sources import landing as L
 
 
@@ -23,7 +23,7 @@ def classify_values(spark, values):
 def test_feed_matches_model(spark, request, which):
     d = request.getfixturevalue(which)
     m = model.feed(d + "/cdc_records.parquet")
-    rej = {(r.topic, r.partition, r.offset): r.reason for r in feed.rejected_records(spark, d).collect()}
+    rej = {(r.topic, r.partition, r.offset): r.reason for r in jobs.rejected_records(spark, d).collect()}
     assert rej == m["rejects"]
     req = {(r.topic, r.partition, r.offset, r.branch): (r._index, r._id, json.loads(r._source))
            for r in feed.index_requests(spark, d).collect()}
@@ -35,7 +35,7 @@ def test_feed_matches_model(spark, request, which):
     assert ex == expected
     names = {(r.topic, r.partition, r.offset): r.index_name for r in feed.split_routing_key(spark, d).collect()}
     assert names == {k: v[0] for k, v in m["events"].items()}
-    unroutable = {(r.topic, r.partition, r.offset, r.branch) for r in feed.unroutable_index_rows(spark, d).collect()}
+    unroutable = {(r.topic, r.partition, r.offset, r.branch) for r in jobs.unroutable_index_rows(spark, d).collect()}
     assert unroutable == set(m["no_index"])
     routed = sorted(tuple(r) for r in feed.route_by_media(spark, d).select(
         "topic", "partition", "offset", "branch").collect())
@@ -45,7 +45,7 @@ def test_feed_matches_model(spark, request, which):
 def test_every_record_accepted_or_rejected_once(spark, sf01):
     decoded = feed.decode_values(spark, sf01).count()
     accepted = feed.after_image(spark, sf01).count()
-    rejected = feed.rejected_records(spark, sf01).count()
+    rejected = jobs.rejected_records(spark, sf01).count()
     assert accepted + rejected == decoded
 
 
@@ -165,3 +165,34 @@ def test_a_string_held_object_must_be_the_whole_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_whole_object("t").isNotNull()).collect()]
     assert got == [True, True, False, False, False, False, False, False, True]
+
+
+def test_numbers_keep_their_spelling(spark):
+    # Made-up documents with numbers that can be written in several ways.
+    values = ['{"op":"c","after":{"indexName":2.50,"content":1e3,"image":12345678901234567890,"video":-0.0}}',
+              '{"op":"c","after":{"indexName":"a","content":{"b":1.0,"a":[2.50,true,null],"b":{"x":1E+2}},"image":true}}',
+              '{"op":"c","after":{"indexName":"a","content":{"old":1},"content":{"a":1,"a":2}}}',
+              json.dumps({"op": "c", "after": '{"indexName": 1e3, "content": 7.10, "n": 1}'}),
+              '{"op":"c","after":{"indexName":"a","content":"2.50","image":["\\ud800"]}}']
+    events = E.routing_split(classify_values(spark, values))
+    got = {r.offset: (r.content, r.image, r.video) for r in D.extract_fields(events).collect()}
+    assert got == {0: ("1e3", "12345678901234567890", "-0.0"),
+                   1: ('{"b":{"x":1E+2},"a":[2.50,true,null]}', "true", None),
+                   2: ('{"a":2}', None, None), 3: ("7.10", None, None), 4: ("2.50", '["\\ud800"]', None)}
+    names = {r.offset: r.index_name for r in E.split_routing_key(classify_values(spark, values)).collect()}
+    assert names == {0: "2.50", 1: "a", 2: "a", 3: "1e3", 4: "a"}
+
+
+def test_parsed_envelopes_and_inserts(spark, sf001):
+    texts = {(r.topic, r.partition, r.offset): r.value_text for r in feed.decode_values(spark, sf001).collect()}
+    parsed = {(r.topic, r.partition, r.offset): r for r in feed.parse_envelopes(spark, sf001).collect()}
+    assert parsed.keys() == texts.keys()
+    inserts = {}
+    for key, row in parsed.items():
+        want = model.parse_object(texts[key])
+        assert row.is_object == (want is not None)
+        assert (json.loads(row.envelope) if row.envelope else None) == want
+        if want and want.get("op") == "c":
+            inserts[key] = want
+    kept = {(r.topic, r.partition, r.offset): json.loads(r.envelope) for r in feed.keep_inserts(spark, sf001).collect()}
+    assert kept == inserts

@@ -89,14 +89,14 @@ def test_document_field_types(spark):
     from docferry.sources import landing as L
     # Made-up documents exercising each JSON type.
     values = ['{"op":"c","after":{"indexName":"a","content":"x","n":1,"d":1.5,"e":1e3,"b":true,'
-              '"o":{},"l":[],"z":18.0}}',
+              '"o":{},"l":[],"z":18.0,"big":12345678901234567890}}',
               '{"op":"c","after":{"indexName":"a","content":"y","n":"one"}}']
     routed = R.fan_out(E.routing_split(E.classify(L.decode_values(L.records(landing_frame(spark, values))))))
     req = R.index_bound(routed).select("doc", "index_name").withColumnRenamed("index_name", "_index")
     got = {(r.field, r.json_type): r.docs for r in RP.document_field_types(req).collect()}
     assert got == {("content", "string"): 2, ("n", "integer"): 1, ("n", "string"): 1, ("d", "decimal"): 1,
                    ("e", "decimal"): 1, ("b", "boolean"): 1, ("o", "object"): 1, ("l", "array"): 1,
-                   ("z", "decimal"): 1}
+                   ("z", "decimal"): 1, ("big", "integer"): 1}
 
 
 def test_retries_and_row_state(spark, sf01):
@@ -157,3 +157,16 @@ def test_row_state_merges_successive_slices(spark, sf001, scratch):
         got = reports.cdc_latest_row_state(spark, part, state_dir=scratch + "/state")
     want = reports.cdc_latest_row_state(spark, sf001)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_documents_that_differ_only_in_spelling_are_unchanged(spark):
+    from docferry.operators import index_state as I
+    # Made-up documents: stored text, requested text, whether the value changed.
+    cases = [('{"n":1e3,"m":2.50}', '{"m":2.5,"n":1000}', False), ('{"n":1}', '{"n":true}', True),
+             ('{"n":"1.0"}', '{"n":"1"}', True), ('{"n":100}', '{"n":10}', True), ('{"n":-0.0}', '{"n":0}', False),
+             ('{"n":null}', '{}', True), ("broken", '{"n":1}', True), (None, '{"n":1}', True),
+             ('{"n":12345678901234567890123456789012345678}', '{"n":12345678901234567890123456789012345677}', True)]
+    held = spark.createDataFrame([("i", str(k), old) for k, (old, _, _) in enumerate(cases)], "index_name string, doc_id string, source string")
+    asked = spark.createDataFrame([("i", str(k), new) for k, (_, new, _) in enumerate(cases)], "_index string, _id string, _source string")
+    changed = {int(r._id) for r in I.index_changed_docs(asked, held).collect()}
+    assert changed == {k for k, case in enumerate(cases) if case[2]}

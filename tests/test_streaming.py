@@ -86,9 +86,9 @@ def test_whole_job_writes_rejects_and_archive(spark, sf001, scratch):
     rejects = out.rejects.read(spark)
     records = feed.decode_values(spark, sf001).count()
     assert out.archive.read(spark).count() == records
-    assert rejects.where("branch is null").count() == feed.rejected_records(spark, sf001).count()
+    assert rejects.where("branch is null").count() == jobs.rejected_records(spark, sf001).count()
     assert metrics["rejected"] == rejects.count()
-    assert rejects.where("reason = 'no_index'").count() == feed.unroutable_index_rows(spark, sf001).count()
+    assert rejects.where("reason = 'no_index'").count() == jobs.unroutable_index_rows(spark, sf001).count()
 
 
 def test_resume_from_committed_offsets(spark, sf001, scratch):
