@@ -182,6 +182,19 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows, empty):
     assert token_files.read_token_files(spark, path).count() == 0
 
 
+def test_words_coded_together_keep_their_own_ids():
+    from tokenizers import Tokenizer
+
+    # Made-up texts of letters that change when lower-cased or composed, marks and special tokens.
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("aÉİ.,!'s 1ßǅ\u0301가ᄀ日", k=200)) for _ in range(50)]
+    texts += ["", "İ " * 300, "it's <|endoftext|>, a.b don't! x,, ü, ΑΣ, 3a, a3. b"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids, lengths = token_files.WordEncoder(tokenizer, 2).encode(pa.array(texts))
+    want = [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == want
+
+
 def test_pieces_have_the_best_score_and_decode(spark, docs, rows):
     vocabulary = queries.load_vocabulary()
     coded = pieces.encode_documents(docs, vocabulary)
