@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from docferry.functions import paths as P
 from docferry.functions.plan import fence
 from docferry.operators.documents import field_text
+from docferry.session import full_uri
 
 MEDIA_BRANCHES = ("image", "video")
 
@@ -87,8 +88,8 @@ def planned_copies(paths: DataFrame, blobs: DataFrame) -> DataFrame:
 class BlobStore:
     """A folder-backed blob store written from the executors.
 
-    ``root`` is any URI pyarrow's file systems understand (a local or shared
-    folder, HDFS, object stores).  Each file is written to a temporary name,
+    ``root`` is a folder on storage that both Spark and pyarrow reach; without a
+    scheme it lies on Spark's default file system.  Each file is written to a temporary name,
     moved into place, then read back and hashed in the same task, so every
     stored item is checked without listing the store.  A retried task
     rewrites the same bytes.
@@ -107,7 +108,7 @@ class BlobStore:
         Returns the rows without their bytes, plus ``stored_size`` and
         ``stored_sha256`` of what the store returned when read back.
         """
-        root = self.root
+        root = full_uri(copies.sparkSession, self.root)
         fields = [f for f in copies.schema.fields if f.name != "content"]
         out_schema = T.StructType(fields + [T.StructField("stored_size", T.LongType()),
                                             T.StructField("stored_sha256", T.StringType())])
@@ -116,7 +117,7 @@ class BlobStore:
             import hashlib
 
             from pyarrow import fs as pafs
-            filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+            filesystem, base = pafs.FileSystem.from_uri(root)
             for pdf in batches:
                 sizes, digests = [], []
                 for location, data in zip(pdf["location"], pdf["content"]):

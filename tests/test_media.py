@@ -106,3 +106,11 @@ def test_incremental_copy_plan(spark, sf01):
 def test_blob_reports_match_sql(spark, sf01, name):
     from sql_oracle import compare
     compare(spark, sf01, getattr(media, name)(spark, sf01), getattr(M, name.upper() + "_SQL"))
+
+
+def test_store_folders_resolve_as_spark_resolves_them(spark, scratch):
+    # A made-up file, stored under each way to write a folder.
+    copy = spark.createDataFrame([("a/b.jpg", bytearray(b"x"))], "location string, content binary")
+    for root in (f"{scratch}/plain", f"file:{scratch}/short", f"file://{scratch}/long"):
+        assert M.BlobStore(root).put(copy).first().stored_size == 1
+        assert spark.read.format("binaryFile").load(f"{root}/a").first().length == 1
