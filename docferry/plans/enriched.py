@@ -12,7 +12,6 @@ from docferry.operators.documents import field_text
 from docferry.operators.routing import with_media_flags
 from docferry.operators.services import Services, stand_in_services
 from docferry.plans import feed, media
-from docferry.session import work_dir
 
 
 def located_events(spark: SparkSession, tables_dir: str, store_root: str | None = None,
