@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docferry.llm.rows import text_of
 from docferry.llm.words import mixed, ragged, slices, strings, text_bytes
