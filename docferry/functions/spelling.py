@@ -87,3 +87,19 @@ def _canonical(text: str | None) -> str | None:
 def same_value(left: pd.Series, right: pd.Series) -> pd.Series:
     """Whether two JSON texts hold the same value, however numbers are spelled."""
     return left.map(_canonical, na_action="ignore") == right.map(_canonical, na_action="ignore")
+
+
+def _plainly(number: str) -> str:
+    text = f"{Decimal(number):f}"
+    text = text.rstrip("0").rstrip(".") if "." in text else text
+    return "0" if text == "-0" else text
+
+
+def _in_plain_numbers(text: str) -> str:
+    return compact(_DECODER.decode(text), _plainly)
+
+
+@F.pandas_udf(T.StringType())
+def plain_numbers(texts: pd.Series) -> pd.Series:
+    """JSON texts whose numbers have no exponent and no closing zeros."""
+    return texts.map(_in_plain_numbers, na_action="ignore")

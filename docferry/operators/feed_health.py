@@ -17,6 +17,8 @@ from docferry.functions.text import utf8_text
 HOUR_US = 3_600_000_000
 DEFAULT_BUCKET = 1 << 16
 LONG_MIN = -(1 << 63)
+#: How a broker source names the earliest record of a partition.
+EARLIEST = -2
 
 
 def partition_offset_summary(landed: DataFrame) -> DataFrame:
@@ -117,13 +119,15 @@ def producer_retry_duplicates(records: DataFrame) -> DataFrame:
         utf8_text("value").alias("value_text"), "first_offset", "copies", "offsets")
 
 
-def row_changes(parsed: DataFrame) -> DataFrame:
+def row_images(parsed: DataFrame) -> DataFrame:
     """Changes to upstream rows found in parsed envelopes (no unwrapping).
 
     Inserts, snapshot reads and updates carry their after image; deletes are
     identified by their before image.  The row id must be a JSON integer.
-    Columns: db, table_name, row_id, op, doc, and the ordering key.
+    Columns: db, table_name, row_id, op, image, the ordering key, and
+    value_text where given.
     """
+    kept = [c for c in ("value_text",) if c in parsed.columns]
     v = F.col("_v")
     op = F.try_variant_get(J.field(v, "$.op"), "$", "string")
     op_is_text = F.schema_of_variant(J.field(v, "$.op")) == "STRING"
@@ -135,18 +139,23 @@ def row_changes(parsed: DataFrame) -> DataFrame:
     image = (F.when(op_is_text & op.isin("c", "r", "u"), after_map)
              .when(op_is_text & (op == "d"), before_map))
     staged = parsed.where(v.isNotNull()).select(
-        "topic", "partition", "offset", v.alias("v"), op.alias("op"), image.alias("image"))
+        "topic", "partition", "offset", *kept, v.alias("v"), op.alias("op"), image.alias("image"))
     row_id = F.col("image")["id"]
     return staged.where(F.col("image").isNotNull() & (F.schema_of_variant(row_id) == "BIGINT")).select(
         F.try_variant_get(F.col("v"), "$.source.db", "string").alias("db"),
         F.try_variant_get(F.col("v"), "$.source.table", "string").alias("table_name"),
         F.try_variant_get(row_id, "$", "bigint").alias("row_id"),
-        "op",
-        F.when(F.col("op") != "d", F.to_json(F.col("image"))).alias("doc"),
+        "op", "image", *kept,
         F.struct(F.coalesce(F.try_variant_get(F.col("v"), "$.ts_ms", "bigint"), F.lit(LONG_MIN)).alias("ts"),
                  "topic", "partition", "offset").alias("order"))
 
 
+def row_changes(parsed: DataFrame) -> DataFrame:
+    """``row_images`` with the after image as JSON text, null for a delete."""
+    return row_images(parsed).select(
+        *ROW_KEY, "op", F.when(F.col("op") != "d", F.to_json(F.col("image"))).alias("doc"), "order")
+
+
 ROW_KEY = ["db", "table_name", "row_id"]
 
 
@@ -195,6 +204,29 @@ def live_rows(state: DataFrame) -> DataFrame:
         *ROW_KEY, F.col("last.op").alias("last_op"), F.col("last.doc").alias("doc"), "changes")
 
 
+def start_positions(landed: DataFrame, commits: DataFrame) -> DataFrame:
+    """Where each consumer group would go on, as a broker source's option.
+
+    Every group lists all partitions; -2 stands for the earliest record.
+    """
+    topics = landed.select("topic", "partition").union(commits.select("topic", "partition")).distinct().groupBy(
+        "topic").agg(F.collect_list("partition").alias("partitions"))
+    # One row, as long as the list of partitions that the broker keeps itself.
+    everywhere = topics.agg(F.collect_list(F.struct("topic", "partitions")).alias("topics"))
+    def place(topic, partition):
+        return F.concat_ws(":", partition.cast("string"), topic)
+
+    groups = latest_commits(commits).groupBy("group_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(place(F.col("topic"), F.col("partition")), "committed_offset"))).alias("offsets"))
+
+    def positions(t):
+        return F.struct(t["topic"], F.map_from_entries(F.transform(t["partitions"], lambda p: F.struct(
+            p.cast("string"), F.coalesce(F.try_element_at("offsets", place(t["topic"], p)), F.lit(EARLIEST))))))
+
+    return groups.join(F.broadcast(everywhere)).select(
+        "group_id", F.to_json(F.map_from_entries(F.transform("topics", positions))).alias("starting_offsets"))
+
+
 def top_changed_rows(changes: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` rows with the most changes, ranked 1..n (a top-k report)."""
     counts = changes.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("changes"))

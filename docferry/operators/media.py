@@ -244,6 +244,26 @@ def stored_blob_audit(stored_blobs: DataFrame, blobs: DataFrame) -> DataFrame:
     return joined.select("location", "source_path", "sha256", "stored_at", status.alias("status"))
 
 
+def blob_copy_verification(stored_blobs: DataFrame, store_files: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Uploads whose stored bytes are not those of their source file.
+
+    Bytes are hashed where they are read; only sizes and hashes are joined.
+    """
+    def summed(files: DataFrame, key: str, side: str) -> DataFrame:
+        return files.select(F.col(key).alias(f"_{side}"), F.length("content").cast("long").alias(f"{side}_size"),
+                            F.sha2("content", 256).alias(f"_{side}_sha"))
+
+    uploads = stored_blobs.select("location", "source_path").distinct()
+    both = uploads.join(summed(store_files, "location", "stored"), F.col("location") == F.col("_stored"), "left").join(
+        summed(blobs, "path", "source"), F.col("source_path") == F.col("_source"), "left")
+    problem = (F.when(F.col("_stored").isNull(), F.lit("not_stored"))
+               .when(F.col("_source").isNull(), F.lit("source_missing"))
+               .when(F.col("stored_size") != F.col("source_size"), F.lit("size_differs"))
+               .when(F.col("_stored_sha") != F.col("_source_sha"), F.lit("bytes_differ")))
+    return both.select("location", "source_path", problem.alias("problem"), "stored_size", "source_size").where(
+        F.col("problem").isNotNull())
+
+
 def media_reference_counts(paths: DataFrame, blobs: DataFrame) -> DataFrame:
     """Rows per (branch, url), and whether the file exists."""
     per_url = paths.groupBy("branch", "url").agg(F.count(F.lit(1)).alias("rows"))
@@ -270,3 +290,16 @@ SELECT s.location, s.source_path, s.sha256, s.stored_at,
             ELSE 'changed' END AS status
 FROM s LEFT JOIN blob_files b ON b.path = s.source_path
 """
+
+BLOB_COPY_VERIFICATION_SQL = """
+WITH u AS (SELECT DISTINCT location, source_path FROM stored_blobs)
+SELECT u.location, u.source_path,
+       CASE WHEN f.location IS NULL THEN 'not_stored'
+            WHEN b.path IS NULL THEN 'source_missing'
+            WHEN octet_length(f.content) <> octet_length(b.content) THEN 'size_differs'
+            ELSE 'bytes_differ' END AS problem,
+       octet_length(f.content) AS stored_size, octet_length(b.content) AS source_size
+FROM u LEFT JOIN blob_store_files f ON f.location = u.location
+       LEFT JOIN blob_files b ON b.path = u.source_path
+WHERE f.content IS DISTINCT FROM b.content OR f.location IS NULL
+"""

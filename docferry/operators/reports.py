@@ -48,6 +48,19 @@ def feed_accounting(classified: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("routable"), index_rows).otherwise(0)).cast("long").alias("requests"))
 
 
+def rejected_values(classified: DataFrame) -> DataFrame:
+    """Every distinct rejected value per topic and reason, with how often and
+    when it came.  A record whose rows name no index counts once."""
+    doc = F.col("doc")
+    name = J.scalar_text(doc[ROUTING_KEY])
+    unnamed = (F.map_contains_key(doc, "content") | F.map_contains_key(doc, "image")) & (name.isNull() | (name == ""))
+    reason = F.when(F.col("status") != ACCEPTED, F.col("status")).when(unnamed, F.lit("no_index"))
+    return (classified.select("topic", reason.alias("reason"), F.col("value_text").alias("value"), "timestamp")
+            .where(F.col("reason").isNotNull()).groupBy("topic", "reason", "value").agg(
+                F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_time"),
+                F.max("timestamp").alias("last_time")))
+
+
 def reject_reasons(classified: DataFrame) -> DataFrame:
     """One row per reject: record reasons, and no_index per unroutable row."""
     r = _routing_columns(classified)

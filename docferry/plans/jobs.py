@@ -29,9 +29,11 @@ from docferry.operators import enrich as X
 from docferry.operators import envelopes as E
 from docferry.operators import media as M
 from docferry.operators import routing as R
+from docferry.operators.bulk_index import WRITTEN, StandInCluster, deliver
 from docferry.operators.documents import field_text
 from docferry.operators.feed_health import latest_commits
 from docferry.operators.services import Services, stand_in_services
+from docferry.operators.web_media import StandInWeb, copy_media
 from docferry.plans import feed
 from docferry.session import exists, prepare, work_dir
 from docferry.sinks.files import IndexSink, RawArchive, RejectTable, TopicSink, batch_number, new_run
@@ -276,6 +278,37 @@ def index_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return sink.documents(spark).select("_index", "_id", "_type", "_source")
 
 
+def bulk_index_delivery(spark: SparkSession, tables_dir: str, out_dir: str | None = None, cluster=None,
+                        size: int = 500) -> DataFrame:
+    """Send the index requests in bulk and settle each by its own answer.
+
+    The answers are written first, so nothing is sent twice.  Refused documents
+    go to the reject table.  What the stand-in cluster accepts lies in the index
+    folders; a real one keeps its own.
+    """
+    prepare(spark)
+    out, batch = _outputs(spark, out_dir, "bulk_index_delivery"), batch_number(new_run())
+    stage = f"{out.staging}/_batch={batch}"
+    deliver(feed.index_requests(spark, tables_dir), cluster or StandInCluster(), size,
+            wait_s=1.0 if cluster else 0.0).write.parquet(stage)
+    answered = spark.read.parquet(stage)
+    written = F.col("status").isin(*WRITTEN)
+    if cluster is None:
+        out.index.write(answered.where(written), batch)
+    out.rejects.write(answered.where(~written).select(
+        "topic", "partition", "offset", "branch", F.concat(F.lit("status "), "status").alias("reason"),
+        F.col("_source").alias("value")), batch)
+    return answered.drop("_type", "_source")
+
+
+def web_media_copy(spark: SparkSession, tables_dir: str, out_dir: str | None = None, web=None) -> DataFrame:
+    """Copy all referenced media over the web and keep a log of the transfers."""
+    log_dir = (out_dir or work_dir(spark, "web_media_copy")) + f"/transfers/{new_run()}"
+    paths = M.with_paths(M.media_rows(feed.routed(spark, tables_dir)))
+    copy_media(paths, None if web else L.read_table(spark, tables_dir, "blob_files"), web or StandInWeb()).write.parquet(log_dir)
+    return spark.read.parquet(log_dir)
+
+
 def topic_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unenriched video rows to the output topic and read them back."""
     prepare(spark)

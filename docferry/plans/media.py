@@ -69,5 +69,11 @@ def stored_blob_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                blob_files(spark, tables_dir))
 
 
+def blob_copy_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that the store no longer holds as their source file is now."""
+    return M.blob_copy_verification(read_table(spark, tables_dir, "stored_blobs"),
+                                    read_table(spark, tables_dir, "blob_store_files"), blob_files(spark, tables_dir))
+
+
 def media_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.media_reference_counts(media_paths(spark, tables_dir), blob_files(spark, tables_dir))

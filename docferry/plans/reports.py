@@ -11,6 +11,7 @@ from docferry.operators import feed_health as H
 from docferry.operators import index_state as I
 from docferry.operators import reports as RP
 from docferry.operators import routing as R
+from docferry.operators import row_history as V
 from docferry.operators.documents import field_text
 from docferry.plans import feed
 from docferry.session import exists, prepare, work_dir
@@ -28,9 +29,9 @@ def _requests_with_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
         field_text(rows, "content").alias("content_text"))
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     decoded = feed.decoded_records(spark, tables_dir)
-    return fence(decoded.select("topic", "partition", "offset",
+    return fence(decoded.select("topic", "partition", "offset", *extra,
                                 J.parse_object(F.col("value_text")).alias("_v")))
 
 
@@ -38,6 +39,11 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.reject_reason_counts(feed.classified_records(spark, tables_dir))
 
 
+def rejected_value_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is being rejected, for a triage dashboard."""
+    return RP.rejected_values(feed.classified_records(spark, tables_dir))
+
+
 def feed_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.feed_accounting(feed.classified_records(spark, tables_dir))
 
@@ -83,6 +89,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
                           L.read_table(spark, tables_dir, "committed_offsets"))
 
 
+def broker_start_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a live job would take over from each consumer group."""
+    prepare(spark)
+    return H.start_positions(L.read_landing(spark, tables_dir), L.read_table(spark, tables_dir, "committed_offsets"))
+
+
 def producer_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return H.producer_retry_duplicates(L.load_records(spark, tables_dir))
@@ -116,6 +128,28 @@ def cdc_latest_row_state(spark: SparkSession, tables_dir: str, state_dir: str |
     return H.live_rows(spark.read.parquet(rows))
 
 
+def search_index_mirror(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the index as the upstream rows are now, and what led there.
+
+    ``documents`` holds one document per upstream row, in a folder for each
+    index; ``actions`` also holds the deletions.
+    """
+    out_dir = out_dir or work_dir(spark, "index_mirror")
+    images = H.row_images(_parsed(spark, tables_dir, "value_text"))
+    V.index_actions(images).write.mode("overwrite").parquet(out_dir + "/actions")
+    actions = spark.read.parquet(out_dir + "/actions")
+    documents = actions.where(F.col("action") == "index").drop("action").withColumn("_index", F.col("index_name"))
+    documents.hint("rebalance", F.col("_index")).write.mode("overwrite").partitionBy("_index").parquet(out_dir + "/documents")
+    return actions
+
+
+def row_version_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of every upstream row as a table."""
+    out_dir = out_dir or work_dir(spark, "row_versions")
+    V.row_versions(row_changes(spark, tables_dir)).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def top_changed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.top_changed_rows(row_changes(spark, tables_dir))
 

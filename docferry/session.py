@@ -31,8 +31,9 @@ def _ship_helpers_by_value() -> None:
     """
     from pyspark import cloudpickle
 
-    from docferry.operators import services
-    cloudpickle.register_pickle_by_value(services)
+    from docferry.operators import bulk_index, services, web_media
+    for module in (bulk_index, services, web_media):
+        cloudpickle.register_pickle_by_value(module)
 
 
 def prepare(spark: SparkSession) -> SparkSession:

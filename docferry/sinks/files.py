@@ -72,7 +72,8 @@ class IndexSink:
             "_id", "_type", "_source", "topic", "partition", "offset", "branch",
             errors.alias("errors"), "_index",
             F.lit(batch_id).cast("long").alias("_batch"))
-        _write(rows, self.root, ["_index", "_batch"])
+        # The documents of an index meet in few files; those of a large one are split.
+        _write(rows.hint("rebalance", F.col("_index")), self.root, ["_index", "_batch"])
         self.check(requests, batch_id)
 
     def raw(self, spark: SparkSession) -> DataFrame:

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.operators.services import Services
+from docferry.operators.services import Services, stand_in_services
 from docferry.plans.jobs import Outputs, deliver_batch, deliver_enriched_batch, delivered
 from docferry.session import prepare, work_dir
 from docferry.sinks.files import batch_number, new_run
-from docferry.sources.landing import IDENTITY, RECORD_SCHEMA, records
+from docferry.sources.landing import IDENTITY, RECORD_SCHEMA, read_table, records
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -85,10 +85,11 @@ def start(spark: SparkSession, source: DataFrame, out: Outputs, checkpoint: str,
     return writer.start()
 
 
-def run_to_end(spark: SparkSession, path: str, out: Outputs, checkpoint: str,
-               max_files: int | None = None) -> None:
+def run_to_end(spark: SparkSession, path: str, out: Outputs, checkpoint: str, max_files: int | None = None,
+               services: Services | None = None, blob_files: DataFrame | None = None) -> None:
     """Process everything present now, then stop (trigger availableNow)."""
-    q = start(spark, landing_stream(spark, path, max_files), out, checkpoint, {"availableNow": True})
+    q = start(spark, landing_stream(spark, path, max_files), out, checkpoint, {"availableNow": True},
+              services=services, blob_files=blob_files)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
@@ -102,6 +103,15 @@ def cdc_stream_to_search_index(spark: SparkSession, tables_dir: str, out_dir: st
     return delivered(spark, out)
 
 
+def enriched_cdc_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        max_files: int | None = None, services: Services | None = None) -> DataFrame:
+    """The whole job as a stream that enriches each record as it arrives."""
+    out = Outputs(out_dir or work_dir(spark, "enriched_cdc_stream"))
+    run_to_end(spark, landing_path(tables_dir), out, out.root + "/checkpoint", max_files,
+               services or stand_in_services(), read_table(spark, tables_dir, "blob_files"))
+    return delivered(spark, out)
+
+
 def replay_from_start(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reprocess the whole feed with a fresh checkpoint and stop when caught up.
 

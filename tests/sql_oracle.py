@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("cdc_records", "blob_files", "stored_blobs", "index_docs", "committed_offsets")
+TABLES = ("cdc_records", "blob_files", "stored_blobs", "blob_store_files", "index_docs", "committed_offsets")
 
 
 def _norm(v):

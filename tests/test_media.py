@@ -102,7 +102,7 @@ def test_incremental_copy_plan(spark, sf01):
             assert plan[path].reason == ("changed" if p.location in uploads else "new")
 
 
-@pytest.mark.parametrize("name", ["duplicate_blob_contents", "stored_blob_audit"])
+@pytest.mark.parametrize("name", ["duplicate_blob_contents", "stored_blob_audit", "blob_copy_verification"])
 def test_blob_reports_match_sql(spark, sf01, name):
     from sql_oracle import compare
     compare(spark, sf01, getattr(media, name)(spark, sf01), getattr(M, name.upper() + "_SQL"))

@@ -170,3 +170,28 @@ def test_documents_that_differ_only_in_spelling_are_unchanged(spark):
     asked = spark.createDataFrame([("i", str(k), new) for k, (_, new, _) in enumerate(cases)], "_index string, _id string, _source string")
     changed = {int(r._id) for r in I.index_changed_docs(asked, held).collect()}
     assert changed == {k for k, case in enumerate(cases) if case[2]}
+
+
+def test_rejected_values(spark, sf01):
+    m = model.feed(sf01 + "/cdc_records.parquet")
+    reasons = m["rejects"] | {k[:3]: "no_index" for k in m["no_index"]}
+    want = collections.defaultdict(list)
+    for r in model.load_records(sf01 + "/cdc_records.parquet"):
+        key = (r["topic"], r["partition"], r["offset"])
+        if key in reasons:
+            want[r["topic"], reasons[key], model.text(r["value"])].append(r["timestamp"].replace(tzinfo=None))
+    rows = reports.rejected_value_samples(spark, sf01).collect()
+    got = {(r.topic, r.reason, r.value): (r.records, r.first_time, r.last_time) for r in rows}
+    assert len(rows) == len(got) and got == {k: (len(v), min(v), max(v)) for k, v in want.items()}
+
+
+def test_start_positions(spark, sf01):
+    landed = spark.read.parquet(sf01 + "/cdc_records.parquet")
+    commits = spark.read.parquet(sf01 + "/committed_offsets.parquet")
+    places = {tuple(r) for t in (landed, commits) for r in t.select("topic", "partition").distinct().collect()}
+    at = {(r.group_id, r.topic, r.partition): r.committed_offset for r in reports.consumer_lag(spark, sf01).collect()}
+    rows = reports.broker_start_positions(spark, sf01).collect()
+    assert sorted(r.group_id for r in rows) == sorted({k[0] for k in at})
+    for r in rows:
+        got = {(t, int(p)): o for t, ps in json.loads(r.starting_offsets).items() for p, o in ps.items()}
+        assert got == {place: at.get((r.group_id, *place), -2) for place in places}
