@@ -40,7 +40,7 @@ def _unwrapped(top: Column) -> tuple[Column, Column]:
     schema_payload = J.field(top, "$.schema.payload")
     no_op = J.field(top, "$.op").isNull()
     use_payload = no_op & _is_object(payload)
-    use_schema = ~use_payload & _is_object(schema_payload)
+    use_schema = no_op & ~use_payload & _is_object(schema_payload)
     env = (F.when(use_payload, payload)
            .when(use_schema, schema_payload)
            .otherwise(top))

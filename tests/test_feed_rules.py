@@ -134,11 +134,12 @@ def test_unwrap_envelopes(spark):
     values = ['{"schema":{},"payload":{"op":"c","after":{"indexName":"a"}}}',
               '{"schema":{"payload":{"op":"d","before":{}}}}',
               '{"op":"c","after":{"indexName":"a"}}',
-              '{"payload":{"op":"c"}}']
+              '{"payload":{"op":"c"}}',
+              '{"op":"u","schema":{"payload":{"op":"c","after":{"indexName":"a"}}}}']
     decoded = L.decode_values(L.records(landing_frame(spark, values)))
     got = {r.offset: (r.unwrapped, r.status) for r in E.unwrap_status(decoded).collect()}
     assert got == {0: (True, "accepted"), 1: (True, "not_create"), 2: (False, "accepted"),
-                   3: (True, "no_after")}
+                   3: (True, "no_after"), 4: (False, "not_create")}
 
 
 def test_put_and_custom_fields(spark):
