@@ -10,45 +10,56 @@ whole even if executors are lost on the way, on any storage that Spark reaches.
 from __future__ import annotations
 
 import os
-from itertools import count
+from functools import cache
+from itertools import count, repeat
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docferry.llm import simple8b
 from docferry.llm.rows import text_of
-from docferry.llm.words import distinct_words, ragged, slices, text_bytes, word_spans
+from docferry.llm.words import distinct_words, ragged, slices, strings, text_bytes, word_spans
 
 FILE_SCHEMA = """part int, first_token long, n_tokens long, doc_ids array<long>, lengths array<long>,
                  words binary, block_starts binary"""
 
 
-def count_parts(word: str) -> int:
-    """How many parts the tokenizer splits a plain word into; 0 for any other.
+def split_words(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Plain words as lower-case letters and the marks after them.
 
-    A plain word is letters, or letters and then marks.  Rare letters that
-    change when lower-cased can give more parts, but never fewer.
+    Any other word stays whole, as it is, with no marks.  Letters are followed by
+    a mark of ASCII or by nothing, so lower case changes no composed letter.
     """
-    letters = word.rstrip(".,;:!?")
-    if not letters.isalpha():
-        return 0
-    return 1 if len(letters) == len(word) else 2 * letters[-1].isascii()
+    try:
+        words = words.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        words = pa.array([w.decode("utf-8", "replace") for w in words.to_pylist()], pa.large_string())
+    letters = pc.utf8_rtrim(words, characters=punctuation)
+    # İ is the one letter whose lower case ends in a mark.
+    plain = pc.and_(pc.utf8_is_alpha(letters), pc.invert(pc.match_substring(letters, "İ")))
+    data, offsets = text_bytes(words)
+    kept = pc.binary_length(pc.if_else(plain, letters, words)).to_numpy(zero_copy_only=False)
+    lengths = np.diff(offsets) - kept
+    marks = strings(data[ragged(offsets[:-1] + kept, lengths)], np.concatenate(([0], np.cumsum(lengths))))
+    return pc.if_else(plain, pc.ascii_lower(letters), words), marks.cast(pa.large_string())
 
 
 class WordEncoder:
-    """Encodes each distinct word once, for as long as a task runs.
+    """Encodes each distinct run of letters or marks once, for as long as it lives.
 
-    The tokenizer must treat white space as a border that leaves no trace, and
-    split letters from marks.  A call for one word costs more than its coding,
-    so plain words are coded many at a time and told apart by the ids that
+    The tokenizer must ignore case, treat white space as a border that leaves no
+    trace, and split letters from marks.  A call for one piece costs more than its
+    coding, so pieces are coded many at a time and told apart by the ids that
     close a part.
     """
 
-    most_words = 1 << 20
-    words_a_call = 128
+    most_pieces = 1 << 20
+    pieces_a_call = 128
 
     def __init__(self, tokenizer, end_id: int):
         self.tokenizer, self.end_id = tokenizer, end_id
@@ -59,55 +70,74 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[bytes, int] = {}
-        self.flat, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.place = {"": 0}
+        self.flat, self.sizes = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        parts = np.fromiter(map(count_parts, texts), np.int64, len(texts))
-        plain, alone = np.flatnonzero(parts), [np.flatnonzero(parts == 0)]
-        groups = [plain[k:k + self.words_a_call] for k in range(0, len(plain), self.words_a_call)]
+    def _learn(self, pieces: list[str]) -> None:
+        """Letters or marks alone are one part each; what is not is coded by itself."""
+        texts = pa.array(pieces, pa.large_string())
+        only_marks = pc.equal(pc.binary_length(pc.utf8_rtrim(texts, characters=punctuation)), 0)
+        one_part = pc.or_(pc.utf8_is_alpha(texts), only_marks)
+        plain, alone = texts.filter(one_part).to_pylist(), texts.filter(pc.invert(one_part)).to_pylist()
+        groups = [plain[k:k + self.pieces_a_call] for k in range(0, len(plain), self.pieces_a_call)]
         order, flat, sizes = [], [self.flat], [self.sizes]
-        for group, ids in zip(groups, self._ids([" ".join([texts[k] for k in group]) for group in groups])):
-            closing, upto = np.flatnonzero(self.closes[ids]), np.cumsum(parts[group])
-            if len(closing) == upto[-1]:
-                order.append(group)
+        for group, ids in zip(groups, self._ids([" ".join(group) for group in groups])):
+            closing = np.flatnonzero(self.closes[ids])
+            if len(closing) == len(group):
+                order += group
                 flat.append(ids)
-                sizes.append(np.diff(closing[upto - 1], prepend=-1))
+                sizes.append(np.diff(closing, prepend=-1))
             else:
-                alone.append(group)
-        order += alone
-        coded = self._ids([texts[k] for k in np.concatenate(alone)])
+                alone += group
+        coded = self._ids(alone)
         self.flat = np.concatenate(flat + coded)
         self.sizes = np.concatenate([*sizes, np.fromiter(map(len, coded), np.int64, len(coded))])
-        self.place.update(zip([words[k] for k in np.concatenate(order)], count(len(self.place))))
+        self.place.update(zip(order + alone, count(len(self.place))))
 
-    def _places(self, words: list[bytes]) -> np.ndarray:
-        if len(self.place) > self.most_words:
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        if len(self.place) > self.most_pieces:
             self._forget()
-        if new := [w for w in words if w not in self.place]:
+        found = pieces.dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        places = np.fromiter(map(self.place.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            new = [distinct[k] for k in missing]
             self._learn(new)
-        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+            places[missing] = np.fromiter(map(self.place.__getitem__, new), np.int64, len(new))
+        return places[found.indices.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each closed by ``end_id``, and their counts."""
         data, offsets = text_bytes(texts)
         starts, ends, counts = word_spans(data, offsets)
         which, distinct = distinct_words(data, starts, ends)
-        word = self._places(distinct.to_pylist())[which]
-        per_word = self.sizes[word]
+        # Letters and marks of each distinct word side by side, then their ids.
+        parts = self._places(pa.concat_arrays(split_words(distinct))).reshape(2, -1).T
+        ids = self.flat[ragged((np.cumsum(self.sizes) - self.sizes)[parts.ravel()], self.sizes[parts.ravel()])]
+        sizes = self.sizes[parts].sum(axis=1)
+        per_word = sizes[which]
         upto = np.concatenate(([0], np.cumsum(per_word)))[np.concatenate(([0], np.cumsum(counts)))]
         lengths = np.diff(upto) + 1
         out = np.full(int(lengths.sum()), self.end_id, np.uint32)
         inside = np.ones(len(out), bool)
         inside[np.cumsum(lengths) - 1] = False
-        out[inside] = self.flat[ragged((np.cumsum(self.sizes) - self.sizes)[word], per_word)]
+        out[inside] = ids[ragged((np.cumsum(sizes) - sizes)[which], per_word)]
         return out, lengths
 
 
+@cache
+def shared_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, with what it learned."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(Tokenizer.from_file(tokenizer_file), end_id)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode every text and write the ids under ``path``.
 
@@ -116,10 +146,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
 
     def code(batches):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(Tokenizer.from_file(tokenizer_file), end_id)
+        encoder = shared_encoder(tokenizer_file, end_id)
         part, first = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
             ids, lengths = encoder.encode(batch.column("text"))

@@ -188,6 +188,7 @@ def test_words_coded_together_keep_their_own_ids():
     # Made-up texts of letters that change when lower-cased or composed, marks and special tokens.
     rng = random.Random(3)
     texts = ["".join(rng.choices("aÉİ.,!'s 1ßǅ\u0301가ᄀ日", k=200)) for _ in range(50)]
+    texts += ["".join(rng.choices("aAİẞWẘJ\u030c.,'sS-_…’²٣  \u0301дЖ日ﬁΣσ😀\u200b$&", k=12)) for _ in range(3000)]
     texts += ["", "İ " * 300, "it's <|endoftext|>, a.b don't! x,, ü, ΑΣ, 3a, a3. b"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids, lengths = token_files.WordEncoder(tokenizer, 2).encode(pa.array(texts))
