@@ -71,18 +71,18 @@ def planned_copies(paths: DataFrame, blobs: DataFrame) -> DataFrame:
     """One row per distinct path whose file exists: what the store must hold.
 
     Paths are deduplicated before the bytes are joined, so a file referenced
-    by many rows is read and shipped once.
+    by many rows is read and shipped once.  Bytes are hashed where they are
+    read, so callers that leave out ``content`` move none.
     """
     distinct_paths = paths.select("path", "url").dropDuplicates(["path"])
-    files = blobs.select(F.col("path").alias("_blob_path"), "content")
+    files = blobs.select(F.col("path").alias("_blob_path"), "content", F.length("content").cast("long").alias("size"),
+                         F.sha2(F.col("content"), 256).alias("sha256"))
     found = distinct_paths.join(files, distinct_paths["url"] == files["_blob_path"], "inner")
     name = P.file_name(F.col("path"))
     return found.where(_safe_name(name)).select(
         "path",
         P.store_location(F.col("path"), name).alias("location"),
-        F.length("content").cast("long").alias("size"),
-        F.sha2(F.col("content"), 256).alias("sha256"),
-        "content")
+        "size", "sha256", "content")
 
 
 class BlobStore:
@@ -92,13 +92,10 @@ class BlobStore:
     scheme it lies on Spark's default file system.  Each file is written to a temporary name,
     moved into place, then read back and hashed in the same task, so every
     stored item is checked without listing the store.  A retried task
-    rewrites the same bytes.
+    rewrites the same bytes.  Spark hands files over in batches of limited size
+    (``spark.sql.execution.arrow.maxBytesPerBatch``).
     """
 
-    # Rows per Arrow batch sent to the writer: blobs are whole files, so a
-    # batch stays small enough for a Python worker's memory.
-    BATCH_ROWS = 64
-
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
@@ -151,17 +148,8 @@ def store_blobs(spark, paths: DataFrame, blobs: DataFrame, store: BlobStore) ->
     read back from the store.  Raises if any stored file differs from its
     source.
     """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(BlobStore.BATCH_ROWS))
     manifest_dir = f"{store.root}/.manifests/{uuid.uuid4().hex}"
-    try:
-        store.put(planned_copies(paths, blobs)).write.parquet(manifest_dir)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    store.put(planned_copies(paths, blobs)).write.parquet(manifest_dir)
     manifest = spark.read.parquet(manifest_dir)
     bad = manifest.where((F.col("stored_sha256") != F.col("sha256"))
                          | (F.col("stored_size") != F.col("size"))).limit(1).count()
@@ -216,18 +204,12 @@ def incremental_blob_copy(planned: DataFrame, stored_blobs: DataFrame) -> DataFr
     ``new``: no earlier upload has the location.  ``changed``: uploads exist
     but none has the current bytes' SHA-256.
     """
-    uploads = stored_blobs.select(
-        F.col("location").alias("_loc"), F.lower(F.col("sha256")).alias("_sha")).distinct()
+    uploads = stored_blobs.select(F.col("location").alias("_loc"), F.lower("sha256").alias("_sha"))
     plan = planned.select("path", "location", "sha256")
-    unchanged = plan.join(uploads, (plan["location"] == uploads["_loc"])
-                          & (plan["sha256"] == uploads["_sha"]), "left_semi")
-    needed = plan.join(unchanged.select(F.col("path").alias("_p")),
-                       plan["path"] == F.col("_p"), "left_anti")
-    known = uploads.select(F.col("_loc").alias("_known")).distinct()
-    flagged = needed.join(known, needed["location"] == known["_known"], "left")
-    return flagged.select(
-        "path", "location",
-        F.when(F.col("_known").isNull(), F.lit("new")).otherwise(F.lit("changed")).alias("reason"))
+    matched = plan.join(uploads, plan["location"] == uploads["_loc"], "left").groupBy("path", "location").agg(
+        F.count("_loc").alias("uploads"), F.count(F.when(F.col("_sha") == F.col("sha256"), 1)).alias("unchanged"))
+    return matched.where(F.col("unchanged") == 0).select(
+        "path", "location", F.when(F.col("uploads") == 0, F.lit("new")).otherwise(F.lit("changed")).alias("reason"))
 
 
 def stored_blob_audit(stored_blobs: DataFrame, blobs: DataFrame) -> DataFrame:
