@@ -12,6 +12,11 @@ of an anchor.  A first pass counts the anchors: those that occur once have no
 repeats, and only the others get a tree.  The trees are grown down to the
 length of a window, by doubling the length at which suffixes are told apart;
 suffixes that are still together there repeat.
+
+A short line that many documents share can anchor windows that differ around
+it.  The windows of such a crowded anchor are sent one by one, and all their
+words decide on the group, so that no group grows with the number of documents
+that have the line.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ WINDOW = 20
 ANCHOR_WORDS = 4
 #: Characters of text for each group of trees; a task holds one in memory.
 GROUP_CHARS = 16_000_000
+#: Stretches of text that one anchor may bring to its group.
+CROWDED = 20_000
 _SLICE = 8 << 20
 _FLUSH = 1 << 21
 
@@ -90,7 +97,7 @@ def _count_anchors(batches, groups: int):
         yield pa.RecordBatch.from_pydict({
             "shard": pa.array(some, pa.int32()),
             "keys": pa.array([to_planes(keys[bounds[s]:bounds[s + 1]]) for s in some], pa.binary()),
-            "counts": pa.array([np.minimum(counts[bounds[s]:bounds[s + 1]], 2).astype(np.uint8).tobytes() for s in some], pa.binary())})
+            "counts": pa.array([to_planes(counts[bounds[s]:bounds[s + 1]]) for s in some], pa.binary())})
 
     for batch in slices(batches, "text", _SLICE):
         found = windows(batch.column("text"))
@@ -100,12 +107,13 @@ def _count_anchors(batches, groups: int):
     yield from flush()
 
 
-def _save_repeated(rows: pd.DataFrame, folder: str) -> pd.DataFrame:
+def _save_repeated(rows: pd.DataFrame, folder: str, most: int) -> pd.DataFrame:
+    """Write the repeated anchors of one shard; returns its stretches and crowded ones."""
     keys, counts = summed(np.concatenate([from_planes(k) for k in rows["keys"]]),
-                          np.concatenate([np.frombuffer(c, np.uint8) for c in rows["counts"]]).astype(np.int64))
+                          np.concatenate([from_planes(c) for c in rows["counts"]]).astype(np.int64))
     shard = int(rows["shard"].iloc[0])
-    save_arrays(folder, f"anchors-{shard}", code(keys[counts > 1], 1 << 62))
-    return pd.DataFrame({"n": [int((counts > 1).sum())]})
+    save_arrays(folder, f"anchors-{shard}", {**code(keys[counts > 1], 1 << 62), "crowded": counts[counts > 1] > most})
+    return pd.DataFrame({"n": [int(counts.sum())], "crowded": [int(counts[counts > most].sum())]})
 
 
 class _Repeated:
@@ -114,18 +122,21 @@ class _Repeated:
     def __init__(self, folder: str, groups: int):
         self.folder, self.groups, self.open = folder, groups, {}
 
-    def has(self, anchors: np.ndarray) -> np.ndarray:
+    def find(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which anchors occur more than once, and which of them are crowded."""
         distinct, place = np.unique(anchors, return_inverse=True)
-        out = np.zeros(len(distinct), bool)
+        known, crowded = np.zeros((2, len(distinct)), bool)
         bounds = np.searchsorted(shard_of(distinct, self.groups), np.arange(self.groups + 1))
         for shard in np.flatnonzero(np.diff(bounds)):
             if shard not in self.open:
                 arrays = open_arrays(self.folder, f"anchors-{shard}")
-                self.open[shard] = arrays and EliasFano(arrays)
+                self.open[shard] = arrays and (EliasFano(arrays), arrays["crowded"])
             own = slice(bounds[shard], bounds[shard + 1])
             if level := self.open[shard]:
-                out[own] = level.find(distinct[own], *level.around(distinct[own])) >= 0
-        return out[place]
+                at = level[0].find(distinct[own], *level[0].around(distinct[own]))
+                known[own] = at >= 0
+                crowded[own.start + np.flatnonzero(at >= 0)] = level[1][at[at >= 0]]
+        return known[place], crowded[place]
 
 
 MARKS = "doc_id long, text_key long, spans binary"
@@ -146,11 +157,12 @@ def _marks(doc: np.ndarray, start: np.ndarray, ids: np.ndarray, keys: np.ndarray
             "spans": [spans[a:b].tobytes() for a, b in zip(cuts, ends)]}
 
 
-def _send(batches, folder: str, groups: int):
+def _send(batches, folder: str, groups: int, more: int):
     """Stretches of text that may repeat, and what repeats within a slice.
 
     Of equal windows in a slice only the first is sent on.  That bounds what a
-    very common passage brings to one group.
+    very common passage brings to one group.  Windows of crowded anchors go to
+    ``more`` groups of their own.
     """
     repeated, turn = _Repeated(folder, groups), 0
     for batch in slices(batches, "text", _SLICE):
@@ -172,24 +184,25 @@ def _send(batches, folder: str, groups: int):
         turn += 1
         if len(marks["spans"]):
             yield pa.RecordBatch.from_pydict({
-                "shard": pa.array([groups + turn % groups], pa.int32()), "ids": [marks["doc_id"].astype("<i8").tobytes()],
+                "shard": pa.array([groups + more + turn % groups], pa.int32()), "ids": [marks["doc_id"].astype("<i8").tobytes()],
                 "keys": [marks["text_key"].astype("<i8").tobytes()],
                 "starts": [np.array([len(s) for s in marks["spans"]], "<i4").tobytes()], "sizes": pa.array([b""], pa.binary()),
                 "text": [b"".join(marks["spans"])], "length": pa.array([0], pa.int64())})
         sent = np.flatnonzero(~again)
-        sent = sent[repeated.has(found["anchor"][sent])]
-        first, anchor = found["first"][sent], found["anchor"][sent]
-        begin = _runs(first, anchor)
+        known, crowded = repeated.find(found["anchor"][sent])
+        sent, crowded = sent[known], crowded[known]
+        first, key = found["first"][sent], np.where(crowded, found["hash"][sent] >> np.uint64(2), found["anchor"][sent])
+        begin = _runs(first, key)
         if not len(begin):
             continue
-        shard = shard_of(anchor[begin], groups).astype(np.int64)
+        shard = np.where(crowded[begin], groups + shard_of(key[begin], more), shard_of(key[begin], groups)).astype(np.int64)
         size = np.diff(np.append(begin, len(first)))
         sort = np.argsort(shard, kind="stable")
         begin, size, shard = begin[sort], size[sort], shard[sort]
         word, doc = first[begin], doc_of[sent][begin]
         low, high = found["begins"][word], found["ends"][word + size + WINDOW - 2]
         padded = np.append(found["data"], np.uint8(0x20))
-        bounds = np.searchsorted(shard, np.arange(groups + 1))
+        bounds = np.searchsorted(shard, np.arange(groups + more + 1))
         for s in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[s], bounds[s + 1])
             lengths = high[own] - low[own] + 1
@@ -244,6 +257,22 @@ def _grow(rows: pd.DataFrame, groups: int) -> pd.DataFrame:
     return pd.DataFrame(_marks(document[1].ravel(), start[later], document[0][:, 0], document[0][:, 1]))
 
 
+def stretches(docs: DataFrame) -> tuple[DataFrame, int]:
+    """What goes to each group (column ``shard``), and how many of them grow trees."""
+    folder = mounted(Scratch(docs.sparkSession, "repeats").new_path("anchors"))
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    groups = max(1, -(-chars // GROUP_CHARS))
+    most = CROWDED
+    total, crowded = (docs.select("text").mapInArrow(lambda batches: _count_anchors(batches, groups), "shard int, keys binary, counts binary")
+                      .groupBy("shard").applyInPandas(lambda rows: _save_repeated(rows, folder, most), "n long, crowded long")
+                      .agg(F.sum("n"), F.sum("crowded")).first())
+    # Sent one by one, windows hold each word up to WINDOW times.
+    more = max(1, -(-chars * WINDOW * (crowded or 0) // (max(total or 0, 1) * GROUP_CHARS)))
+    parts = "shard int, ids binary, keys binary, starts binary, sizes binary, text binary, length long"
+    return docs.select("doc_id", "text_key", "text").mapInArrow(
+        lambda batches: _send(batches, folder, groups, more), parts), groups + more
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """For each document with repeats, the starts of its repeated windows.
 
@@ -251,14 +280,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     text.  ``spans`` holds pairs of 32-bit integers: first and last start of a
     run.  A document can have several rows.
     """
-    folder = mounted(Scratch(docs.sparkSession, "repeats").new_path("anchors"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    groups = max(1, -(-chars // GROUP_CHARS))
-    (docs.select("text").mapInArrow(lambda batches: _count_anchors(batches, groups), "shard int, keys binary, counts binary")
-     .groupBy("shard").applyInPandas(lambda rows: _save_repeated(rows, folder), "n long").agg(F.sum("n")).first())
-    parts = "shard int, ids binary, keys binary, starts binary, sizes binary, text binary, length long"
-    return (docs.select("doc_id", "text_key", "text").mapInArrow(lambda batches: _send(batches, folder, groups), parts)
-            .groupBy("shard").applyInPandas(lambda rows: _grow(rows, groups), MARKS))
+    sent, groups = stretches(docs)
+    return sent.groupBy("shard").applyInPandas(lambda rows: _grow(rows, groups), MARKS)
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:

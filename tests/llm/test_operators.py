@@ -258,7 +258,9 @@ def test_language_model_counts_and_scores(spark, docs, rows, empty, monkeypatch)
     assert ngram_model.score(docs, nothing).where("n_known = 0").count() == len(rows)
 
 
-def test_repeats_go_but_their_first_place_stays(spark, docs, rows, empty, monkeypatch):
+@pytest.mark.parametrize("crowded", [3, 20_000])
+def test_repeats_go_but_their_first_place_stays(spark, docs, rows, empty, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     monkeypatch.setattr(repeats, "_SLICE", 3000)
     monkeypatch.setattr(repeats, "GROUP_CHARS", 20_000)
     seen, want = set(), {}
@@ -277,6 +279,22 @@ def test_repeats_go_but_their_first_place_stays(spark, docs, rows, empty, monkey
     assert repeats.drop_repeats(empty).count() == 0
 
 
+def test_a_line_in_many_documents_is_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_CHARS", 20_000)
+    monkeypatch.setattr(repeats, "CROWDED", 50)
+    # Made-up documents around one licence line, some of which also share what follows it.
+    rng = random.Random(8)
+    text = lambda n: " ".join(str(rng.randrange(10 ** 6)) for _ in range(n))
+    line, after = "this text may be copied and changed by all who name its source", text(30)
+    texts = [f"{text(20)} {line} {after if i % 100 == 0 else text(20)}" for i in range(1000)]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "doc_id long, text_key long, text string").repartition(4)
+    sent, groups = repeats.stretches(docs)
+    sizes = [r[1] for r in sent.where(F.col("shard") < groups).groupBy("shard").agg(F.sum("length")).collect()]
+    assert max(sizes) < 3 * 20_000
+    removed = {r["doc_id"]: r["n_removed"] for r in repeats.drop_repeats(docs).collect()}
+    assert removed == {i: 43 if i and i % 100 == 0 else 0 for i in range(1000)}
+
+
 def test_sketches_estimate_overlap(spark, docs, empty):
     rng = random.Random(2)
     words = [str(rng.random()) for _ in range(4000)]
