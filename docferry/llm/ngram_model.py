@@ -27,8 +27,6 @@ from docferry.llm.rows import text_of
 from docferry.llm.words import distinct_words, mixed, slices, text_bytes, word_hashes, word_spans
 
 STRENGTH = 4.0
-#: Triples seen less often are left out.
-LEAST_TRIPLES = 2
 #: Characters of training text for each shard; a task holds one in memory.
 SHARD_CHARS = 16_000_000
 COUNTS = np.concatenate((np.arange(129), np.round(128 * 1.1 ** np.arange(1, 128))))
@@ -100,7 +98,7 @@ def _build(rows: pd.DataFrame, folder: str) -> pd.DataFrame:
         pairs, at = np.unique(keys >> np.uint64(24), return_index=True)
         pair_counts = np.add.reduceat(counts, at)
         parent = np.repeat(np.arange(len(pairs)), np.diff(np.append(at, len(keys))))
-        kept = ((keys & _LAST) > 0) & (counts >= LEAST_TRIPLES)
+        kept = (keys & _LAST) > 0
         triples = (parent[kept].astype(np.uint64) << np.uint64(24)) | (keys[kept] & _LAST)
         begins = np.searchsorted(parent[kept], np.arange(len(pairs) + 1)).astype(np.uint64)
         save_arrays(folder, f"pairs-{shard}", {**code(pairs, 1 << 38), "counts": _quantise(pair_counts)})

@@ -248,8 +248,7 @@ def test_language_model_counts_and_scores(spark, docs, rows, empty, monkeypatch)
             if i:
                 p = (two[t[i - 1], w] + s * p) / (one[t[i - 1]] + s)
             if i > 1:
-                c = three[t[i - 2], t[i - 1], w]
-                p = (c * (c >= ngram_model.LEAST_TRIPLES) + s * p) / (two[t[i - 2], t[i - 1]] + s)
+                p = (three[t[i - 2], t[i - 1], w] + s * p) / (two[t[i - 2], t[i - 1]] + s)
             full += math.log10(p)
         want[r[0], len(t), sum(w in one for w in t), round(base, 3), round(full, 3)] += 1
     got = ngram_model.score(docs, model).collect()
