@@ -10,7 +10,7 @@ A word's probability mixes all lengths of context, each weighted by how often
 it was seen: with c counts of a context h and s the ``STRENGTH``,
 p(w | h) = (c(h w) + s p(w | shorter h)) / (c(h) + s).
 Each pair and triple keeps its count in one byte: exact up to 128, then in
-steps of a tenth.
+steps of a tenth, or in wider ones where a shard has larger counts than these reach.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from docferry.llm.words import distinct_words, mixed, slices, text_bytes, word_h
 STRENGTH = 4.0
 #: Characters of training text for each shard; a task holds one in memory.
 SHARD_CHARS = 16_000_000
-COUNTS = np.concatenate((np.arange(129), np.round(128 * 1.1 ** np.arange(1, 128))))
 _END = np.uint64(0x2545F4914F6CDD1D)
 _LAST = np.uint64((1 << 24) - 1)  # bits of a triple's last word
 _FLUSH = 1 << 22
@@ -101,15 +100,22 @@ def _build(rows: pd.DataFrame, folder: str) -> pd.DataFrame:
         kept = (keys & _LAST) > 0
         triples = (parent[kept].astype(np.uint64) << np.uint64(24)) | (keys[kept] & _LAST)
         begins = np.searchsorted(parent[kept], np.arange(len(pairs) + 1)).astype(np.uint64)
-        save_arrays(folder, f"pairs-{shard}", {**code(pairs, 1 << 38), "counts": _quantise(pair_counts)})
+        scale = count_scale(int(pair_counts.max(initial=0)))
+        save_arrays(folder, f"pairs-{shard}", {**code(pairs, 1 << 38), "counts": _quantise(pair_counts, scale), "scale": scale})
         save_arrays(folder, f"begins-{shard}", code(begins, int(begins[-1]) + 1))
-        save_arrays(folder, f"triples-{shard}", {**code(triples, len(pairs) << 24), "counts": _quantise(counts[kept])})
+        save_arrays(folder, f"triples-{shard}", {**code(triples, len(pairs) << 24), "counts": _quantise(counts[kept], scale)})
     return pd.DataFrame({"n": [int(counts.sum()) if level == 1 else 0], "v": [len(keys) if level == 1 else 0]})
 
 
-def _quantise(counts: np.ndarray) -> np.ndarray:
-    """The place of the nearest entry of ``COUNTS``."""
-    return np.searchsorted((COUNTS[1:] + COUNTS[:-1]) / 2, counts).astype(np.uint8)
+def count_scale(largest: int) -> np.ndarray:
+    """The 256 counts that a byte can stand for; the last is not below ``largest``."""
+    step = max(1.1, (largest / 128) ** (1 / 127))
+    return np.concatenate((np.arange(129), np.ceil(128 * step ** np.arange(1, 127)), [max(np.ceil(128 * step ** 127), largest)]))
+
+
+def _quantise(counts: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The place of the nearest entry of ``scale``."""
+    return np.searchsorted((scale[1:] + scale[:-1]) / 2, counts).astype(np.uint8)
 
 
 class Model:
@@ -117,12 +123,12 @@ class Model:
 
     def __init__(self, folder: str, shards: int, n: int, v: int):
         self.folder, self.shards, self.n, self.v = folder, shards, n, v
-        self._open: dict[str, tuple[EliasFano, np.ndarray | None] | None] = {}
+        self._open: dict[str, tuple[EliasFano, np.ndarray | None, np.ndarray | None] | None] = {}
 
     def _level(self, name: str):
         if name not in self._open:
             arrays = open_arrays(self.folder, name)
-            self._open[name] = arrays and (EliasFano(arrays), arrays.get("counts"))
+            self._open[name] = arrays and (EliasFano(arrays), arrays.get("counts"), arrays.get("scale"))
         return self._open[name]
 
     def _by_shard(self, keys: np.ndarray):
@@ -151,13 +157,13 @@ class Model:
                 at = level[0].find(wanted, *level[0].around(wanted))
                 known = np.flatnonzero(at >= 0)
                 at = at[known]
-                pairs[own.start + known] = COUNTS[level[1][at]]
-                begins, (triple, counts) = self._level(f"begins-{shard}")[0], self._level(f"triples-{shard}")
+                pairs[own.start + known] = level[2][level[1][at]]
+                begins, (triple, counts, _) = self._level(f"begins-{shard}")[0], self._level(f"triples-{shard}")
                 start, end = begins.values(at).astype(np.int64), begins.values(at + 1).astype(np.int64)
                 relative = (at.astype(np.uint64) << np.uint64(24)) | (distinct[own][known] & _LAST)
                 third = triple.find(relative, start, end)
                 seen = third >= 0
-                triples[own.start + known[seen]] = COUNTS[counts[third[seen]]]
+                triples[own.start + known[seen]] = level[2][counts[third[seen]]]
         return pairs[place], triples[place]
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:

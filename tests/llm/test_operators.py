@@ -10,12 +10,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from docferry.llm import (elias_fano, exact_dedup, mixing, ngram_model, pieces, queries, repeats, resampling, simhash,
+from docferry.llm import (elias_fano, exact_dedup, hash_files, mixing, ngram_model, pieces, queries, repeats, resampling, simhash,
                           simple8b, sketches, token_files, url_trust)
 from docferry.llm.scratch import Scratch
 
@@ -257,6 +258,17 @@ def test_language_model_counts_and_scores(spark, docs, rows, empty, monkeypatch)
     assert ngram_model.score(docs, nothing).where("n_known = 0").count() == len(rows)
 
 
+def test_language_model_keeps_very_large_counts(scratch):
+    key = ngram_model.paths(np.array([5, 6, 7], np.uint64), np.array([3]))[0][:1]
+    part = {"level": 2, "shard": 0, "keys": hash_files.to_planes(key)}
+    for n, largest in enumerate((20_000_000, 4_000_000_000, 900_000_000_000)):
+        times = -(-largest // 4_000_000_000)
+        rows = pd.DataFrame([{**part, "counts": np.array([largest // times], "<u4").tobytes()}] * times)
+        ngram_model._build(rows, f"{scratch}/{n}")
+        pair, triple = ngram_model.Model(f"{scratch}/{n}", 1, 0, 0).path_counts(key)
+        assert pair[0] == triple[0] and abs(pair[0] / largest - 1) < 0.1
+
+
 @pytest.mark.parametrize("crowded", [3, 20_000])
 def test_repeats_go_but_their_first_place_stays(spark, docs, rows, empty, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
