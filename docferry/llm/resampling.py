@@ -5,9 +5,9 @@ to be good, one to the raw corpus.  The log ratio of a text's probabilities
 under both is its importance weight.  Sampling without replacement in
 proportion to the weights takes the largest sums of log weight and Gumbel noise.
 
-The n-grams are one and two words long.  They are made of word shapes (letter
-case, digits, symbols, and whether the previous word repeats) rather than of
-spellings, so the models judge how a text is written in any language.
+The n-grams are one and two words long.  Each counts twice: by its words, which
+tell what a text says, and by their shapes (letter case, digits, symbols, and
+whether the previous word repeats), which tell how it is written.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from docferry.llm.rows import text_of
 from docferry.llm.scratch import Scratch
 from docferry.llm.words import distinct_words, mixed, slices, strings, text_bytes, word_hashes, word_spans
 
-BUCKETS = 1 << 16
+#: Half of them are for words, half for shapes.
+BUCKETS = 1 << 17
 #: A text may be sampled if the raw model explains it at most e^7, or about
 #: 1,100, times better than the target model does.
 LEAST_LOG_WEIGHT = -7.0
@@ -53,7 +54,7 @@ def shapes(words: pa.Array) -> pa.Array:
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every n-gram of all texts, and the text that it is in."""
+    """Both buckets of every n-gram of all texts, and the text that it is in."""
     data, offsets = text_bytes(texts)
     starts, ends, counts = word_spans(data, offsets)
     which, distinct = distinct_words(data, starts, ends)
@@ -62,10 +63,12 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     follows[1:] = doc[1:] == doc[:-1]
     repeats = follows.copy()
     repeats[1:] &= which[1:] == which[:-1]
-    one = mixed(word_hashes(shapes(distinct))[which] + repeats.astype(np.uint64))
-    two = mixed(one[:-1] * np.uint64(3) + one[1:])[follows[1:]]
-    buckets = np.concatenate((one, two)) % np.uint64(BUCKETS)
-    return buckets.astype(np.int64), np.concatenate((doc, doc[follows]))
+    half, buckets = np.uint64(BUCKETS // 2), []
+    for first, one in ((np.uint64(0), word_hashes(distinct)[which]),
+                       (half, mixed(word_hashes(shapes(distinct))[which] + repeats.astype(np.uint64)))):
+        two = mixed(one[:-1] * np.uint64(3) + one[1:])[follows[1:]]
+        buckets += [first + one % half, first + two % half]
+    return np.concatenate(buckets).astype(np.int64), np.concatenate((doc, doc[follows]) * 2)
 
 
 def count_features(docs: DataFrame) -> np.ndarray:
@@ -89,9 +92,12 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Log of target over raw probability for each bucket.
 
     The raw counts are scaled to the size of the target, then one is added to
-    both: a bucket that says little about the difference stays near 0.
+    both.  Only what exceeds the standard error counts: words that a small target
+    lacks by chance would else add up against good texts.
     """
-    return np.log(target + 1) - np.log(raw * (target.sum() / max(raw.sum(), 1)) + 1)
+    target, raw = target + 1, raw * (target.sum() / max(raw.sum(), 1)) + 1
+    ratio = np.log(target) - np.log(raw)
+    return np.sign(ratio) * np.maximum(np.abs(ratio) - np.sqrt(1 / target + 1 / raw), 0)
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:

@@ -335,6 +335,18 @@ def test_resampling_keeps_good_texts(spark, empty):
     assert resampling.resample(empty, empty).count() == 0
 
 
+def test_resampling_drops_junk_that_differs_only_in_its_words(spark):
+    # Made-up prose and keyword spam, both in lower case.
+    rng = random.Random(6)
+    text = lambda words: " ".join(rng.choices(words.split(), k=60))
+    docs = [(i, text("house tree water light stone river cloud")) for i in range(300)]
+    docs += [(1000 + i, text("cheap loans casino bonus pills offer prize")) for i in range(60)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 300, 2)], "doc_id long, quality int")
+    kept = resampling.resample(docs, resampling.labelled_target(docs, labels))
+    assert {r["doc_id"] for r in kept.collect()} == {*range(300)}
+
+
 def test_kth_largest_is_exact(spark):
     rng = random.Random(4)
     values = [rng.gauss(0, 1) * 10 ** rng.randint(0, 6) for _ in range(500)] + [7.0] * 20
