@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.llm import exact_dedup, mixing, ngram_model, pieces, repeats, resampling, simhash, url_trust
+from docferry.llm import exact_dedup, mixing, ngram_model, pieces, repeats, resampling, simhash, toxicity, url_trust
 from docferry.llm import token_files as token_store
 from docferry.llm.scratch import Scratch
 from docferry.sources.landing import read_table
@@ -93,3 +93,18 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a checksum of the rest."""
     return repeats.drop_repeats(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxic_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model of the labelled ones.
+
+    A quarter of the documents is held out by the checksum of their doc_id: their
+    labels are not learned from.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = toxicity.train(docs.where(~held_out), read_table(spark, tables_dir, "labels"))
+    judged = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("found"))
+    score = F.col("found.score")
+    return judged.select("doc_id", "held_out", score.alias("score"), (score >= 0.3).cast("int").alias("predicted"),
+                         F.col("found.passages").alias("passages"))
