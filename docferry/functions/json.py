@@ -3,6 +3,9 @@
 Documents are parsed once into Spark's VARIANT type and carried as
 ``MAP<STRING, VARIANT>``: top-level keys can be tested, removed and added
 without a schema, and every other key keeps its value and JSON type.
+
+A VARIANT rounds numbers beyond 38 digits or the range of a double.  Such numbers
+are kept as marked strings instead; ``to_json_text`` writes them as they were.
 """
 
 from __future__ import annotations
@@ -15,11 +18,38 @@ JSON_WS = "[ \\t\\n\\r]"
 OBJECT_START = f"^{JSON_WS}*\\{{"
 WHOLE_OBJECT = f"^{JSON_WS}*\\{{[\\s\\S]*\\}}{JSON_WS}*$"
 
+# A JSON number that stands alone, and what only numbers that may be rounded have.
+ALONE = r"(?<![-+.0-9A-Za-z])"
+NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?(?![-+.0-9A-Za-z])"
+LONG = r"[0-9.]{20}|[0-9.]{16,}[eE]|[0-9.]+[eE][-+]?[0-9]{3}"
+MAYBE_LONG = r"[0-9.]{20}|[0-9.]{16}[eE]|[0-9][eE][-+]?[0-9]{3}"
+
+# Private-use characters: around a number kept as a string, and for escapes.
+OPEN, CLOSE = "\ue000#", "#\ue001"
+BACKSLASH, QUOTE = "\ue002#", "\ue003#"
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def numbers_as_strings(text: Column, only: str = "") -> Column:
+    """JSON text whose numbers outside strings are marked strings.
+
+    Without escapes, every other stretch between quotes lies outside strings.
+    """
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit(BACKSLASH)), F.lit('\\"'), F.lit(QUOTE))
+    pattern = f"{ALONE}(?=-?(?:{only})){NUMBER}"
+    parts = F.transform(F.split(plain, '"'), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, pattern, f'"{OPEN}$0{CLOSE}"')).otherwise(part))
+    return F.replace(F.replace(F.array_join(parts, '"'), F.lit(QUOTE), F.lit('\\"')), F.lit(BACKSLASH), F.lit("\\\\"))
+
+
+def parse_json(text: Column) -> Column:
+    """The VARIANT of JSON text, with long numbers kept; null if it is invalid."""
+    return F.try_parse_json(F.when(text.rlike(MAYBE_LONG), numbers_as_strings(text, LONG)).otherwise(text))
+
+
 def parse_object(text: Column | str) -> Column:
     """Parse text that begins with one JSON object; null for anything else.
 
@@ -27,7 +57,7 @@ def parse_object(text: Column | str) -> Column:
     Arrays, scalars, truncated or invalid JSON give null.
     """
     t = _c(text)
-    return F.when(t.rlike(OBJECT_START), F.try_parse_json(t))
+    return F.when(t.rlike(OBJECT_START), parse_json(t))
 
 
 def parse_whole_object(text: Column | str) -> Column:
@@ -38,8 +68,8 @@ def parse_whole_object(text: Column | str) -> Column:
     close both.
     """
     t = _c(text)
-    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"x":'), t, F.lit("}")))
+    listed = parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    member = parse_json(F.concat(F.lit('{"x":'), t, F.lit("}")))
     alone = member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     return F.when(t.rlike(WHOLE_OBJECT),
                   F.when(alone, F.try_variant_get(listed, "$[0]", "map<string,variant>")))
@@ -69,32 +99,36 @@ def without_keys(doc: Column, keys: list[str]) -> Column:
     return F.map_filter(doc, lambda k, v: ~k.isin(*keys))
 
 
+def is_number_text(v: Column) -> Column:
+    """Whether a variant string stands for a number that is kept as text."""
+    return F.coalesce(F.try_variant_get(v, "$", "string").startswith(OPEN), F.lit(False))
+
+
 def scalar_text(v: Column) -> Column:
     """Text of a variant: a string as it is, other values as JSON text."""
-    return F.try_variant_get(v, "$", "string")
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(text.startswith(OPEN), F.substring(text, F.lit(len(OPEN) + 1), F.char_length(text) - len(OPEN + CLOSE))).otherwise(text)
 
 
 def is_string(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
+    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False)) & ~is_number_text(v)
 
 
-def spelled_number(v: Column, key: str, text: Column) -> Column:
-    """Text of a scalar member; a number with fraction or exponent as ``text``
-    spells it.
+def spelled_member(v: Column, key: str, envelope: Column) -> Column:
+    """Text of a scalar member of an envelope's after image.
 
-    ``text`` is the JSON that holds the member: the last number under ``key``
-    that has the member's value gives the spelling.
+    A number with fraction or exponent is read again as ``envelope`` spells it.
     """
-    found = F.regexp_extract_all(text, F.lit(f'"{key}\\\\*"{JSON_WS}*:{JSON_WS}*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
-    value = F.try_variant_get(v, "$", "double")
-    same = F.filter(found, lambda n: n.try_cast("double") == value)
-    return F.when(F.schema_of_variant(v).rlike("^(DOUBLE|DECIMAL)"),
-                  F.coalesce(F.try_element_at(same, F.lit(-1)), scalar_text(v))).otherwise(scalar_text(v))
+    after = field(F.try_parse_json(numbers_as_strings(envelope)), "$.after")
+    held = F.try_variant_get(after, "$", "string")
+    image = F.coalesce(as_map(after), F.try_variant_get(
+        F.try_parse_json(numbers_as_strings(held)), "$", "map<string,variant>"))
+    return F.when(F.schema_of_variant(v).rlike("^(DOUBLE|DECIMAL)"), scalar_text(image[key])).otherwise(scalar_text(v))
 
 
-def to_json_text(doc: Column) -> Column:
-    """Serialize a document map as JSON text."""
-    return F.to_json(doc)
+def to_json_text(value: Column) -> Column:
+    """A variant or document map as JSON text, with long numbers as they were."""
+    return F.replace(F.replace(F.to_json(value), F.lit('"' + OPEN), F.lit("")), F.lit(CLOSE + '"'), F.lit(""))
 
 
 def string_variant(s: Column) -> Column:

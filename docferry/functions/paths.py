@@ -35,3 +35,10 @@ def store_location(path: Column | str, name: Column | str) -> Column:
     Hashing the folder keeps equal file names from different folders apart.
     """
     return F.concat(F.sha2(_c(path), 256), F.lit("/"), _c(name))
+
+
+def folder_name(name: Column | str) -> Column:
+    """A folder for the data of ``name``: the name, or its hash where it is too
+    long for a file system (255 bytes, special characters written as three)."""
+    name = _c(name)
+    return F.when(F.length(F.url_encode(name)) <= 200, name).otherwise(F.concat(F.lit("sha256-"), F.sha2(name, 256)))

@@ -34,17 +34,30 @@ def _quoted(text: str) -> str:
 
 
 def compact(value, number: Callable[[str], str] = str, ordered: bool = False) -> str:
-    """JSON text without white space; keys in their order, or sorted."""
-    if isinstance(value, Number):
-        return number(value)
-    if isinstance(value, str):
-        return _quoted(value)
-    if isinstance(value, dict):
-        members = sorted(value.items()) if ordered else value.items()
-        return "{" + ",".join(f"{_quoted(k)}:{compact(v, number, ordered)}" for k, v in members) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(compact(v, number, ordered) for v in value) + "]"
-    return json.dumps(value)
+    """JSON text without white space; keys in their order, or sorted.
+
+    Works on a stack, so values may be nested as deep as the parser allows.
+    Tuples on it are finished text.
+    """
+    out, todo = [], [value]
+    while todo:
+        at = todo.pop()
+        if isinstance(at, tuple):
+            out.append(at[0])
+        elif isinstance(at, Number):
+            out.append(number(at))
+        elif isinstance(at, str):
+            out.append(_quoted(at))
+        elif isinstance(at, dict):
+            members = sorted(at.items()) if ordered else at.items()
+            inner = [x for i, (k, v) in enumerate(members) for x in (("," * (i > 0) + _quoted(k) + ":",), v)]
+            todo += [("}",), *reversed(inner), ("{",)]
+        elif isinstance(at, list):
+            inner = [x for i, v in enumerate(at) for x in (("," * (i > 0),), v)]
+            todo += [("]",), *reversed(inner), ("[",)]
+        else:
+            out.append(json.dumps(at))
+    return "".join(out)
 
 
 def _after_member(envelope: str | None, key: str) -> str | None:

@@ -24,11 +24,6 @@ def extract_fields(events: DataFrame, keys: tuple[str, ...] = ("content", "image
                          *[field_text(events, k).alias(k) for k in keys])
 
 
-def with_field_texts(events: DataFrame, keys: tuple[str, ...] = ("content", "image", "video")) -> DataFrame:
-    """Add ``<key>_text`` columns for later stages (bodies, paths, lengths)."""
-    return events.select("*", *[field_text(events, k).alias(f"{k}_text") for k in keys])
-
-
 def put_fields(events: DataFrame, members: dict[str, Column]) -> DataFrame:
     """Add or overwrite top-level document keys from VARIANT columns."""
     return events.withColumn("doc", J.put_members(F.col("doc"), members))

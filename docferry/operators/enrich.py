@@ -169,7 +169,7 @@ def enriched_branches(built: DataFrame) -> DataFrame:
               .otherwise(F.col("errors_video")))
     return rows.select(
         "topic", "partition", "offset", "timestamp", "branch", "index_name",
-        F.to_json(doc).alias("data"), errors.alias("errors"),
+        J.to_json_text(doc).alias("data"), errors.alias("errors"),
         F.when(F.col("branch") == "video", F.lit("topic")).otherwise(F.lit("index")).alias("sink"))
 
 
@@ -217,15 +217,15 @@ def text_rows(called: DataFrame) -> DataFrame:
     """Text rows with their enriched document, after the text calls."""
     return called.where(F.col("has_text")).select(
         "topic", "partition", "offset", "index_name",
-        F.to_json(text_document()).alias("data"), _errors(F.col("text_error")).alias("errors"))
+        J.to_json_text(text_document()).alias("data"), _errors(F.col("text_error")).alias("errors"))
 
 
 def image_rows(built: DataFrame) -> DataFrame:
     return built.where(F.col("has_image")).select(
-        "topic", "partition", "offset", "index_name", F.to_json(F.col("doc_image")).alias("data"))
+        "topic", "partition", "offset", "index_name", J.to_json_text(F.col("doc_image")).alias("data"))
 
 
 def video_messages(built: DataFrame) -> DataFrame:
     return built.where(F.col("has_video")).select(
         "topic", "partition", "offset", F.lit(OUTPUT_TOPIC).alias("destination"),
-        video_payload(F.col("index_name"), F.to_json(F.col("doc_video"))).alias("value"))
+        video_payload(F.col("index_name"), J.to_json_text(F.col("doc_video"))).alias("value"))

@@ -110,7 +110,7 @@ def parse_envelopes(decoded: DataFrame) -> DataFrame:
     return parsed.select(
         "topic", "partition", "offset",
         F.col("_v").isNotNull().alias("is_object"),
-        F.to_json(F.col("_v")).alias("envelope"))
+        J.to_json_text(F.col("_v")).alias("envelope"))
 
 
 def keep_inserts(decoded: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def keep_inserts(decoded: DataFrame) -> DataFrame:
     # Only strings render as "c", so a number or boolean op never passes.
     is_string = F.schema_of_variant(J.field(F.col("_v"), "$.op")) == "STRING"
     return parsed.where(is_insert & is_string).select(
-        "topic", "partition", "offset", F.to_json(F.col("_v")).alias("envelope"))
+        "topic", "partition", "offset", J.to_json_text(F.col("_v")).alias("envelope"))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def accepted(classified: DataFrame) -> DataFrame:
 def after_image(classified: DataFrame) -> DataFrame:
     """The after image of each accepted insert as JSON text."""
     return accepted(classified).select(
-        "topic", "partition", "offset", F.to_json(F.col("doc")).alias("doc"))
+        "topic", "partition", "offset", J.to_json_text(F.col("doc")).alias("doc"))
 
 
 def routing_split(classified: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def routing_split(classified: DataFrame) -> DataFrame:
     extra = [c for c in ("value_text", "envelope") if c in acc.columns]
     return acc.select(
         *cols,
-        J.spelled_number(F.col("doc")[ROUTING_KEY], ROUTING_KEY, F.col("value_text")).alias("index_name"),
+        J.spelled_member(F.col("doc")[ROUTING_KEY], ROUTING_KEY, F.col("value_text")).alias("index_name"),
         J.without_keys(F.col("doc"), [ROUTING_KEY]).alias("doc"),
         *extra)
 
@@ -155,7 +155,7 @@ def split_routing_key(classified: DataFrame) -> DataFrame:
     """index_name and the remaining document as JSON text (``data``)."""
     return routing_split(classified).select(
         "topic", "partition", "offset", "index_name",
-        F.to_json(F.col("doc")).alias("data"))
+        J.to_json_text(F.col("doc")).alias("data"))
 
 
 def rejected_records(classified: DataFrame) -> DataFrame:

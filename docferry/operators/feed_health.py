@@ -153,7 +153,7 @@ def row_images(parsed: DataFrame) -> DataFrame:
 def row_changes(parsed: DataFrame) -> DataFrame:
     """``row_images`` with the after image as JSON text, null for a delete."""
     return row_images(parsed).select(
-        *ROW_KEY, "op", F.when(F.col("op") != "d", F.to_json(F.col("image"))).alias("doc"), "order")
+        *ROW_KEY, "op", F.when(F.col("op") != "d", J.to_json_text(F.col("image"))).alias("doc"), "order")
 
 
 ROW_KEY = ["db", "table_name", "row_id"]

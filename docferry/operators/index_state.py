@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions import json as J
 from docferry.functions.spelling import same_value
 
 
@@ -16,9 +17,9 @@ def canonical_json(text: Column) -> Column:
     """JSON text with sorted keys and without white space.
 
     Texts with equal forms hold the same value; numbers of one value can still
-    be written in several ways.  Numbers of over 38 digits are rounded.
+    be written in several ways.
     """
-    return F.to_json(F.try_parse_json(text))
+    return J.to_json_text(J.parse_json(text))
 
 
 def _requests_by_key(requests: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def approx_distinct_rows_per_index(requests: DataFrame) -> DataFrame:
     A sketch of 2^14 entries is exact up to that many ids and within about 1%
     beyond.  Rows without an id count for nothing, but every index shows.
     """
-    ids = requests.select("_index", F.to_json(F.col("doc")["id"]).alias("id_json"))
+    ids = requests.select("_index", J.to_json_text(F.col("doc")["id"]).alias("id_json"))
     return ids.groupBy("_index").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("id_json", 14)).cast("long").alias("distinct_rows"))
 
@@ -138,6 +138,7 @@ def json_type_name(v: Column) -> Column:
     t = F.schema_of_variant(v)
     return (F.when(t.startswith("OBJECT"), F.lit("object"))
             .when(t.startswith("ARRAY"), F.lit("array"))
+            .when(J.is_number_text(v), F.when(J.scalar_text(v).rlike("[.eE]"), F.lit("decimal")).otherwise(F.lit("integer")))
             .when(t == "STRING", F.lit("string"))
             # An integer beyond 64 bits is held as a decimal without places.
             .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\((19|[23]\d),0\)"),

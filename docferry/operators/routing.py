@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions import json as J
 from docferry.functions.ids import request_id
 
 MEDIA_KEYS = {"text": "content", "image": "image", "video": "video"}
@@ -53,7 +54,7 @@ def fan_out(events: DataFrame) -> DataFrame:
 def route_by_media(events: DataFrame) -> DataFrame:
     return fan_out(events).select(
         "topic", "partition", "offset", "branch", "sink", "index_name",
-        F.to_json(F.col("doc")).alias("data"))
+        J.to_json_text(F.col("doc")).alias("data"))
 
 
 def index_bound(routed: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def index_bound(routed: DataFrame) -> DataFrame:
 def merge_index_branches(routed: DataFrame) -> DataFrame:
     return index_bound(routed).select(
         "topic", "partition", "offset", "branch", "index_name",
-        F.to_json(F.col("doc")).alias("data"))
+        J.to_json_text(F.col("doc")).alias("data"))
 
 
 def _routable(index_name) -> F.Column:
@@ -83,7 +84,7 @@ def index_requests(routed: DataFrame) -> DataFrame:
         F.col("index_name").alias("_index"),
         F.lit(DOC_TYPE).alias("_type"),
         request_id(F.col("topic"), F.col("partition"), F.col("offset"), F.col("branch")).alias("_id"),
-        F.to_json(F.col("doc")).alias("_source"),
+        J.to_json_text(F.col("doc")).alias("_source"),
         *[c for c in ("timestamp",) if c in routed.columns])
 
 
@@ -95,7 +96,7 @@ def unroutable_index_rows(routed: DataFrame) -> DataFrame:
     rows = index_bound(routed).where(~_routable(F.col("index_name")))
     return rows.select(
         "topic", "partition", "offset", "branch",
-        F.to_json(F.col("doc")).alias("data"),
+        J.to_json_text(F.col("doc")).alias("data"),
         F.lit("no_index").alias("reason"))
 
 
@@ -105,7 +106,7 @@ def topic_messages(routed: DataFrame) -> DataFrame:
     return videos.select(
         "topic", "partition", "offset", "branch",
         F.lit(OUTPUT_TOPIC).alias("destination"),
-        video_payload(F.col("index_name"), F.to_json(F.col("doc"))).alias("payload"))
+        video_payload(F.col("index_name"), J.to_json_text(F.col("doc"))).alias("payload"))
 
 
 def video_payload(index_name, data) -> F.Column:

@@ -23,11 +23,11 @@ def index_actions(images: DataFrame) -> DataFrame:
     the document where its last change belongs there, else ``delete``.
     """
     doc = J.drop_null_members(F.col("image"))
-    name = J.spelled_number(F.col("image")[ROUTING_KEY], ROUTING_KEY, F.col("value_text"))
+    name = J.spelled_member(F.col("image")[ROUTING_KEY], ROUTING_KEY, F.col("value_text"))
     searchable = [F.map_contains_key(doc, F.lit(MEDIA_KEYS[b])) for b in INDEX_BRANCHES]
     belongs = (F.col("op") != "d") & (name != "") & (searchable[0] | searchable[1])
     placed = images.select(*ROW_KEY, "order", F.when(belongs, name).alias("index_name"),
-                           F.when(belongs, F.to_json(J.without_keys(doc, [ROUTING_KEY]))).alias("source"))
+                           F.when(belongs, J.to_json_text(J.without_keys(doc, [ROUTING_KEY]))).alias("source"))
     last = placed.groupBy(*ROW_KEY, "index_name").agg(F.max(F.struct("order", "source")).alias("last"))
     newest = F.max("last.order").over(Window.partitionBy(*ROW_KEY))
     current = F.col("last.order") == F.col("newest")
@@ -43,7 +43,7 @@ def _state(doc: Column) -> Column:
     double can look unlike an equal integer.
     """
     doubles = doc.rlike(r"[0-9]\.0[^0-9]|[0-9]E-?[0-9]")
-    plain = F.to_json(F.try_parse_json(plain_numbers(F.when(doubles, doc))))
+    plain = J.to_json_text(J.parse_json(plain_numbers(F.when(doubles, doc))))
     return F.sha2(F.coalesce(plain, doc), 256)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.functions import json as J
 from docferry.operators import documents as D
 from docferry.operators import envelopes as E
 from docferry.operators import routing as R
@@ -83,7 +84,7 @@ def put_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stamp each document with the identity of the record it came from."""
     ev = D.put_fields(events(spark, tables_dir), D.ingest_members())
     return ev.select("topic", "partition", "offset", "index_name",
-                     F.to_json(F.col("doc")).alias("data"))
+                     J.to_json_text(F.col("doc")).alias("data"))
 
 
 def add_custom_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions import json as J
+from docferry.functions.paths import folder_name
 from docferry.functions.plan import fence
 from docferry.operators import feed_health as H
 from docferry.operators import index_state as I
@@ -138,7 +139,7 @@ def search_index_mirror(spark: SparkSession, tables_dir: str, out_dir: str | Non
     images = H.row_images(_parsed(spark, tables_dir, "value_text"))
     V.index_actions(images).write.mode("overwrite").parquet(out_dir + "/actions")
     actions = spark.read.parquet(out_dir + "/actions")
-    documents = actions.where(F.col("action") == "index").drop("action").withColumn("_index", F.col("index_name"))
+    documents = actions.where(F.col("action") == "index").drop("action").withColumn("_index", folder_name("index_name"))
     documents.hint("rebalance", F.col("_index")).write.mode("overwrite").partitionBy("_index").parquet(out_dir + "/documents")
     return actions
 

@@ -1,6 +1,7 @@
 """File-backed sinks with the layout and guarantees of the real systems.
 
-* ``IndexSink``: one folder per index name, documents keyed by ``_id``.  A
+* ``IndexSink``: one folder per index name (its hash where it is too long for a
+  folder), documents keyed by ``_id``.  A
   batch replaces only its own files, so a retried batch adds nothing, and
   every written item is checked by reading it back.
 * ``TopicSink``: keyless messages with Kafka's columns (``topic``, ``key``,
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docferry.functions.paths import folder_name
+
 
 def _write(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet",
            options: dict | None = None) -> None:
@@ -46,7 +49,7 @@ def batch_number(run: int, batch_id: int = 0) -> int:
 
 
 class IndexSink:
-    """Search-index documents: ``<root>/_index=<name>/_batch=<id>/``."""
+    """Search-index documents: ``<root>/_folder=<name>/_batch=<id>/``."""
 
     SCHEMA = T.StructType([
         T.StructField("_id", T.StringType()),
@@ -58,6 +61,7 @@ class IndexSink:
         T.StructField("branch", T.StringType()),
         T.StructField("errors", T.ArrayType(T.StringType())),
         T.StructField("_index", T.StringType()),
+        T.StructField("_folder", T.StringType()),
         T.StructField("_batch", T.LongType()),
     ])
 
@@ -70,10 +74,10 @@ class IndexSink:
         errors = F.col("errors") if "errors" in requests.columns else F.lit(None).cast("array<string>")
         rows = requests.select(
             "_id", "_type", "_source", "topic", "partition", "offset", "branch",
-            errors.alias("errors"), "_index",
+            errors.alias("errors"), "_index", folder_name("_index").alias("_folder"),
             F.lit(batch_id).cast("long").alias("_batch"))
         # The documents of an index meet in few files; those of a large one are split.
-        _write(rows.hint("rebalance", F.col("_index")), self.root, ["_index", "_batch"])
+        _write(rows.hint("rebalance", F.col("_index")), self.root, ["_folder", "_batch"])
         self.check(requests, batch_id)
 
     def raw(self, spark: SparkSession) -> DataFrame:

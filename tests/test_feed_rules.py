@@ -197,3 +197,40 @@ def test_parsed_envelopes_and_inserts(spark, sf001):
             inserts[key] = want
     kept = {(r.topic, r.partition, r.offset): json.loads(r.envelope) for r in feed.keep_inserts(spark, sf001).collect()}
     assert kept == inserts
+
+
+def test_long_numbers_stay_as_written(spark):
+    # Made-up envelopes with numbers that no Spark type holds.
+    digits = "1234567890" * 5
+    values = [f'{{"op":"c","after":{{"indexName":"a","content":{n},"o":{{"k":[{n},"{n}","\\"{n}\\\\"]}},"n":1.5}}}}'
+              for n in ("1e400", digits, f"-0.{digits}", f"{digits}.0", "1E-999", "12345678901234567.5e2")]
+    values += ['{"op":"c","after":{"content":01234567890123456789012}}', '{"op":"c","after":{"content":1e4000x}}',
+               '{"op":"c","after":1e400}', json.dumps({"op": "c", "after": f'{{"indexName":{digits},"content":"x"}}'})]
+    classified = classify_values(spark, values).cache()
+    as_text = lambda t: json.loads(t, parse_int=lambda n: ("number", n), parse_float=lambda n: ("number", n))
+    envelopes = {r.offset: r.envelope for r in E.parse_envelopes(L.decode_values(L.records(landing_frame(spark, values)))).collect()}
+    documents = {r.offset: r.doc for r in E.after_image(classified).collect()}
+    assert sorted(documents) == [0, 1, 2, 3, 4, 5, 9]
+    for i in range(6):
+        assert as_text(envelopes[i]) == as_text(values[i])
+        assert as_text(documents[i]) == as_text(values[i])["after"]
+    assert envelopes[6] is None and envelopes[7] is None
+    fields = {r.offset: r.content for r in D.extract_fields(E.routing_split(classified)).collect()}
+    assert fields[0] == "1e400" and fields[1] == digits and fields[3] == f"{digits}.0"
+    assert {r.offset: r.index_name for r in E.split_routing_key(classified).collect()}[9] == digits
+
+
+def test_an_index_name_keeps_its_own_spelling(spark):
+    # Other numbers of the same value, before and after it, don't count.
+    values = ['{"op":"c","after":{"indexName":2.50,"o":{"indexName":2.5}}}', '{"before":{"indexName":1.0},"op":"c","after":{"indexName":1.00}}',
+              '{"op":"c","after":{"indexName":3.0,"s":"\\\\\\"indexName\\":3.000","indexName":3.00}}',
+              json.dumps({"op": "c", "after": '{"indexName": 1.10, "o": {"indexName": 1.1}}'})]
+    names = {r.offset: r.index_name for r in E.split_routing_key(classify_values(spark, values)).collect()}
+    assert names == {0: "2.50", 1: "1.00", 2: "3.00", 3: "1.10"}
+
+
+def test_deep_values_are_fields_too(spark):
+    deep = '{"a":[' * 450 + "1.50" + "]}" * 450
+    values = [f'{{"op":"c","after":{{"indexName":"a","content":{deep},"image":"i"}}}}', '{"op":"c","after":{"indexName":"a","content":"x"}}']
+    got = {r.offset: (r.content, r.image) for r in D.extract_fields(E.routing_split(classify_values(spark, values))).collect()}
+    assert got == {0: (deep, "i"), 1: ("x", None)}

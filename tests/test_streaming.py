@@ -148,3 +148,16 @@ def test_stream_with_services_equals_batch(spark, sf001, scratch):
                     {"availableNow": True}, services=stand_in_services(), blob_files=blobs).awaitTermination()
     want = jobs.enriched_cdc_to_search_index(spark, sf001)
     assert keyed(jobs.delivered(spark, out).collect()) == keyed(want.collect())
+
+
+def test_no_record_stops_the_job(spark, scratch):
+    """Names too long for a folder and deep values are delivered like all others."""
+    from conftest import landing_frame
+
+    # Made-up messages.
+    names = ["x" * 300, "日" * 90, "x" * 301, "a/b:c%", "plain"]
+    deep = "[" * 900 + "]" * 900
+    values = [f'{{"op":"c","after":{{"indexName":"{n}","content":{deep},"n":1e999}}}}' for n in names]
+    landing_frame(spark, values).write.parquet(scratch + "/cdc_records.parquet")
+    for got in (jobs.cdc_to_search_index(spark, scratch), streaming.cdc_stream_to_search_index(spark, scratch)):
+        assert {r.destination: r.payload for r in got.collect()} == {n: f'{{"content":{deep},"n":1e999}}' for n in names}
