@@ -2,7 +2,8 @@
 
 A *cluster* is a picklable callable: it gets the lines of one bulk request (an
 action line and a source line for each document) and returns each document's
-status.  Busy documents are sent again, all others are settled.
+status.  Busy documents are sent again, all others are settled.  A cluster that stays
+busy fails the job: nothing is given up, and a new run sends the same ids again.
 """
 
 from __future__ import annotations
@@ -10,14 +11,13 @@ from __future__ import annotations
 import json
 import re
 import time
-import urllib.error
-import urllib.request
 from dataclasses import dataclass, field
-from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from docferry.operators.http import ask
+
 BUSY = (429, 502, 503, 504)
 WRITTEN = (200, 201)
 
@@ -33,15 +33,13 @@ class HttpCluster:
     timeout_s: float = 60.0
 
     def __call__(self, lines: list[str]) -> list[int]:
-        request = urllib.request.Request(
-            self.url.rstrip("/") + "/_bulk", data=("\n".join(lines) + "\n").encode("utf-8"), method="POST",
-            headers={"Content-Type": "application/x-ndjson"})
+        answer = ask(self.url.rstrip("/") + "/_bulk", "POST", ("\n".join(lines) + "\n").encode("utf-8"),
+                     "application/x-ndjson", self.timeout_s)
+        if not answer.ok:
+            return [answer.status or 503] * (len(lines) // 2)
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout_s) as response:
-                return statuses(response.read())
-        except urllib.error.HTTPError as err:
-            return [err.code] * (len(lines) // 2)
-        except (OSError, ValueError, KeyError, HTTPException):
+            return statuses(answer.body)
+        except (ValueError, KeyError):
             return [503] * (len(lines) // 2)
 
 
@@ -79,6 +77,10 @@ def _lines(row) -> tuple[str, str]:
     return json.dumps(action, ensure_ascii=False), row["_source"]
 
 
+class ClusterUnavailable(RuntimeError):
+    """Documents are still busy after all tries."""
+
+
 def send_all(rows: list[dict], cluster, wait_s: float, most_tries: int) -> None:
     """Send rows in one request, then the busy ones again; sets status and attempts."""
     tries = 0
@@ -92,6 +94,8 @@ def send_all(rows: list[dict], cluster, wait_s: float, most_tries: int) -> None:
         for row, status in zip(rows, answers):
             row["status"], row["attempts"] = status, tries
         rows = [row for row in rows if row["status"] in BUSY]
+    if rows:
+        raise ClusterUnavailable(f"{len(rows)} documents still get status {rows[0]['status']} after {tries} tries")
 
 
 def deliver(requests: DataFrame, cluster, size: int = 500, most_chars: int = 8 << 20, wait_s: float = 0.0,

@@ -23,12 +23,15 @@ from pyspark.sql import types as T
 from docferry.functions import paths as P
 from docferry.functions.plan import fence
 from docferry.operators.documents import field_text
-from docferry.session import full_uri
+from docferry.session import exists, full_uri
 
 MEDIA_BRANCHES = ("image", "video")
 
 DEFAULT_BASE = "hdfs://namenode:8020"
 
+#: Words of the filter that keeps the bytes of unwanted files in place: 2^20.
+FILTER_WORDS = 1 << 20
+
 
 def media_rows(routed: DataFrame) -> DataFrame:
     """Image and video rows with ``uri``: the branch's key rendered as text."""
@@ -54,9 +57,29 @@ def file_names(media: DataFrame) -> DataFrame:
                         P.file_name(F.col("uri")).alias("filename"))
 
 
+def only_needed(files: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """Drop files that surely aren't wanted before their bytes are moved.
+
+    A Bloom filter with one hash: bit ``hash / FILTER_WORDS`` of word ``hash %
+    FILTER_WORDS`` is set for each wanted key.  It has at most FILTER_WORDS rows of 16
+    bytes, whatever the number of keys, so it can be sent to every executor.  Some
+    unwanted files may pass: join the result with the keys.
+    """
+    def place(name: str) -> tuple:
+        h = F.xxhash64(name)
+        return F.pmod(h, F.lit(FILTER_WORDS)), F.pmod(F.shiftright(h, 20), F.lit(64)).cast("int")
+
+    word, bit = place(wanted_key)
+    words = wanted.where(F.col(wanted_key).isNotNull()).select(word.alias("_word"), F.expr("1L").alias("_one"), bit.alias("_bit")).select(
+        "_word", F.expr("shiftleft(_one, _bit)").alias("_bits")).groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    word, bit = place(key)
+    kept = files.select("*", word.alias("_at"), bit.alias("_bit")).join(F.broadcast(words), F.col("_at") == F.col("_word"))
+    return kept.where(F.expr("getbit(_bits, _bit) = 1")).select(*files.columns)
+
 
 def fetch_blobs(paths: DataFrame, blobs: DataFrame) -> DataFrame:
     """Each media row with the complete bytes of the file its url names."""
+    blobs = only_needed(blobs, "path", paths, "url")
     files = blobs.select(F.col("path").alias("_blob_path"), F.col("content").alias("bytes"))
     joined = paths.join(files, paths["url"] == files["_blob_path"], "left")
     return joined.select("topic", "partition", "offset", "branch", "url", "bytes")
@@ -71,18 +94,19 @@ def planned_copies(paths: DataFrame, blobs: DataFrame) -> DataFrame:
     """One row per distinct path whose file exists: what the store must hold.
 
     Paths are deduplicated before the bytes are joined, so a file referenced
-    by many rows is read and shipped once.  Bytes are hashed where they are
-    read, so callers that leave out ``content`` move none.
+    by many rows is read and shipped once, and an unreferenced one never.  Bytes
+    are hashed where they are read, so callers that leave out ``content`` move none.
     """
     distinct_paths = paths.select("path", "url").dropDuplicates(["path"])
-    files = blobs.select(F.col("path").alias("_blob_path"), "content", F.length("content").cast("long").alias("size"),
-                         F.sha2(F.col("content"), 256).alias("sha256"))
+    files = only_needed(blobs, "path", distinct_paths, "url").select(
+        F.col("path").alias("_blob_path"), "content", F.length("content").cast("long").alias("size"),
+        F.sha2(F.col("content"), 256).alias("sha256"), F.col("modificationTime").alias("modified"))
     found = distinct_paths.join(files, distinct_paths["url"] == files["_blob_path"], "inner")
     name = P.file_name(F.col("path"))
     return found.where(_safe_name(name)).select(
         "path",
         P.store_location(F.col("path"), name).alias("location"),
-        "size", "sha256", "content")
+        "size", "sha256", "content", "modified")
 
 
 class BlobStore:
@@ -96,9 +120,21 @@ class BlobStore:
     (``spark.sql.execution.arrow.maxBytesPerBatch``).
     """
 
+    MANIFEST = "path string, location string, size long, sha256 string, modified timestamp, recorded timestamp, run string"
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
+    def manifest(self, spark) -> DataFrame | None:
+        """What all copies so far wrote; a path can have several rows."""
+        path = f"{self.root}/.manifest"
+        return spark.read.schema(self.MANIFEST).parquet(path) if exists(spark, path) else None
+
+    def record(self, copied: DataFrame, run: str) -> None:
+        """Add verified copies to the manifest."""
+        copied.select("path", "location", "size", "sha256", "modified", F.current_timestamp().alias("recorded"),
+                      F.lit(run).alias("run")).write.mode("append").parquet(f"{self.root}/.manifest")
+
     def put(self, copies: DataFrame) -> DataFrame:
         """Write ``content`` under ``location`` for each row (lazily).
 
@@ -143,21 +179,40 @@ class BlobStore:
 def store_blobs(spark, paths: DataFrame, blobs: DataFrame, store: BlobStore) -> DataFrame:
     """Copy each referenced, existing file once into ``store``.
 
-    Runs the copy (an action) and records it in a manifest beside the store;
-    returns one row per stored path with the size and SHA-256 of the bytes
-    read back from the store.  Raises if any stored file differs from its
-    source.
+    The store keeps a manifest: what was copied, and size and time of change of
+    its source.  Files that it lists unchanged are neither read nor copied again.
+    Returns one row per stored path with the size and SHA-256 of the bytes read back
+    from the store.  Raises if any stored file differs from its source; the
+    manifest then doesn't list what this call copied.
     """
-    manifest_dir = f"{store.root}/.manifests/{uuid.uuid4().hex}"
-    store.put(planned_copies(paths, blobs)).write.parquet(manifest_dir)
-    manifest = spark.read.parquet(manifest_dir)
-    bad = manifest.where((F.col("stored_sha256") != F.col("sha256"))
-                         | (F.col("stored_size") != F.col("size"))).limit(1).count()
+    wanted = paths.select("path", "url").dropDuplicates(["path"])
+    known = store.manifest(spark)
+    if known is not None:
+        # Sizes and times only: the bytes of the files stay unread.
+        listed = blobs.select(F.col("path").alias("url"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+        known = only_needed(known, "path", wanted, "path")
+        same = wanted.join(listed, "url").join(known.select("path", "size", "modified"), ["path", "size", "modified"], "left_semi")
+        todo = wanted.join(same.select("path"), "path", "left_anti")
+    else:
+        todo = wanted
+    run = uuid.uuid4().hex
+    written = f"{store.root}/.copies/{run}"
+    store.put(planned_copies(todo, blobs)).write.parquet(written)
+    copied = spark.read.parquet(written)
+    bad = copied.where((F.col("stored_sha256") != F.col("sha256"))
+                       | (F.col("stored_size") != F.col("size"))).limit(1).count()
     if bad:
         raise RuntimeError("blob store read-back differs from the source files")
-    return manifest.select("path", "location",
-                           F.col("stored_size").alias("size"),
-                           F.col("stored_sha256").alias("sha256"))
+    store.record(copied, run)
+    latest = only_needed(store.manifest(spark), "path", wanted, "path").groupBy("path").agg(F.max(F.struct("recorded", "location", "size", "sha256")).alias("last"))
+    present = wanted.join(blobs.select(F.col("path").alias("url")), "url", "left_semi").select("path")
+    return latest.select("path", "last.location", "last.size", "last.sha256").join(present, "path", "left_semi")
+
+
+def refused_names(paths: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Paths whose file exists but is not copied, as its name would leave its folder."""
+    wanted = paths.select("path", "url").dropDuplicates(["path"]).where(~_safe_name(P.file_name(F.col("path"))))
+    return wanted.join(blobs.select(F.col("path").alias("url")), "url", "left_semi").select("path", "url")
 
 
 def transfer_media(paths: DataFrame, stored: DataFrame) -> DataFrame:

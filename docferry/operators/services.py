@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-import urllib.error
-import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass
-from http.client import HTTPException
+
+from docferry.operators.http import ask, connect
 
 
 @dataclass(frozen=True)
@@ -53,24 +53,20 @@ class DigestService:
 class HttpService:
     """POST the JSON body to ``url``; the reply body is the answer.
 
-    A non-2xx status or an I/O error is a failed call.
+    A non-2xx status or an I/O error is a failed call.  Each thread keeps its
+    connection open from call to call.
     """
 
     name: str
     url: str
     timeout_s: float = 2.0
+    connector: Callable = connect
 
     def __call__(self, body: str) -> Reply:
-        request = urllib.request.Request(
-            self.url, data=body.encode("utf-8"), method="POST",
-            headers={"Content-Type": "application/json; charset=utf-8"})
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_s) as response:
-                return Reply(True, response.read().decode("utf-8", "replace"))
-        except urllib.error.HTTPError as err:
-            return Reply(False, "", f"{self.name}: status {err.code}")
-        except (OSError, ValueError, HTTPException) as err:
-            return Reply(False, "", f"{self.name}: {type(err).__name__}")
+        answer = ask(self.url, "POST", body.encode("utf-8"), "application/json; charset=utf-8", self.timeout_s, self.connector)
+        if answer.ok:
+            return Reply(True, answer.body.decode("utf-8", "replace"))
+        return Reply(False, "", f"{self.name}: {answer.error or f'status {answer.status}'}")
 
 
 @dataclass(frozen=True)

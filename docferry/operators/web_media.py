@@ -9,11 +9,8 @@ stand-in looks at it.
 from __future__ import annotations
 
 import hashlib
-import urllib.error
-import urllib.request
 import uuid
 from dataclasses import dataclass
-from http.client import HTTPException
 from urllib.parse import quote
 
 import pandas as pd
@@ -21,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions import paths as P
+from docferry.operators.http import ask
+from docferry.operators.media import only_needed
 
 FILES_URL = "http://namenode:9870/webhdfs/v1"
 
@@ -32,22 +31,13 @@ class HttpWeb:
     store_url: str
     timeout_s: float = 60.0
 
-    def _ask(self, request) -> tuple[int | None, bytes | None]:
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_s) as response:
-                return response.status, response.read()
-        except urllib.error.HTTPError as err:
-            return err.code, None
-        except (OSError, ValueError, HTTPException):
-            return None, None
-
     def get(self, url: str, held: bytes | None) -> tuple[int | None, bytes | None]:
-        return self._ask(url)
+        answer = ask(url, timeout_s=self.timeout_s)
+        return answer.status, answer.body if answer.ok else None
 
     def post(self, path: str, content_type: str, body: bytes) -> tuple[int | None, str | None]:
-        status, answer = self._ask(urllib.request.Request(
-            self.store_url, data=body, method="POST", headers={"Content-Type": content_type}))
-        return status, answer and answer.decode("utf-8", "replace")
+        answer = ask(self.store_url, "POST", body, content_type, self.timeout_s)
+        return answer.status, answer.body.decode("utf-8", "replace") if answer.ok else None
 
 
 @dataclass(frozen=True)
@@ -95,7 +85,8 @@ def copy_media(paths: DataFrame, blobs: DataFrame | None, web, files_url: str =
     if blobs is None:
         files = files.withColumn("held", F.lit(None).cast("binary"))
     else:
-        files = files.join(blobs.select(F.col("path").alias("url"), F.col("content").alias("held")), "url", "left")
+        held = only_needed(blobs, "path", files, "url").select(F.col("path").alias("url"), F.col("content").alias("held"))
+        files = files.join(held, "url", "left")
 
     def run(batches):
         for batch in batches:

@@ -13,6 +13,8 @@ one streaming micro-batch) and writes every sink from a single parse:
 ``deliver_enriched_batch`` does the same with media copies and service
 calls; the call results are written to a staging table first, so each call
 happens once even though several sinks and branches read them.
+
+Both deliver to files, or to the real systems that ``Systems`` names.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from docferry.operators import enrich as X
 from docferry.operators import envelopes as E
 from docferry.operators import media as M
 from docferry.operators import routing as R
-from docferry.operators.bulk_index import WRITTEN, StandInCluster, deliver
+from docferry.operators.bulk_index import WRITTEN, StandInCluster
 from docferry.operators.documents import field_text
 from docferry.operators.feed_health import latest_commits
 from docferry.operators.services import Services, stand_in_services
@@ -37,6 +39,7 @@ from docferry.operators.web_media import StandInWeb, copy_media
 from docferry.plans import feed
 from docferry.session import exists, prepare, work_dir
 from docferry.sinks.files import IndexSink, RawArchive, RejectTable, TopicSink, batch_number, new_run
+from docferry.sinks.live import Systems, copy_over_web, deliver_documents, refused_documents, send_waiting
 from docferry.sources import landing as L
 
 log = logging.getLogger(__name__)
@@ -74,6 +77,10 @@ class Outputs:
     def staging(self) -> str:
         return self.root + "/staging"
 
+    @property
+    def transfers(self) -> str:
+        return self.root + "/transfers"
+
     @property
     def commits(self) -> str:
         return self.root + "/commits"
@@ -102,22 +109,36 @@ def _write_rejects(out: Outputs, rejects: DataFrame, batch_id: int) -> dict:
     return metrics
 
 
-def deliver_batch(records: DataFrame, out: Outputs, batch_id: int) -> dict:
+def _deliver(out: Outputs, batch_id: int, requests: DataFrame, messages: DataFrame, rejects: DataFrame,
+             systems: Systems) -> dict:
+    """Write or send a batch; what a search cluster refuses is rejected too."""
+    if systems.cluster:
+        answered = deliver_documents(requests, systems.cluster, f"{out.staging}/answers/_batch={batch_id}",
+                                     systems.bulk_size, systems.wait_s)
+        rejects = rejects.unionByName(refused_documents(answered))
+    else:
+        out.index.write(requests, batch_id)
+    metrics = _write_rejects(out, rejects, batch_id)
+    out.topic.write(messages, batch_id)
+    if systems.send:
+        send_waiting(requests.sparkSession, out.topic, systems.send)
+    return metrics
+
+
+def deliver_batch(records: DataFrame, out: Outputs, batch_id: int, systems: Systems = Systems()) -> dict:
     """Process one batch of deduplicated records into every sink."""
     classified = E.classify(L.decode_values(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out.archive.write(classified, batch_id)
         routed = R.fan_out(E.routing_split(classified))
-        metrics = _write_rejects(out, _reject_rows(classified, routed), batch_id)
-        out.index.write(R.index_requests(routed).drop("timestamp"), batch_id)
-        out.topic.write(R.topic_messages(routed), batch_id)
-        return metrics
+        return _deliver(out, batch_id, R.index_requests(routed).drop("timestamp"), R.topic_messages(routed),
+                        _reject_rows(classified, routed), systems)
     finally:
         classified.unpersist()
 
 
-def _locate(spark: SparkSession, events: DataFrame, blob_files: DataFrame, out: Outputs,
-            base: str) -> DataFrame:
+def _locate(spark: SparkSession, events: DataFrame, blob_files: DataFrame | None, out: Outputs, batch_id: int,
+            base: str, web) -> DataFrame:
     """Copy the events' media into the store; add image/video locations."""
     ev = R.with_media_flags(events)
     ev = ev.select("*", field_text(ev, "content").alias("content_text"),
@@ -128,21 +149,26 @@ def _locate(spark: SparkSession, events: DataFrame, blob_files: DataFrame, out:
     for m in ("image", "video"):
         paths.append(ev.where(F.col(f"has_{m}")).select(F.col(f"{m}_path_key").alias("path")))
     media_paths = paths[0].unionByName(paths[1]).select("path", F.concat(F.lit(base), "path").alias("url"))
-    stored = M.store_blobs(spark, media_paths, blob_files, out.blobs).select("path", "location")
+    if web:
+        stored = copy_over_web(media_paths, web, out.transfers, batch_id)
+    else:
+        stored = M.store_blobs(spark, media_paths, blob_files, out.blobs).select("path", "location")
     return X.with_locations(ev, stored)
 
 
-def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files: DataFrame,
+def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files: DataFrame | None,
                            out: Outputs, batch_id: int, services: Services | None = None,
-                           base: str = M.DEFAULT_BASE) -> dict:
-    """Process one batch with media copies and service enrichment."""
+                           base: str = M.DEFAULT_BASE, systems: Systems = Systems()) -> dict:
+    """Process one batch with media copies and service enrichment.
+
+    Media come from ``blob_files``, or over the web if ``systems`` can do that.
+    """
     classified = E.classify(L.decode_values(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out.archive.write(classified, batch_id)
         events = E.routing_split(classified)
         routed = R.fan_out(events)
-        metrics = _write_rejects(out, _reject_rows(classified, routed), batch_id)
-        located = _locate(spark, events, blob_files, out, base)
+        located = _locate(spark, events, blob_files, out, batch_id, base, systems.web)
         called = X.call_services(X.with_bodies(located), services or stand_in_services())
         stage = f"{out.staging}/_batch={batch_id}"
         called.drop("value_text").write.mode("overwrite").parquet(stage)
@@ -154,12 +180,10 @@ def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files:
             F.col("index_name").alias("_index"), F.lit(R.DOC_TYPE).alias("_type"),
             request_id(F.col("topic"), F.col("partition"), F.col("offset"), F.col("branch")).alias("_id"),
             F.col("data").alias("_source"), "errors")
-        out.index.write(index_rows, batch_id)
         messages = rows.where(F.col("sink") == "topic").select(
             "topic", "partition", "offset", "branch", F.lit(R.OUTPUT_TOPIC).alias("destination"),
             R.video_payload(F.col("index_name"), F.col("data")).alias("payload"), "errors")
-        out.topic.write(messages, batch_id)
-        return metrics
+        return _deliver(out, batch_id, index_rows, messages, _reject_rows(classified, routed), systems)
     finally:
         classified.unpersist()
 
@@ -289,15 +313,11 @@ def bulk_index_delivery(spark: SparkSession, tables_dir: str, out_dir: str | Non
     prepare(spark)
     out, batch = _outputs(spark, out_dir, "bulk_index_delivery"), batch_number(new_run())
     stage = f"{out.staging}/_batch={batch}"
-    deliver(feed.index_requests(spark, tables_dir), cluster or StandInCluster(), size,
-            wait_s=1.0 if cluster else 0.0).write.parquet(stage)
-    answered = spark.read.parquet(stage)
-    written = F.col("status").isin(*WRITTEN)
+    answered = deliver_documents(feed.index_requests(spark, tables_dir), cluster or StandInCluster(), stage, size,
+                                 1.0 if cluster else 0.0)
     if cluster is None:
-        out.index.write(answered.where(written), batch)
-    out.rejects.write(answered.where(~written).select(
-        "topic", "partition", "offset", "branch", F.concat(F.lit("status "), "status").alias("reason"),
-        F.col("_source").alias("value")), batch)
+        out.index.write(answered.where(F.col("status").isin(*WRITTEN)), batch)
+    out.rejects.write(refused_documents(answered), batch)
     return answered.drop("_type", "_source")
 
 

@@ -15,6 +15,7 @@ batch.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from docferry.operators.services import Services, stand_in_services
 from docferry.plans.jobs import Outputs, deliver_batch, deliver_enriched_batch, delivered
 from docferry.session import prepare, work_dir
 from docferry.sinks.files import batch_number, new_run
+from docferry.sinks.live import Systems
 from docferry.sources.landing import IDENTITY, RECORD_SCHEMA, read_table, records
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,19 +65,22 @@ def run_of(spark: SparkSession, checkpoint: str) -> int:
 
 def start(spark: SparkSession, source: DataFrame, out: Outputs, checkpoint: str,
           trigger: dict, name: str | None = None, services: Services | None = None,
-          blob_files: DataFrame | None = None) -> StreamingQuery:
-    """Start the job: every micro-batch is delivered once.
+          blob_files: Callable[[], DataFrame] | DataFrame | None = None, systems: Systems = Systems()) -> StreamingQuery:
+    """Start the job: every micro-batch is delivered once, to files or to ``systems``.
 
-    With ``services``, each is enriched first; its media come from
-    ``blob_files``.
+    With ``services``, each is enriched first; its media come from ``blob_files``.  A
+    table that is opened once doesn't see later files, so a stream that runs on needs a
+    function that opens it: each micro-batch calls it.
     """
     run = run_of(spark, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if services:
-            deliver_enriched_batch(batch.sparkSession, records(batch), blob_files, out, batch_number(run, batch_id), services)
+            files = blob_files() if callable(blob_files) else blob_files
+            deliver_enriched_batch(batch.sparkSession, records(batch), files, out, batch_number(run, batch_id), services,
+                                   systems=systems)
         else:
-            deliver_batch(records(batch), out, batch_number(run, batch_id))
+            deliver_batch(records(batch), out, batch_number(run, batch_id), systems)
 
     writer = (source.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint)
@@ -86,7 +91,7 @@ def start(spark: SparkSession, source: DataFrame, out: Outputs, checkpoint: str,
 
 
 def run_to_end(spark: SparkSession, path: str, out: Outputs, checkpoint: str, max_files: int | None = None,
-               services: Services | None = None, blob_files: DataFrame | None = None) -> None:
+               services: Services | None = None, blob_files: Callable[[], DataFrame] | None = None) -> None:
     """Process everything present now, then stop (trigger availableNow)."""
     q = start(spark, landing_stream(spark, path, max_files), out, checkpoint, {"availableNow": True},
               services=services, blob_files=blob_files)
@@ -108,7 +113,7 @@ def enriched_cdc_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """The whole job as a stream that enriches each record as it arrives."""
     out = Outputs(out_dir or work_dir(spark, "enriched_cdc_stream"))
     run_to_end(spark, landing_path(tables_dir), out, out.root + "/checkpoint", max_files,
-               services or stand_in_services(), read_table(spark, tables_dir, "blob_files"))
+               services or stand_in_services(), lambda: read_table(spark, tables_dir, "blob_files"))
     return delivered(spark, out)
 
 

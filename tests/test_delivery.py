@@ -1,19 +1,30 @@
 """Bulk index requests, web copies, and streams made from broker options."""
 
 import hashlib
+import io
 import json
+import os
+import sys
 import uuid
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 
 from docferry.operators import bulk_index as B
 from docferry.operators import web_media as W
+from docferry.operators.services import HttpService
 from docferry.plans import feed, jobs, media
+from docferry.sinks import live
 from docferry.sinks.files import IndexSink
+from docferry.sinks.live import Systems
 from docferry.sources import broker
 from docferry.streaming import jobs as streaming
 
+# The made-up systems below travel to the Python workers with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def expected_answer(index, doc_id):
     if any(c in ' ,\\/*?"<>|#' or "A" <= c <= "Z" for c in index) or index[0] in "_-+":
@@ -48,9 +59,10 @@ def test_bulk_requests_keep_their_size(spark, sf001, scratch):
     assert documents == {r._id: r._source for r in answered} == {r._id: r._source for r in requests.collect()}
 
 
-def test_busy_documents_are_given_up_at_last():
+def test_a_cluster_that_stays_busy_fails_the_batch():
     row = {"_index": "i", "_type": "docs", "_id": "1", "_source": "{}"}
-    B.send_all([row], lambda lines: [429], wait_s=0, most_tries=3)
+    with pytest.raises(B.ClusterUnavailable):
+        B.send_all([row], lambda lines: [429], wait_s=0, most_tries=3)
     assert (row["status"], row["attempts"]) == (429, 3)
     with pytest.raises(RuntimeError):
         B.send_all([row], lambda lines: [], wait_s=0, most_tries=3)
@@ -116,3 +128,114 @@ def test_job_runs_on_a_stream_made_from_options(spark, scratch):
     finally:
         query.stop()
     assert jobs.delivered(spark, out).where("destination = 'i'").count() > 0
+
+
+class FolderCluster:
+    """A made-up cluster that keeps documents as files, unless its folder says that it is down."""
+
+    def __init__(self, root):
+        self.root = root
+        os.makedirs(root)
+
+    def __call__(self, lines):
+        if os.path.exists(self.root + "/down"):
+            return [503] * (len(lines) // 2)
+        for action, source in zip(lines[::2], lines[1::2]):
+            with open(f"{self.root}/{json.loads(action)['index']['_id']}", "w") as out:
+                out.write(source)
+        return [400 if i % 7 == 6 else 201 for i in range(len(lines) // 2)]
+
+
+def test_an_outage_stops_the_stream_and_a_restart_finishes(spark, sf001, scratch):
+    """Documents go to a cluster and messages to a broker; both fail at first."""
+    cluster, sent = FolderCluster(scratch + "/cluster"), []
+
+    def send(messages):
+        sent.append([bytes(r.value) for r in messages.collect()])
+        if len(sent) == 1:
+            raise OSError("the broker went away")
+
+    def run():
+        out = jobs.Outputs(scratch + "/out")
+        systems = Systems(cluster=cluster, send=send, wait_s=0.0)
+        query = streaming.start(spark, streaming.landing_stream(spark, streaming.landing_path(sf001)), out,
+                                scratch + "/checkpoint", {"availableNow": True}, systems=systems)
+        query.awaitTermination()
+        return out
+
+    open(scratch + "/cluster/down", "w").close()
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert os.listdir(scratch + "/cluster") == ["down"] and not sent
+    os.remove(scratch + "/cluster/down")
+    with pytest.raises(StreamingQueryException):
+        run()
+    out = run()
+    requests = {r._id: r._source for r in feed.index_requests(spark, sf001).collect()}
+    assert {i: open(f"{scratch}/cluster/{i}").read() for i in os.listdir(scratch + "/cluster")} == requests
+    messages = [bytes(r.value) for r in jobs.topic_sink(spark, sf001).collect()]
+    assert len(sent) == 2 and sorted(sent[0]) == sorted(sent[1]) == sorted(messages)
+    assert out.rejects.read(spark).where("reason = 'status 400'").count() > 0
+    live.send_waiting(spark, out.topic, send)
+    assert len(sent) == 2
+
+
+class FolderWeb:
+    """Made-up web interfaces that note each download."""
+
+    def __init__(self, root):
+        self.root = root
+
+    def get(self, url, held):
+        open(f"{self.root}/get-{uuid.uuid4().hex}", "w").close()
+        return (404, None) if "9" in url.rsplit("/", 1)[-1] else (200, b"bytes")
+
+    def post(self, path, content_type, body):
+        return 200, "store/" + hashlib.sha256(path.encode()).hexdigest()
+
+
+def test_the_enriched_job_copies_media_over_the_web_once(spark, sf001, scratch):
+    from docferry.sources.landing import load_records
+
+    out, web = jobs.Outputs(scratch + "/out"), FolderWeb(scratch)
+    for batch in (0, 1):
+        jobs.deliver_enriched_batch(spark, load_records(spark, sf001), None, out, batch, systems=Systems(web=web))
+        downloads = len([f for f in os.listdir(scratch) if f.startswith("get-")])
+        if batch == 0:
+            first = downloads
+    paths = {r.path for r in media.rebase_paths(spark, sf001).collect()}
+    missing = sum("9" in quote(p).rsplit("/", 1)[-1] for p in paths)
+    assert first == len(paths) and downloads == first + missing
+    images = [json.loads(r.payload) for r in jobs.delivered(spark, out).where("branch = 'image'").collect()]
+    assert any("image_path" in d for d in images)
+    assert all(d["image_path"].startswith("store/") for d in images if "image_path" in d)
+
+
+class KeptConnection:
+    """A made-up connection that answers with how often it was used; the server closes it after three requests."""
+
+    made = []
+
+    def __init__(self, *where):
+        self.used = 0
+        self.made.append(where)
+
+    def request(self, method, target, body, headers):
+        self.used += 1
+        if self.used > 3:
+            raise ConnectionResetError
+
+    def getresponse(self):
+        answer = io.BytesIO(str(self.used).encode())
+        answer.status, answer.headers = 200, {}
+        return answer
+
+    def close(self):
+        pass
+
+
+def test_calls_share_a_connection():
+    KeptConnection.made.clear()
+    service = HttpService("face", "http://faces.test:81/find", connector=KeptConnection)
+    assert [service("{}").text for _ in range(7)] == list("1231231")
+    assert KeptConnection.made == [("http", "faces.test:81", 2.0)] * 3

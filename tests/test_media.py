@@ -1,7 +1,9 @@
 """Paths, blob fetching, the blob store round trip and file audits."""
 
 import datetime
+import glob
 import hashlib
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from docferry.operators import media as M
 from docferry.plans import media
 
 PATH_VECTORS = [
-    ("hdfs://127.0.0.1:8020/abc/test.txt", "/abc/test.txt", "test.txt"),
+    ("hdfs://files.test:8020/scans/page 1.txt", "/scans/page 1.txt", "page 1.txt"),
     ("hdfs://nn:8020/img/18020.jpg", "/img/18020.jpg", "18020.jpg"),
     ("hdfs://nn:9000/a.jpg", "/a.jpg", "a.jpg"),
     ("hdfs://nn:8020/a b.jpg", "/a b.jpg", "a b.jpg"),
@@ -114,3 +116,37 @@ def test_store_folders_resolve_as_spark_resolves_them(spark, scratch):
     for root in (f"{scratch}/plain", f"file:{scratch}/short", f"file://{scratch}/long"):
         assert M.BlobStore(root).put(copy).first().stored_size == 1
         assert spark.read.format("binaryFile").load(f"{root}/a").first().length == 1
+
+
+def test_a_second_batch_copies_only_what_is_new(spark, scratch):
+    # Made-up files; one changes and one is added between the batches.
+    def listing(files):
+        rows = [(f"hdfs://namenode:8020/m/{n}", datetime.datetime(2026, 3, day, tzinfo=datetime.timezone.utc), len(b), bytearray(b))
+                for n, (day, b) in files.items()]
+        return spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+
+    def written():
+        return {p: os.stat(p).st_ino for p in glob.glob(scratch + "/store/*/*")}
+
+    paths = M.with_paths(spark.createDataFrame([(f"/m/{n}",) for n in ("a", "b", "c", "..")], "uri string"))
+    store = M.BlobStore(scratch + "/store")
+    files = {"a": (1, b"one"), "b": (1, b"two"), "..": (1, b"climbs"), "unused": (1, b"x")}
+    M.store_blobs(spark, paths, listing(files), store)
+    before = written()
+    files |= {"b": (2, b"new"), "c": (2, b"three")}
+    got = {r.path: r.sha256 for r in M.store_blobs(spark, paths, listing(files), store).collect()}
+    assert got == {f"/m/{n}": hashlib.sha256(files[n][1]).hexdigest() for n in "abc"}
+    after = written()
+    assert len(before) == 2 and len(after) == 3 and sum(after.get(p) == i for p, i in before.items()) == 1
+    assert [r.path for r in M.refused_names(paths, listing(files)).collect()] == ["/m/.."]
+
+
+def test_unreferenced_bytes_cross_no_exchange(spark):
+    wanted = spark.range(500).selectExpr("concat('f', id * 3) url")
+    files = spark.range(3000).selectExpr("concat('f', id) path", "repeat('x', 10) content")
+    passed = {r.path for r in M.only_needed(files, "path", wanted, "url").collect()}
+    needed = {f"f{i * 3}" for i in range(500)}
+    assert needed <= passed and len(passed - needed) < 10
+    assert M.only_needed(files, "path", wanted.limit(0), "url").count() == 0
+    plan = M.only_needed(files, "path", wanted, "url")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
