@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docferry.llm.rows import keep_rows, text_key, text_of
 from docferry.llm.scratch import Scratch
+from docferry.session import exists
 
 
 class DigestIndex:
@@ -36,6 +37,8 @@ class DigestIndex:
                       PARTITIONED BY (batch)
                       CLUSTERED BY (digest) SORTED BY (digest) INTO {count} BUCKETS
                       LOCATION '{location}'""")
+        if exists(spark, location):  # this session may not know of the batches that earlier ones wrote
+            spark.catalog.recoverPartitions(self.table)
         self.buckets = count
 
     def rows(self) -> DataFrame:

@@ -23,6 +23,8 @@ MARK = "▁"
 #: is written as its bytes.
 UNKNOWN_PENALTY = 10.0
 _CELLS = 1 << 20
+#: Words of more characters are cut where that changes nothing.
+LONG_WORD = 64
 _LITERAL = np.uint64(1 << 32)
 
 
@@ -104,7 +106,7 @@ def segment(points: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray,
         scores[n - 1, :, n - 1:] = np.where(hit, pieces.scores[place], -np.inf)
         found[n - 1, :, n - 1:] = np.where(hit, pieces.ids[place], -1)
     scores[0][found[0] < 0] = pieces.unknown
-    best = np.full((reach + length, rows), -np.inf, np.float32)
+    best = np.full((reach + length, rows), -np.inf)
     best[reach - 1] = 0
     back = np.zeros((length, rows), np.int64)
     for end in range(length):
@@ -124,6 +126,36 @@ def segment(points: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray,
     return row[order], start[order], piece[order]
 
 
+def cut_long_words(points: np.ndarray, begins: np.ndarray, sizes: np.ndarray,
+                   pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, size and word of stretches that can be segmented on their own.
+
+    Text without spaces is one long word.  Where no piece lies across two of its
+    characters, every way to segment it has a border, so it can be cut there.
+    """
+    long = np.flatnonzero(sizes > LONG_WORD)
+    if not len(long):
+        return begins, sizes, np.arange(len(sizes))
+    at = ragged(begins[long], sizes[long])
+    own, hashes = points[at], np.zeros(len(at), np.uint64)
+    across = np.zeros(len(at) + 1, np.int64)
+    for n in range(1, min(pieces.longest, len(own)) + 1):
+        hashes = mixed(hashes[:len(own) - n + 1] + own[n - 1:] + np.uint64(1))
+        if n > 1:
+            hit = np.flatnonzero(pieces.keys[np.minimum(np.searchsorted(pieces.keys, hashes), len(pieces.keys) - 1)] == hashes)
+            across[hit + 1] += 1
+            across[hit + n] -= 1
+    free = np.cumsum(across)[:-1] == 0
+    free[np.cumsum(sizes[long]) - sizes[long]] = True
+    starts = np.flatnonzero(free)
+    short = np.flatnonzero(sizes <= LONG_WORD)
+    word = np.concatenate((short, np.repeat(long, sizes[long])[starts]))
+    begin = np.concatenate((begins[short], at[starts]))
+    size = np.concatenate((sizes[short], np.diff(np.append(starts, len(at)))))
+    order = np.argsort(begin, kind="stable")
+    return begin[order], size[order], word[order]
+
+
 def encode_words(words: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words end to end, and how many each word has."""
     text = [w.decode("utf-8", "replace") for w in words.to_pylist()]
@@ -133,7 +165,7 @@ def encode_words(words: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     # piece may match it, so it is written as bytes and comes back unchanged.
     points[points == ord(MARK)] |= _LITERAL
     points[points == 0x20] = ord(MARK)
-    begins = np.cumsum(sizes) - sizes
+    begins, sizes, parent = cut_long_words(points, np.cumsum(sizes) - sizes, sizes, pieces)
     order = np.argsort(sizes, kind="stable")
     words_of, ids_of, at = [], [], 0
     while at < len(order):
@@ -157,7 +189,7 @@ def encode_words(words: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarra
     if not words_of:
         return np.zeros(0, np.int32), np.zeros(0, np.int64)
     word, ids = np.concatenate(words_of), np.concatenate(ids_of)
-    return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(text))
+    return ids[np.argsort(word, kind="stable")], np.bincount(parent[word], minlength=len(text))
 
 
 def encode_column(texts: pa.Array, pieces: Pieces) -> pa.Array:

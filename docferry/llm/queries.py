@@ -60,7 +60,7 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's importance weight, and whether the sample has it."""
     docs = read_table(spark, tables_dir, "documents")
     target = resampling.labelled_target(docs, read_table(spark, tables_dir, "labels"))
-    keyed, least = resampling.with_sampling_key(docs, target)
+    keyed, least = resampling.with_sampling_key(docs, target, columns=["doc_id"])
     return keyed.select("row.doc_id", "log_weight", "key", (F.col("key") >= least).alias("kept"))
 
 

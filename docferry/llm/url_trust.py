@@ -59,7 +59,9 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     suffixes = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> substring_index(host, '.', -i))")
     rule = F.concat(F.col("rules.host"), F.lit("/"), F.expr("substring(rules.path, 2)"))
     return (places.select("*", F.explode(suffixes).alias("zone")).alias("places")
-            .join(rules.alias("rules"), (F.col("zone") == F.col("rules.host"))
+            # The rules come from a list that the driver holds.  Sent to the places, they
+            # need no shuffle by zone, where one like ``com`` has most hosts.
+            .join(F.broadcast(rules).alias("rules"), (F.col("zone") == F.col("rules.host"))
                   & F.col("places.path").startswith(F.col("rules.path")))
             .groupBy("places.host", "places.path")
             .agg(F.max_by(F.struct("action", rule.alias("rule")), F.struct(F.length(rule), rule, "action")).alias("best"))

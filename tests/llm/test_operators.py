@@ -6,6 +6,8 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -77,6 +79,22 @@ def test_exact_dedup_remembers_earlier_batches(spark, docs):
     assert Counter(again) == Counter(kept[1])
 
 
+def test_exact_dedup_remembers_in_a_new_process(spark, tmp_path):
+    """Batches of another session, which has no catalog in common, count too."""
+    script = """
+import sys
+from docferry.llm import exact_dedup
+from docferry.session import build_session
+spark = build_session(master="local[2]", shuffle_partitions=2)
+docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "doc_id long, text string")
+index = exact_dedup.DigestIndex(spark, sys.argv[1] + "/index")
+print("kept", exact_dedup.drop_copies(docs, index, sys.argv[2]).count())
+"""
+    kept = [subprocess.run([sys.executable, "-c", script, str(tmp_path), batch], capture_output=True, text=True, check=True,
+                           cwd=tmp_path, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).stdout for batch in ("one", "two")]
+    assert [k.split()[-1] for k in kept] == ["2", "0"]
+
+
 def test_simhash_groups_equal_all_pairs(spark, docs, rows, empty, monkeypatch):
     def print_of(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -217,6 +235,33 @@ def test_pieces_have_the_best_score_and_decode(spark, docs, rows):
         assert total(own) >= total(plain.encode(text)) - 0.01
 
 
+def best_score(text, vocabulary):
+    """The best sum of scores of all ways to cut a text, one character after another."""
+    score = dict(zip(vocabulary.keys.tolist(), vocabulary.scores.astype(float).tolist()))
+    points = [ord("▁"), *map(ord, text)]
+    best = [0.0]
+    for end in range(1, len(points) + 1):
+        value, options = np.zeros(1, np.uint64), []
+        for start in range(max(0, end - vocabulary.longest), end):
+            key = int(pieces._key(np.array([points[start:end]], np.uint64)))
+            if key in score or start == end - 1:
+                options.append(best[start] + score.get(key, vocabulary.unknown))
+        best.append(max(options))
+    return best[-1]
+
+
+@pytest.mark.parametrize("alphabet", ["abcdeinorst", "的一是不了人我在有他这中大来上国", "aあиñ", "a"])
+def test_long_text_without_spaces_gets_the_best_pieces(alphabet):
+    vocabulary = queries.load_vocabulary()
+    score = dict(zip(vocabulary.ids.tolist(), vocabulary.scores.tolist()))
+    text = "".join(random.Random(4).choices(alphabet, k=1500))
+    column = pa.array([text, "short " + text, None, text[:64], text[:65]])
+    ids = pieces.encode_column(column.fill_null(""), vocabulary)
+    assert pieces.decode_column(ids, vocabulary).to_pylist() == [(t or "").encode().decode() for t in column.to_pylist()]
+    if all(c.isascii() for c in alphabet):  # other characters may be written as bytes, which have no score of their own
+        assert sum(score[i] for i in ids[0].as_py()) == pytest.approx(best_score(text, vocabulary), abs=1e-3)
+
+
 def test_elias_fano_finds_what_it_holds():
     rng = np.random.default_rng(0)
     for n, universe in ((0, 5), (1, 1), (5, 1 << 62), (1000, 1000), (70000, 1 << 62), (5000, 3000)):
