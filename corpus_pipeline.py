@@ -8,6 +8,7 @@ the rest is mixed to source weights and encoded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docferry.llm import exact_dedup, mixing, pieces, queries, resampling, simhash
 from docferry.llm.scratch import Scratch
@@ -37,8 +38,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The piece ids of each document."""
-    return pieces.encode_documents(docs, queries.load_vocabulary())
+    """The piece ids of each document, and the checksum of the text they decode to."""
+    vocabulary = queries.load_vocabulary()
+    decoded = pieces.decode_documents(pieces.encode_documents(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", "ids", "n_pieces", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -46,7 +49,7 @@ STAGES = [
     ("exact dedup", drop_exact_copies),
     ("SimHash near-dedup", drop_near_copies),
     ("mixing sources to target weights", mix_sources),
-    ("SentencePiece encoding", encode_pieces),
+    ("SentencePiece encoding and decoding", encode_pieces),
 ]
 
 
