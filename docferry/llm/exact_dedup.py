@@ -63,7 +63,8 @@ def label_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
 
     Texts are equal when their UTF-8 bytes are; a null text counts as empty.
     Of equal texts, the one already in the index stays, else the largest
-    doc_id of the batch (null only if all are null).  Rows that repeat both
+    doc_id of the batch (null only if all are null).  A text that an earlier batch
+    brought is not kept again, even from a document with the same doc_id.  Rows that repeat both
     doc_id and text get the same answer.  An empty batch gives no rows.
 
     Columns: doc_id, keep_id, group_size (equal texts in this batch), kept,
@@ -81,9 +82,9 @@ def label_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     # Written before the last join, so that both of its sides are shuffled and
     # Spark can split a digest that very many documents share.
     settled = scratch.store(groups.drop("keep_id").join(
-        index.rows().select("digest", "keep_id").hint("merge"), "digest"), "settled")
+        index.rows().select("digest", "keep_id", (F.col("batch") == batch).alias("fresh")).hint("merge"), "digest"), "settled")
     return digests.join(settled, "digest").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", "group_size", (F.col("fresh") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"), "text_key")
 
 

@@ -142,20 +142,23 @@ def with_sampling_key(docs: DataFrame, target: DataFrame, seed: int = 0,
                       columns: list[str] | None = None) -> tuple[DataFrame, float]:
     """``docs`` with struct ``row``, log_weight and key, and the least key sampled.
 
-    ``row`` has the given ``columns``, by default all.  ``target`` holds texts of the
-    wanted kind.  The sample is as large as the number of documents that may belong to
-    the target (``LEAST_LOG_WEIGHT``); rows that tie with its last one are in it.  A
-    null text counts as empty, and an empty text has weight 1.  Without documents
-    nothing is sampled.
+    ``row`` has the given ``columns``, by default all; with few, no text is weighed
+    twice.  ``target`` holds texts of the wanted kind.  The sample is as large as the
+    number of documents that may belong to the target (``LEAST_LOG_WEIGHT``); rows that
+    tie with its last one are in it.  A null text counts as empty, and an empty text has
+    weight 1.  Without documents nothing is sampled.
     """
     ratios = log_ratios(count_features(target), count_features(docs))
     weighed = docs.select(F.struct(*[docs[f"`{c}`"] for c in columns or docs.columns]).alias("row"),
                           log_weight(text_of(docs), ratios).alias("log_weight"), gumbel(docs, seed).alias("noise"))
-    # Written, so that no text is weighed twice.
-    keyed = Scratch(docs.sparkSession, "resampling").store(
-        weighed.select("row", "log_weight", (F.col("log_weight") + F.col("noise")).alias("key")), "keys")
-    size = keyed.where(F.col("log_weight") >= LEAST_LOG_WEIGHT).count()
-    return keyed, kth_largest(keyed.select("key"), size) if size else math.inf
+    keyed = weighed.select("row", "log_weight", (F.col("log_weight") + F.col("noise")).alias("key"))
+    scratch = Scratch(docs.sparkSession, "resampling")
+    if columns:
+        keyed = keys = scratch.store(keyed, "keys")
+    else:  # whole rows are weighed again where they are used, rather than written with their texts
+        keys = scratch.store(keyed.select("log_weight", "key"), "keys")
+    size = keys.where(F.col("log_weight") >= LEAST_LOG_WEIGHT).count()
+    return keyed, kth_largest(keys.select("key"), size) if size else math.inf
 
 
 def resample(docs: DataFrame, target: DataFrame, seed: int = 0) -> DataFrame:
