@@ -226,17 +226,22 @@ def decode_column(ids: pa.Array, pieces: Pieces) -> pa.Array:
     return strings(data[kept], moved).cast(pa.large_string())
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """doc_id, ids and n_pieces for every row; a null text counts as empty."""
+def encode_documents(docs: DataFrame, pieces: Pieces, with_text: bool = False) -> DataFrame:
+    """doc_id, ids and n_pieces for every row; a null text counts as empty.
+
+    ``with_text`` adds the text that the ids decode to, in the same pass.
+    """
+    names = ["doc_id", "ids", "n_pieces"] + ["text"] * with_text
 
     def encode(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", (1 if with_text else 4) << 20):
             ids = encode_column(batch.column("text"), pieces)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, ids.value_lengths()], ["doc_id", "ids", "n_pieces"])
+            columns = [batch.column("doc_id"), ids, ids.value_lengths()]
+            yield pa.RecordBatch.from_arrays(columns + ([decode_column(ids, pieces).cast(pa.string())] if with_text else []), names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select(docs["doc_id"].alias("doc_id"), text_of(docs).alias("text")).mapInArrow(
-        encode, f"doc_id {kind}, ids array<int>, n_pieces int")
+        encode, f"doc_id {kind}, ids array<int>, n_pieces int" + ", text string" * with_text)
 
 
 def decode_documents(coded: DataFrame, pieces: Pieces) -> DataFrame:
