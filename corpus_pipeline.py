@@ -39,9 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The piece ids of each document, and the checksum of the text they decode to."""
-    vocabulary = queries.load_vocabulary()
-    decoded = pieces.decode_documents(pieces.encode_documents(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "ids", "n_pieces", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    coded = pieces.encode_documents(docs, queries.load_vocabulary(), with_text=True)
+    return coded.select("doc_id", "ids", "n_pieces", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
