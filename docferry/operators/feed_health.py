@@ -170,11 +170,22 @@ def fold_changes(changes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("changes"))
 
 
-def unapplied(changes: DataFrame, ends: DataFrame) -> DataFrame:
-    """Changes beyond the last offset already merged, per topic and partition."""
-    ends = ends.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"), "end")
-    return changes.join(ends, (F.col("order.topic") == F.col("_t")) & (F.col("order.partition") == F.col("_p")), "left").where(
-        F.col("end").isNull() | (F.col("order.offset") > F.col("end"))).drop("_t", "_p", "end")
+def offset_bits(records: DataFrame) -> DataFrame:
+    """Which offsets there are, as one bitmap for every 64 in a row."""
+    bit = F.pmod("offset", F.lit(64)).cast("int")
+    return records.select("topic", "partition", F.floor(F.col("offset") / 64).alias("word"), F.expr("1L").alias("one"),
+                          bit.alias("bit")).groupBy("topic", "partition", "word").agg(
+        F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits"))
+
+
+def unapplied(changes: DataFrame, merged: DataFrame) -> DataFrame:
+    """Changes whose offset is not in ``merged`` (rows of ``offset_bits``)."""
+    known = merged.groupBy("topic", "partition", "word").agg(F.bit_or("bits").alias("bits")).select(
+        F.struct("topic", "partition", "word").alias("known"), "bits")
+    own = F.struct("order.topic", "order.partition", F.floor(F.col("order.offset") / 64).alias("word"))
+    bit = F.pmod(F.col("order.offset"), F.lit(64)).cast("int")
+    return changes.withColumn("own", own).withColumn("bit", bit).join(known, F.col("own") == F.col("known"), "left").where(
+        F.expr("bits IS NULL OR getbit(bits, bit) = 0")).drop("own", "bit", "known", "bits")
 
 
 def merge_row_state(state: DataFrame | None, folded: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 All reports are single aggregations with partial (map-side) aggregation, so a
 hot topic or index collapses to one partial row per task before the shuffle.
+Where a report takes landed copies, it reduces each record to a few small columns
+first; copies are then equal rows, and ``distinct`` removes them.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ def _routing_columns(classified: DataFrame) -> DataFrame:
     doc = F.col("doc")
     name = J.scalar_text(doc[ROUTING_KEY])
     return classified.select(
-        "topic", "status",
+        "topic", "partition", "offset", "status",
         acc.alias("acc"),
         (acc & F.map_contains_key(doc, "content")).alias("t"),
         (acc & F.map_contains_key(doc, "image")).alias("i"),
         (acc & F.map_contains_key(doc, "video")).alias("v"),
-        (name.isNotNull() & (name != "")).alias("routable"))
+        (name.isNotNull() & (name != "")).alias("routable")).distinct()
 
 
 def feed_accounting(classified: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def index_doc_counts(requests: DataFrame) -> DataFrame:
     Records are counted exactly by first grouping on (index, record), a
     shuffle keyed by the record identity, which a hot index cannot skew.
     """
-    per_record = requests.groupBy("_index", "topic", "partition", "offset").agg(
+    per_record = requests.select("_index", "topic", "partition", "offset", "branch").distinct().groupBy("_index", "topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(_flag(F.col("branch") == "text")).alias("nt"),
         F.sum(_flag(F.col("branch") == "image")).alias("ni"))
@@ -103,7 +105,8 @@ def utc_hour(ts: Column) -> Column:
 
 
 def hourly_index_throughput(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("_index", utc_hour(F.col("timestamp")).alias("hour")).agg(
+    hours = requests.select("_index", "topic", "partition", "offset", "branch", utc_hour(F.col("timestamp")).alias("hour"))
+    return hours.distinct().groupBy("_index", "hour").agg(
         F.count(F.lit(1)).alias("requests"))
 
 
@@ -160,9 +163,10 @@ def op_mix_by_table(parsed: DataFrame) -> DataFrame:
     """Change records per (source db, table, op), over parsed objects."""
     v = F.col("_v")
     objs = parsed.where(v.isNotNull()).select(
+        "topic", "partition", "offset",
         F.try_variant_get(v, "$.source.db", "string").alias("db"),
         F.try_variant_get(v, "$.source.table", "string").alias("table_name"),
-        F.try_variant_get(v, "$.op", "string").alias("op"))
+        F.try_variant_get(v, "$.op", "string").alias("op")).distinct()
     return objs.groupBy("db", "table_name", "op").agg(F.count(F.lit(1)).alias("records"))
 
 

@@ -17,13 +17,15 @@ from docferry.session import prepare
 from docferry.sources import landing as L
 
 
-def decoded_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decoded_records(spark: SparkSession, tables_dir: str, copies: bool = False) -> DataFrame:
+    """Records as text.  With ``copies``, callers remove landed copies themselves,
+    once only a few small columns are left to shuffle."""
     prepare(spark)
-    return L.decode_values(L.load_records(spark, tables_dir))
+    return L.decode_values(L.read_landing(spark, tables_dir) if copies else L.load_records(spark, tables_dir))
 
 
-def classified_records(spark: SparkSession, tables_dir: str, unwrap: bool = False) -> DataFrame:
-    return E.classify(decoded_records(spark, tables_dir), unwrap=unwrap)
+def classified_records(spark: SparkSession, tables_dir: str, unwrap: bool = False, copies: bool = False) -> DataFrame:
+    return E.classify(decoded_records(spark, tables_dir, copies), unwrap=unwrap)
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:

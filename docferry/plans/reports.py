@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docferry.functions import json as J
 from docferry.functions.paths import folder_name
 from docferry.functions.plan import fence
+from docferry.operators import envelopes as E
 from docferry.operators import feed_health as H
 from docferry.operators import index_state as I
 from docferry.operators import reports as RP
@@ -19,9 +20,9 @@ from docferry.session import exists, prepare, work_dir
 from docferry.sources import landing as L
 
 
-def _requests_with_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _requests_with_doc(spark: SparkSession, tables_dir: str, copies: bool = False) -> DataFrame:
     """Index requests keeping the document map, timestamp and content text."""
-    routed = feed.routed(spark, tables_dir)
+    routed = R.fan_out(E.routing_split(feed.classified_records(spark, tables_dir, copies=copies)))
     rows = R.index_bound(routed).where(
         F.col("index_name").isNotNull() & (F.col("index_name") != ""))
     return rows.select(
@@ -30,14 +31,14 @@ def _requests_with_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
         field_text(rows, "content").alias("content_text"))
 
 
-def _parsed(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
-    decoded = feed.decoded_records(spark, tables_dir)
+def _parsed(spark: SparkSession, tables_dir: str, *extra: str, copies: bool = False) -> DataFrame:
+    decoded = feed.decoded_records(spark, tables_dir, copies)
     return fence(decoded.select("topic", "partition", "offset", *extra,
                                 J.parse_object(F.col("value_text")).alias("_v")))
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.reject_reason_counts(feed.classified_records(spark, tables_dir))
+    return RP.reject_reason_counts(feed.classified_records(spark, tables_dir, copies=True))
 
 
 def rejected_value_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,15 +47,15 @@ def rejected_value_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.feed_accounting(feed.classified_records(spark, tables_dir))
+    return RP.feed_accounting(feed.classified_records(spark, tables_dir, copies=True))
 
 
 def index_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.index_doc_counts(_requests_with_doc(spark, tables_dir))
+    return RP.index_doc_counts(_requests_with_doc(spark, tables_dir, copies=True))
 
 
 def hourly_index_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.hourly_index_throughput(_requests_with_doc(spark, tables_dir))
+    return RP.hourly_index_throughput(_requests_with_doc(spark, tables_dir, copies=True))
 
 
 def approx_distinct_rows_per_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def document_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def op_mix_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.op_mix_by_table(_parsed(spark, tables_dir))
+    return RP.op_mix_by_table(_parsed(spark, tables_dir, copies=True))
 
 
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,23 +110,20 @@ def cdc_latest_row_state(spark: SparkSession, tables_dir: str, state_dir: str |
     """Merge all new changes into the state table and return the live rows.
 
     The table lies under ``state_dir`` (a new folder when not given), one
-    version for each merge.  A version counts once its ``ends`` are written:
-    the last offset merged for each topic and partition.  Records up to there
-    are skipped, so merging a slice of the feed again changes nothing.
+    version for each merge.  A version counts once it has written which offsets it
+    merged.  Those are skipped later, so merging a slice of the feed again changes
+    nothing, and slices may come in any order.
     """
     state_dir, version = state_dir or work_dir(spark, "row_state"), 0
-    while exists(spark, f"{state_dir}/{version}/ends/_SUCCESS"):
+    while exists(spark, f"{state_dir}/{version}/merged/_SUCCESS"):
         version += 1
-    changes, existing, ends = row_changes(spark, tables_dir), None, None
+    changes, existing = row_changes(spark, tables_dir), None
     if version:
         existing = spark.read.parquet(f"{state_dir}/{version - 1}/rows")
-        ends = spark.read.parquet(f"{state_dir}/{version - 1}/ends")
-        changes = H.unapplied(changes, ends)
+        changes = H.unapplied(changes, spark.read.parquet(*[f"{state_dir}/{v}/merged" for v in range(version)]))
     rows = f"{state_dir}/{version}/rows"
     H.merge_row_state(existing, H.fold_changes(changes)).write.mode("overwrite").parquet(rows)
-    seen = changes.select("order.topic", "order.partition", F.col("order.offset").alias("end"))
-    (seen.unionByName(ends) if ends else seen).groupBy("topic", "partition").agg(F.max("end").alias("end")).write.mode(
-        "overwrite").parquet(f"{state_dir}/{version}/ends")
+    H.offset_bits(L.read_landing(spark, tables_dir)).write.mode("overwrite").parquet(f"{state_dir}/{version}/merged")
     return H.live_rows(spark.read.parquet(rows))
 
 

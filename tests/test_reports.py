@@ -195,3 +195,69 @@ def test_start_positions(spark, sf01):
     for r in rows:
         got = {(t, int(p)): o for t, ps in json.loads(r.starting_offsets).items() for p, o in ps.items()}
         assert got == {place: at.get((r.group_id, *place), -2) for place in places}
+
+
+def changes_of(path):
+    """Changes of upstream rows, in order, from the landing table without Spark."""
+    found = collections.defaultdict(list)
+    for r in model.load_records(path):
+        env = model.parse_object(model.text(r["value"]))
+        op = env and env.get("op")
+        if op not in ("c", "r", "u", "d"):
+            continue
+        image = env.get("before") if op == "d" else env.get("after")
+        image = model.parse_whole_object(image) if isinstance(image, str) and op != "d" else image
+        if not isinstance(image, dict) or type(image.get("id")) is not int:
+            continue
+        source = env.get("source") or {}
+        ts = env.get("ts_ms")
+        order = (ts is not None, ts or 0, r["topic"], r["partition"], r["offset"])
+        found[source.get("db"), source.get("table"), image["id"]].append((order, op, image))
+    return {k: sorted(v, key=lambda c: c[0]) for k, v in found.items()}
+
+
+def as_state(rows):
+    return {(r.db, r.table_name, r.row_id): (r.last_op, json.loads(r.doc), r.changes) for r in rows}
+
+
+def test_row_state_and_top_rows_equal_the_model(spark, sf01):
+    changes = changes_of(sf01 + "/cdc_records.parquet")
+    want = {k: (v[-1][1], v[-1][2], len(v)) for k, v in changes.items() if v[-1][1] != "d"}
+    assert as_state(reports.cdc_latest_row_state(spark, sf01).collect()) == want
+    text = lambda x: (x is not None, x or "")
+    ranked = sorted(changes, key=lambda k: (-len(changes[k]), text(k[0]), text(k[1]), k[2]))[:10]
+    got = [(r.db, r.table_name, r.row_id, r.changes) for r in reports.top_changed_rows(spark, sf01).orderBy("rank").collect()]
+    assert got == [(*k, len(changes[k])) for k in ranked]
+
+
+def test_slices_merge_in_any_order(spark, sf001, scratch):
+    """Late slices count, also those between offsets merged before; repeated ones don't."""
+    landed = spark.read.parquet(sf001 + "/cdc_records.parquet")
+    slices = []
+    for i, rule in enumerate(("offset % 3 = 1", "offset % 3 = 0", "offset % 3 = 2")):
+        slices.append(f"{scratch}/{i}")
+        landed.where(rule).write.parquet(slices[-1] + "/cdc_records.parquet")
+    for part in (slices[0], slices[1], slices[0], slices[2], sf001):
+        got = reports.cdc_latest_row_state(spark, part, state_dir=scratch + "/state").collect()
+    assert as_state(got) == as_state(reports.cdc_latest_row_state(spark, sf001).collect()) and got
+
+
+def test_operation_mix_and_hourly_throughput(spark, sf01):
+    mix, records = collections.Counter(), {}
+    for r in model.load_records(sf01 + "/cdc_records.parquet"):
+        records[r["topic"], r["partition"], r["offset"]] = r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        env = model.parse_object(model.text(r["value"]))
+        if env is not None:
+            source = env.get("source") or {}
+            mix[source.get("db"), source.get("table"), env.get("op")] += 1
+    assert {tuple(r)[:3]: r.records for r in reports.op_mix_by_table(spark, sf01).collect()} == mix
+    hours = collections.Counter((index, records[k[:3]]) for k, (index, *_) in model.feed(sf01 + "/cdc_records.parquet")["requests"].items())
+    assert {(r._index, r.hour): r.requests for r in reports.hourly_index_throughput(spark, sf01).collect()} == hours
+
+
+def test_copies_go_once_values_are_dropped(spark, sf001):
+    """Reports shuffle a few small columns of each record, never its value."""
+    for report in (reports.feed_accounting, reports.reject_reason_counts, reports.op_mix_by_table, reports.index_doc_counts,
+                   reports.hourly_index_throughput):
+        plan = report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in plan and "Sort [" not in plan, report.__name__

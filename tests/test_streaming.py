@@ -161,3 +161,25 @@ def test_no_record_stops_the_job(spark, scratch):
     landing_frame(spark, values).write.parquet(scratch + "/cdc_records.parquet")
     for got in (jobs.cdc_to_search_index(spark, scratch), streaming.cdc_stream_to_search_index(spark, scratch)):
         assert {r.destination: r.payload for r in got.collect()} == {n: f'{{"content":{deep},"n":1e999}}' for n in names}
+
+
+def test_topics_are_chosen_by_their_whole_name(spark, sf001, batch_result):
+    got = keyed(jobs.topic_pattern_source(spark, sf001, pattern=r"cdc[.]cms").collect())
+    assert got == {}
+    got = keyed(jobs.topic_pattern_source(spark, sf001, pattern=r"cdc[.]cms[.].*").collect())
+    assert got == {k: v for k, v in batch_result.items() if k[0].startswith("cdc.cms.")} and got
+
+
+def test_messages_and_archive_hold_what_the_feed_says(spark, sf001):
+    import model
+
+    m = model.feed(sf001 + "/cdc_records.parquet")
+    want = sorted(json.dumps([m["events"][k[:3]][0], m["events"][k[:3]][1]], sort_keys=True) for k in m["routed"] if k[3] == "video")
+    got = []
+    for r in jobs.topic_sink(spark, sf001).collect():
+        value = json.loads(bytes(r.value))
+        assert r.topic == "target-topic" and set(value) == {"indexName", "data"}
+        got.append(json.dumps([value["indexName"], json.loads(value["data"])], sort_keys=True))
+    assert sorted(got) == want
+    lines = {(r.topic, r.partition, r.offset): r.line for r in jobs.raw_tap(spark, sf001).collect()}
+    assert lines == {(r["topic"], r["partition"], r["offset"]): model.text(r["value"]) for r in model.load_records(sf001 + "/cdc_records.parquet")}
