@@ -185,7 +185,11 @@ def store_blobs(spark, paths: DataFrame, blobs: DataFrame, store: BlobStore) ->
     from the store.  Raises if any stored file differs from its source; the
     manifest then doesn't list what this call copied.
     """
-    wanted = paths.select("path", "url").dropDuplicates(["path"])
+    run = uuid.uuid4().hex
+    # Written, since finding the paths means parsing the feed and they are used several times.
+    listed_paths = f"{store.root}/.wanted/{run}"
+    paths.select("path", "url").dropDuplicates(["path"]).write.parquet(listed_paths)
+    wanted = spark.read.parquet(listed_paths)
     known = store.manifest(spark)
     if known is not None:
         # Sizes and times only: the bytes of the files stay unread.
@@ -195,7 +199,6 @@ def store_blobs(spark, paths: DataFrame, blobs: DataFrame, store: BlobStore) ->
         todo = wanted.join(same.select("path"), "path", "left_anti")
     else:
         todo = wanted
-    run = uuid.uuid4().hex
     written = f"{store.root}/.copies/{run}"
     store.put(planned_copies(todo, blobs)).write.parquet(written)
     copied = spark.read.parquet(written)
