@@ -81,6 +81,18 @@ def after_member(envelope: Column, key: str) -> Column:
     return member(envelope)
 
 
+def _inner_envelope(text: str) -> str:
+    top = _DECODER.raw_decode(text.lstrip(" \t\n\r"))[0]
+    inner = top.get("payload")
+    return compact(inner if isinstance(inner, dict) else top["schema"]["payload"])
+
+
+@F.pandas_udf(T.StringType())
+def inner_envelope(texts: pd.Series) -> pd.Series:
+    """The envelope that a wrapped one holds under payload or schema.payload."""
+    return texts.map(_inner_envelope, na_action="ignore")
+
+
 def _by_value(number: str) -> str:
     # Decimal's own normalize() rounds to 28 digits.
     sign, digits, exponent = Decimal(number).as_tuple()

@@ -102,11 +102,13 @@ def deliver(requests: DataFrame, cluster, size: int = 500, most_chars: int = 8 <
             most_tries: int = 8) -> DataFrame:
     """Index requests with each one's last ``status`` and how often it was sent.
 
+    An ``errors`` column, when present, is kept.
     A bulk request has at most ``size`` documents and, unless one alone is
     longer, ``most_chars`` of source.  Every action on the result sends again,
     so write it down first.  Ids are fixed: a repeated task changes nothing.
     """
     columns = ["topic", "partition", "offset", "branch", "_index", "_type", "_id", "_source"]
+    noted = ["errors"] if "errors" in requests.columns else []
 
     def run(batches):
         for batch in batches:
@@ -118,7 +120,7 @@ def deliver(requests: DataFrame, cluster, size: int = 500, most_chars: int = 8 <
                 group.append(row)
                 chars += len(row["_source"])
             send_all(group, cluster, wait_s, most_tries)
-            yield pd.DataFrame(rows, columns=[*columns, "status", "attempts"])
+            yield pd.DataFrame(rows, columns=[*columns, "status", "attempts", *noted])
 
-    return requests.select(*columns).mapInPandas(run, """topic string, partition int, offset long, branch string,
-        _index string, _type string, _id string, _source string, status int, attempts int""")
+    return requests.select(*columns, *noted).mapInPandas(run, """topic string, partition int, offset long, branch string,
+        _index string, _type string, _id string, _source string, status int, attempts int""" + ", errors array<string>" * len(noted))

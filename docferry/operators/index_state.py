@@ -6,7 +6,7 @@ these are plain equi-joins on a unique key: no key can be hot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions import json as J
@@ -52,6 +52,51 @@ def index_orphan_docs(requests: DataFrame, index_docs: DataFrame) -> DataFrame:
         "index_name", "doc_id", "version")
 
 
+#: Delays are ranked within spans of 2^23 microseconds (8.4 seconds).
+SPAN_BITS = 23
+
+
+def search_delays(requests: DataFrame, index_docs: DataFrame) -> DataFrame:
+    """Requests of each index, counted by how long they took to be searchable.
+
+    ``delay`` is null for requests that still wait (``waiting``, the first since
+    ``waiting_since``) and for documents written again since.
+    """
+    held = index_docs.select("index_name", "doc_id", "version", "indexed_at").dropDuplicates(["index_name", "doc_id"])
+    both = requests.join(held, (F.col("_index") == F.col("index_name")) & (F.col("_id") == F.col("doc_id")), "left")
+    waits = F.col("doc_id").isNull()
+    delay = F.when(F.col("version") == 1, F.unix_micros("indexed_at") - F.unix_micros("timestamp"))
+    return both.groupBy("_index", delay.alias("delay")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(waits, 1)).alias("waiting"),
+        F.min(F.when(waits, F.col("timestamp"))).alias("waiting_since"))
+
+
+def time_to_searchable(delays: DataFrame, percents: tuple[int, ...] = (50, 95)) -> DataFrame:
+    """Per index: requests that are searchable, those that wait, and exact
+    percentiles of the delay.
+
+    A large index can have very many delays.  The span that holds each percentile
+    is found from the spans' counts; only delays in it are ranked.
+    """
+    timed = delays.where(F.col("delay").isNotNull()).select(
+        "_index", "delay", "requests", F.shiftright("delay", SPAN_BITS).alias("span"))
+    spans = timed.groupBy("_index", "span").agg(F.sum("requests").alias("n"))
+    up_to = Window.partitionBy("_index").orderBy("span")
+    ranked = spans.select("*", F.sum("n").over(up_to).alias("reached"), F.sum("n").over(Window.partitionBy("_index")).alias("total"))
+    wanted = ranked.select("*", F.explode(F.array(*[F.lit(p) for p in percents])).alias("percent")).select(
+        "*", F.ceil(F.col("total") * F.col("percent") / 100).alias("rank")).where(
+        F.col("rank").between(F.col("reached") - F.col("n") + 1, F.col("reached"))).select(
+        "_index", "span", "percent", (F.col("rank") - F.col("reached") + F.col("n")).alias("rank"))
+    within = Window.partitionBy("_index", "span", "percent").orderBy("delay")
+    found = timed.join(wanted, ["_index", "span"]).select("*", F.sum("requests").over(within).alias("reached")).where(
+        F.col("reached") >= F.col("rank")).groupBy("_index").agg(*[
+            F.min(F.when(F.col("percent") == p, F.col("delay"))).alias(f"p{p}_us") for p in percents])
+    totals = delays.groupBy("_index").agg(
+        F.sum(F.col("requests") - F.col("waiting")).alias("searchable"), F.sum("waiting").alias("waiting"),
+        F.min("waiting_since").alias("waiting_since"))
+    return totals.join(found, "_index", "left")
+
+
 def index_upsert_merge(requests: DataFrame, index_docs: DataFrame) -> DataFrame:
     """The index after writing every request by id over the earlier state.
 

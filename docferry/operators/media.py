@@ -312,6 +312,30 @@ def media_reference_counts(paths: DataFrame, blobs: DataFrame) -> DataFrame:
     return joined.select("branch", "url", "rows", F.col("_blob_path").isNotNull().alias("exists"))
 
 
+def copies_to_retry(transfers: DataFrame) -> DataFrame:
+    """Paths whose copy failed after every success, from a log of transfers.
+
+    Runs may overlap, so only the end of each attempt decides; at equal times the
+    success wins.  A row that was logged twice counts once.
+    """
+    def succeeded(status: str) -> F.Column:
+        return F.coalesce(F.col(status).between(200, 299), F.lit(False))
+
+    attempts = transfers.select("path", "run_id", "finished_at", "get_status", "post_status", "location", "sha256").distinct()
+    copied = transfers.where(succeeded("post_status")).groupBy("path").agg(F.max("finished_at").alias("copied_at"))
+    failed = attempts.where(~succeeded("post_status")).join(copied, "path", "left").where(
+        F.col("copied_at").isNull() | (F.col("finished_at") > F.col("copied_at")))
+    # A run's attempts are added up first, so that counting runs needs no list of them.
+    by_run = failed.groupBy("path", "run_id").agg(
+        F.count(F.lit(1)).alias("failures"), F.min("finished_at").alias("first"),
+        F.max(F.struct("finished_at", succeeded("get_status").alias("downloaded"))).alias("last"))
+    return by_run.groupBy("path").agg(
+        F.sum("failures").alias("failures"), F.count(F.lit(1)).alias("runs"), F.min("first").alias("first_failed_at"),
+        F.max("last").alias("last")).select(
+        "path", F.when(F.col("last.downloaded"), "upload").otherwise("download").alias("failed_step"), "failures", "runs",
+        "first_failed_at", F.col("last.finished_at").alias("last_failed_at"))
+
+
 # Reference SQL (DuckDB dialect, tables registered under their names) that
 # states the same results directly; tests compare the operators with it.
 
@@ -343,3 +367,19 @@ FROM u LEFT JOIN blob_store_files f ON f.location = u.location
        LEFT JOIN blob_files b ON b.path = u.source_path
 WHERE f.content IS DISTINCT FROM b.content OR f.location IS NULL
 """
+
+COPIES_TO_RETRY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM media_transfers),
+open AS (
+    SELECT * FROM t
+    WHERE (post_status BETWEEN 200 AND 299) IS NOT TRUE
+      AND NOT EXISTS (SELECT 1 FROM t s WHERE s.path = t.path AND s.post_status BETWEEN 200 AND 299
+                                          AND s.finished_at >= t.finished_at)),
+ends AS (SELECT path, max(finished_at) AS last_failed_at FROM open GROUP BY path)
+SELECT path,
+       CASE WHEN bool_or(finished_at = last_failed_at AND coalesce(get_status BETWEEN 200 AND 299, false))
+            THEN 'upload' ELSE 'download' END AS failed_step,
+       count(*) AS failures, count(DISTINCT run_id) AS runs, min(finished_at) AS first_failed_at, last_failed_at
+FROM open JOIN ends USING (path)
+GROUP BY path, last_failed_at
+"""

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.ids import request_id
+from docferry.functions.spelling import inner_envelope
 from docferry.operators import enrich as X
 from docferry.operators import envelopes as E
 from docferry.operators import media as M
@@ -150,7 +151,7 @@ def _locate(spark: SparkSession, events: DataFrame, blob_files: DataFrame | None
         paths.append(ev.where(F.col(f"has_{m}")).select(F.col(f"{m}_path_key").alias("path")))
     media_paths = paths[0].unionByName(paths[1]).select("path", F.concat(F.lit(base), "path").alias("url"))
     if web:
-        stored = copy_over_web(media_paths, web, out.transfers, batch_id)
+        stored = copy_over_web(media_paths, web, out.transfers, batch_id, blob_files)
     else:
         stored = M.store_blobs(spark, media_paths, blob_files, out.blobs).select("path", "location")
     return X.with_locations(ev, stored)
@@ -161,7 +162,8 @@ def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files:
                            base: str = M.DEFAULT_BASE, systems: Systems = Systems()) -> dict:
     """Process one batch with media copies and service enrichment.
 
-    Media come from ``blob_files``, or over the web if ``systems`` can do that.
+    Media come from ``blob_files``, or over the web if ``systems`` can do that (its
+    stand-in takes them from ``blob_files`` too).
     """
     classified = E.classify(L.decode_values(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -188,9 +190,19 @@ def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files:
         classified.unpersist()
 
 
-def delivered(spark: SparkSession, out: Outputs) -> DataFrame:
-    """Everything the sinks hold, read back, one row per delivered key."""
-    docs = out.index.documents(spark).select(
+def accepted_documents(spark: SparkSession, out: Outputs) -> DataFrame:
+    """What a search cluster took, by its answers: one row per (_index, _id), latest batch wins."""
+    answers = spark.read.parquet(f"{out.staging}/answers").where(F.col("status").isin(*WRITTEN))
+    fields = [c for c in answers.columns if c not in ("_index", "_id", "_batch")]
+    return answers.groupBy("_index", "_id").agg(F.max_by(F.struct(*fields), "_batch").alias("d")).select("_index", "_id", "d.*")
+
+
+def delivered(spark: SparkSession, out: Outputs, batch_id: int | None = None, documents: DataFrame | None = None) -> DataFrame:
+    """Everything the sinks hold, or got from one batch, one row per delivered key.
+
+    ``documents`` are those of a search cluster, where the job delivers to one.
+    """
+    docs = (documents or out.index.documents(spark, batch_id)).select(
         "topic", "partition", "offset", "branch", F.lit("index").alias("sink"),
         F.col("_index").alias("destination"), F.col("_id").alias("doc_id"),
         F.col("_source").alias("payload"))
@@ -200,6 +212,8 @@ def delivered(spark: SparkSession, out: Outputs) -> DataFrame:
         F.lit("topic").alias("sink"), F.col("topic").alias("destination"),
         F.lit(None).cast("string").alias("doc_id"),
         F.decode(F.col("value"), "UTF-8").alias("payload"), "_batch")
+    if batch_id is not None:
+        msgs = msgs.where(F.col("_batch") == batch_id)
     # The topic sink is at least once: of a record's messages, the latest counts.
     msgs = msgs.groupBy("topic", "partition", "offset", "branch").agg(
         F.max_by(F.struct("sink", "destination", "doc_id", "payload"), "_batch").alias("m")).select(
@@ -207,6 +221,26 @@ def delivered(spark: SparkSession, out: Outputs) -> DataFrame:
     return docs.unionByName(msgs).select(*DELIVERED_COLUMNS)
 
 
+def replay_rejected(spark: SparkSession, out: Outputs, run: int | None = None, systems: Systems = Systems()) -> int:
+    """Run rejected records again with unwrapping, and deliver those it accepts.
+
+    They leave the reject table once all are delivered.  If the replay fails before
+    that, the next one delivers them again, under the same ids.  Returns the number
+    of the batch.
+    """
+    batch = batch_number(run or new_run())
+    opened = E.accepted(E.classify(out.rejects.records(spark).withColumnRenamed("value", "value_text"), unwrap=True))
+    stage = f"{out.staging}/replay/_batch={batch}"
+    # Routing reads index names and media as the text spells them, so it gets the inner text.
+    opened.select(*L.IDENTITY, F.lit(None).cast("timestamp").alias("timestamp"),
+                  inner_envelope("value_text").alias("value_text")).write.mode("overwrite").parquet(stage)
+    replayed = spark.read.parquet(stage)
+    routed = R.fan_out(E.routing_split(E.classify(replayed)))
+    _deliver(out, batch, R.index_requests(routed).drop("timestamp"), R.topic_messages(routed), row_rejects(routed), systems)
+    out.rejects.take_off(replayed)
+    return batch
+
+
 def _outputs(spark: SparkSession, out_dir: str | None, job: str) -> Outputs:
     return Outputs(out_dir or work_dir(spark, job))
 
@@ -288,6 +322,14 @@ def rejected_records(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "topic", "partition", "offset", "value", "reason")
 
 
+def rejected_record_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine what the job rejects, replay it with unwrapping, and return what that delivered."""
+    prepare(spark)
+    out = _outputs(spark, out_dir, "rejected_record_replay")
+    out.rejects.write(record_rejects(feed.classified_records(spark, tables_dir)), batch_number(new_run()))
+    return delivered(spark, out, replay_rejected(spark, out))
+
+
 def unroutable_index_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write index-bound rows that name no index to the reject table."""
     return _quarantined(spark, row_rejects(feed.routed(spark, tables_dir)), out_dir, "unroutable_index_rows").select(

@@ -77,3 +77,8 @@ def blob_copy_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def media_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.media_reference_counts(media_paths(spark, tables_dir), blob_files(spark, tables_dir))
+
+
+def media_copy_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that a later run should copy again."""
+    return M.copies_to_retry(read_table(spark, tables_dir, "media_transfers"))

@@ -14,6 +14,7 @@ from docferry.operators import index_state as I
 from docferry.operators import reports as RP
 from docferry.operators import routing as R
 from docferry.operators import row_history as V
+from docferry.operators import row_traces as T
 from docferry.operators.documents import field_text
 from docferry.plans import feed
 from docferry.session import exists, prepare, work_dir
@@ -169,6 +170,25 @@ def index_orphan_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.index_orphan_docs(feed.index_requests(spark, tables_dir), _index_docs(spark, tables_dir))
 
 
+def time_to_searchable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long documents take from their change message into the index."""
+    routed = R.fan_out(E.routing_split(feed.classified_records(spark, tables_dir, copies=True)))
+    requests = R.index_requests(routed).select("_index", "_id", "timestamp").dropDuplicates(["_index", "_id"])
+    staged = work_dir(spark, "search_delays")  # written, since the report reads them three times
+    I.search_delays(requests, _index_docs(spark, tables_dir)).write.mode("overwrite").parquet(staged)
+    return I.time_to_searchable(spark.read.parquet(staged))
+
+
+def deleted_row_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What must be erased after deletions upstream."""
+    # Landed copies stay in: they change neither a row's last change nor what it left.
+    gone = T.deleted_rows(H.row_images(_parsed(spark, tables_dir, copies=True)))
+    left = T.left_by_inserts(E.routing_split(feed.classified_records(spark, tables_dir, copies=True)))
+    staged = work_dir(spark, "row_traces")
+    T.with_deletion(left, gone).write.mode("overwrite").parquet(staged)
+    return T.traces(spark.read.parquet(staged), _index_docs(spark, tables_dir), L.read_table(spark, tables_dir, "blob_store_files"))
+
+
 def index_upsert_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the requests into the earlier index and write the merged state."""
     out_dir = out_dir or work_dir(spark, "index_state")

@@ -31,8 +31,8 @@ def _ship_helpers_by_value() -> None:
     """
     from pyspark import cloudpickle
 
-    from docferry.operators import bulk_index, http, services, web_media
-    for module in (bulk_index, http, services, web_media):
+    from docferry.operators import bulk_index, http, services, stand_ins, web_media
+    for module in (bulk_index, http, services, stand_ins, web_media):
         cloudpickle.register_pickle_by_value(module)
 
 

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.paths import folder_name
+from docferry.session import exists
+from docferry.sources.landing import IDENTITY
 
 
 def _write(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet",
@@ -92,9 +94,12 @@ class IndexSink:
         if lost:
             raise RuntimeError(f"index write lost documents, e.g. {[tuple(r) for r in lost]}")
 
-    def documents(self, spark: SparkSession) -> DataFrame:
-        """What the index holds: one row per (_index, _id), latest batch wins."""
-        latest = self.raw(spark).groupBy("_index", "_id").agg(
+    def documents(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """What the index holds, or got from one batch: one row per (_index, _id), latest batch wins."""
+        rows = self.raw(spark)
+        if batch_id is not None:
+            rows = rows.where(F.col("_batch") == batch_id)
+        latest = rows.groupBy("_index", "_id").agg(
             F.max(F.struct("_batch", "_type", "_source", "topic", "partition", "offset", "branch",
                            "errors")).alias("d"))
         return latest.select("_index", "_id", "d._type", "d._source", "d.topic", "d.partition",
@@ -175,7 +180,25 @@ class RejectTable:
                               F.lit(batch_id).cast("long").alias("_batch")), self.root, ["_batch"])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.SCHEMA).parquet(self.root)
+        """What is still rejected: replayed records are left out."""
+        rows, settled = spark.read.schema(self.SCHEMA).parquet(self.root), f"{self.root}/.replayed"
+        if not exists(spark, settled):
+            return rows
+        done = spark.read.parquet(settled).select(*[F.col(c).alias(f"_{c}") for c in IDENTITY])
+        same = [F.col(c) == F.col(f"_{c}") for c in IDENTITY]
+        return rows.join(done, F.col("branch").isNull() & same[0] & same[1] & same[2], "left_anti")
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """Each rejected record once, without the rows that name no index."""
+        return self.read(spark).where(F.col("branch").isNull()).select(*IDENTITY, "value").dropDuplicates(IDENTITY)
+
+    def take_off(self, records: DataFrame) -> None:
+        """Note that records were replayed, for good.
+
+        The notes only grow: no file of an earlier run is written again, and a record
+        that lands once more isn't rejected once more.
+        """
+        records.select(*IDENTITY).write.mode("append").parquet(f"{self.root}/.replayed")
 
 
 class RawArchive:

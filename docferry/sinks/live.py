@@ -67,11 +67,11 @@ def send_waiting(spark: SparkSession, outbox: TopicSink, send: Callable[[DataFra
         spark.createDataFrame([row], "_batch long").coalesce(1).write.mode("append").parquet(marks)
 
 
-def copy_over_web(paths: DataFrame, web, log: str, batch_id: int) -> DataFrame:
-    """Copy media that no earlier batch copied, and return where all of ``paths`` lie.
+def copy_over_web(paths: DataFrame, web, log: str, batch_id: int, files: DataFrame | None = None) -> DataFrame:
+    """Copy media that aren't copied yet, and return where all of ``paths`` lie.
 
-    ``log`` keeps every transfer; failed ones are tried again when a later record
-    names the file.
+    ``log`` keeps every transfer; failed ones are tried again when the batch is
+    repeated or a later record names the file.  ``files`` is for the stand-in.
     """
     spark, wanted = paths.sparkSession, paths.select("path", "url").dropDuplicates(["path"])
 
@@ -81,6 +81,6 @@ def copy_over_web(paths: DataFrame, web, log: str, batch_id: int) -> DataFrame:
 
     todo = wanted
     if exists(spark, log):
-        todo = wanted.join(copied().where(F.col("_batch") != batch_id).select("path"), "path", "left_anti")
-    copy_media(todo, None, web).write.mode("overwrite").parquet(f"{log}/_batch={batch_id}")
+        todo = wanted.join(copied().select("path"), "path", "left_anti")
+    copy_media(todo, files, web).write.mode("append").parquet(f"{log}/_batch={batch_id}")
     return copied().groupBy("path").agg(F.max_by("location", "_batch").alias("location"))

@@ -14,20 +14,26 @@ batch.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docferry.operators.services import Services, stand_in_services
-from docferry.plans.jobs import Outputs, deliver_batch, deliver_enriched_batch, delivered
-from docferry.session import prepare, work_dir
+from docferry.operators.stand_ins import KeepingBroker, KeepingCluster
+from docferry.operators.web_media import StandInWeb
+from docferry.plans.jobs import Outputs, accepted_documents, deliver_batch, deliver_enriched_batch, delivered
+from docferry.session import full_uri, prepare, work_dir
 from docferry.sinks.files import batch_number, new_run
 from docferry.sinks.live import Systems
 from docferry.sources.landing import IDENTITY, RECORD_SCHEMA, read_table, records
 
+log = logging.getLogger(__name__)
+
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -91,10 +97,11 @@ def start(spark: SparkSession, source: DataFrame, out: Outputs, checkpoint: str,
 
 
 def run_to_end(spark: SparkSession, path: str, out: Outputs, checkpoint: str, max_files: int | None = None,
-               services: Services | None = None, blob_files: Callable[[], DataFrame] | None = None) -> None:
+               services: Services | None = None, blob_files: Callable[[], DataFrame] | None = None,
+               systems: Systems = Systems()) -> None:
     """Process everything present now, then stop (trigger availableNow)."""
     q = start(spark, landing_stream(spark, path, max_files), out, checkpoint, {"availableNow": True},
-              services=services, blob_files=blob_files)
+              services=services, blob_files=blob_files, systems=systems)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
@@ -117,6 +124,42 @@ def enriched_cdc_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return delivered(spark, out)
 
 
+def through_outages(run: Callable[[], None], restarts: int, stopped: Callable[[], None] = lambda: None) -> None:
+    """Call ``run`` again, at most ``restarts`` times, when its stream fails.
+
+    A restarted stream repeats the micro-batch that failed.  ``stopped`` is called
+    before each restart, e.g. to wait or to tell somebody.
+    """
+    for left in range(restarts, -1, -1):
+        try:
+            return run()
+        except StreamingQueryException as failure:
+            if not left:
+                raise
+            log.warning("the stream stopped and starts again: %s", str(failure).splitlines()[0])
+            stopped()
+
+
+def enriched_stream_to_live_systems(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                    max_files: int | None = None, systems: Systems | None = None,
+                                    services: Services | None = None, restarts: int = 3) -> DataFrame:
+    """The enriched job as a stream that delivers to a search cluster, a broker and web stores.
+
+    Without ``systems``, stand-ins keep what they get under the output folder, and
+    cluster and broker each break down once, so that a run also rehearses outages.
+    """
+    prepare(spark)
+    out, stopped = Outputs(out_dir or work_dir(spark, "enriched_stream_to_live_systems")), lambda: None
+    files = None if systems else lambda: read_table(spark, tables_dir, "blob_files")
+    if systems is None:
+        cluster = KeepingCluster(full_uri(spark, out.root + "/cluster"))
+        systems = Systems(cluster, KeepingBroker(out.root + "/broker"), StandInWeb(), wait_s=0.0)
+        stopped = cluster.repair
+    through_outages(lambda: run_to_end(spark, landing_path(tables_dir), out, out.root + "/checkpoint", max_files,
+                                       services or stand_in_services(), files, systems), restarts, stopped)
+    return delivered(spark, out, documents=accepted_documents(spark, out) if systems.cluster else None)
+
+
 def replay_from_start(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reprocess the whole feed with a fresh checkpoint and stop when caught up.
 

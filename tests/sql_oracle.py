@@ -5,7 +5,8 @@ import os
 
 import duckdb
 
-TABLES = ("cdc_records", "blob_files", "stored_blobs", "blob_store_files", "index_docs", "committed_offsets")
+TABLES = ("cdc_records", "blob_files", "stored_blobs", "blob_store_files", "index_docs", "committed_offsets",
+          "media_transfers")
 
 
 def _norm(v):
