@@ -189,7 +189,11 @@ def resume_from_checkpoint(spark: SparkSession, tables_dir: str, out_dir: str |
                            timeout_s: float = 600.0) -> DataFrame:
     """Run the stream, stop it after its first micro-batch, restart from the
     same checkpoint and run until caught up.  Both runs write to the same
-    sinks; the second reads only what the first did not commit."""
+    sinks; the second reads only what the first did not commit.
+
+    ``max_files`` limits the micro-batches before the stop.  The restarted stream
+    takes all files that wait at once, as each micro-batch has its own fixed cost.
+    """
     out = Outputs(out_dir or work_dir(spark, "resume_from_checkpoint"))
     checkpoint = out.root + "/checkpoint"
     path = landing_path(tables_dir)
@@ -197,7 +201,7 @@ def resume_from_checkpoint(spark: SparkSession, tables_dir: str, out_dir: str |
                   {"processingTime": interval})
     _wait_for_batches(first, 1, timeout_s)
     first.stop()
-    second = start(spark, landing_stream(spark, path, max_files), out, checkpoint,
+    second = start(spark, landing_stream(spark, path), out, checkpoint,
                    {"processingTime": interval})
     try:
         second.processAllAvailable()

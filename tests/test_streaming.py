@@ -1,6 +1,7 @@
 """Stream equals batch, resume and replay, and idempotent sinks."""
 
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -59,6 +60,15 @@ def test_resume_from_checkpoint(spark, sf001, scratch, batch_result):
     assert keyed(again.collect()) == batch_result
 
 
+def test_a_restarted_stream_takes_waiting_files_at_once(spark, sf001, scratch, batch_result):
+    split_landing(sf001, scratch, 7)
+    got = streaming.resume_from_checkpoint(spark, scratch, out_dir=scratch + "/out", interval="1 second")
+    assert keyed(got.collect()) == batch_result
+    # The first micro-batch, one that the stop may have interrupted, and the rest.
+    commits = [p for p in os.listdir(scratch + "/out/checkpoint/commits") if p.isdigit()]
+    assert 2 <= len(commits) <= 3
+
+
 def test_dedupe_landed_records(spark, sf001, scratch):
     split_landing(sf001, scratch, 3)
     got = streaming.dedupe_landed_records(spark, scratch, out_dir=scratch + "/out", max_files=1)
