@@ -14,7 +14,8 @@ one streaming micro-batch) and writes every sink from a single parse:
 calls; the call results are written to a staging table first, so each call
 happens once even though several sinks and branches read them.
 
-Both deliver to files, or to the real systems that ``Systems`` names.
+Both deliver to files, or to the real systems that ``Systems`` names.  With
+``resume``, a batch that failed goes on after the last step that it finished.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from docferry.operators.feed_health import latest_commits
 from docferry.operators.services import Services, stand_in_services
 from docferry.operators.web_media import StandInWeb, copy_media
 from docferry.plans import feed
-from docferry.session import exists, prepare, work_dir
+from docferry.session import exists, finished, prepare, work_dir
 from docferry.sinks.files import IndexSink, RawArchive, RejectTable, TopicSink, batch_number, new_run
 from docferry.sinks.live import Systems, copy_over_web, deliver_documents, refused_documents, send_waiting
 from docferry.sources import landing as L
@@ -111,29 +112,46 @@ def _write_rejects(out: Outputs, rejects: DataFrame, batch_id: int) -> dict:
 
 
 def _deliver(out: Outputs, batch_id: int, requests: DataFrame, messages: DataFrame, rejects: DataFrame,
-             systems: Systems) -> dict:
-    """Write or send a batch; what a search cluster refuses is rejected too."""
+             systems: Systems, resume: bool = False) -> dict:
+    """Write or send a batch; what a search cluster refuses is rejected too.
+
+    Returns the reject counts, or none if an earlier attempt wrote the rejects.
+    """
+    spark, unsent = requests.sparkSession, f"{out.staging}/unsent/_batch={batch_id}"
+    if resume and systems.send and finished(spark, unsent):
+        send_waiting(spark, out.topic, systems.send)
+        return {}
     if systems.cluster:
-        answered = deliver_documents(requests, systems.cluster, f"{out.staging}/answers/_batch={batch_id}",
-                                     systems.bulk_size, systems.wait_s)
+        answers = f"{out.staging}/answers/_batch={batch_id}"
+        if resume and finished(spark, answers):
+            answered = spark.read.parquet(answers)
+        else:
+            answered = deliver_documents(requests, systems.cluster, answers, systems.bulk_size, systems.wait_s)
         rejects = rejects.unionByName(refused_documents(answered))
     else:
         out.index.write(requests, batch_id)
     metrics = _write_rejects(out, rejects, batch_id)
     out.topic.write(messages, batch_id)
     if systems.send:
-        send_waiting(requests.sparkSession, out.topic, systems.send)
+        if resume:  # from here on, only sending can fail
+            spark.range(1).coalesce(1).write.mode("overwrite").parquet(unsent)
+        send_waiting(spark, out.topic, systems.send)
     return metrics
 
 
-def deliver_batch(records: DataFrame, out: Outputs, batch_id: int, systems: Systems = Systems()) -> dict:
+def _classified(records: DataFrame) -> DataFrame:
+    """What the sinks need of each record, kept for the batch: its text and its document."""
+    return E.classify(L.decode_values(records)).drop("envelope", "is_object", "unwrapped").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def deliver_batch(records: DataFrame, out: Outputs, batch_id: int, systems: Systems = Systems(), resume: bool = False) -> dict:
     """Process one batch of deduplicated records into every sink."""
-    classified = E.classify(L.decode_values(records)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _classified(records)
     try:
         out.archive.write(classified, batch_id)
         routed = R.fan_out(E.routing_split(classified))
         return _deliver(out, batch_id, R.index_requests(routed).drop("timestamp"), R.topic_messages(routed),
-                        _reject_rows(classified, routed), systems)
+                        _reject_rows(classified, routed), systems, resume)
     finally:
         classified.unpersist()
 
@@ -159,21 +177,26 @@ def _locate(spark: SparkSession, events: DataFrame, blob_files: DataFrame | None
 
 def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files: DataFrame | None,
                            out: Outputs, batch_id: int, services: Services | None = None,
-                           base: str = M.DEFAULT_BASE, systems: Systems = Systems()) -> dict:
+                           base: str = M.DEFAULT_BASE, systems: Systems = Systems(), resume: bool = False) -> dict:
     """Process one batch with media copies and service enrichment.
 
     Media come from ``blob_files``, or over the web if ``systems`` can do that (its
     stand-in takes them from ``blob_files`` too).
+
+    ``resume`` is for callers whose batch numbers always stand for the same records.
+    A repeated batch then copies media and calls services only if it failed before
+    all replies were stored.
     """
-    classified = E.classify(L.decode_values(records)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _classified(records)
     try:
-        out.archive.write(classified, batch_id)
         events = E.routing_split(classified)
         routed = R.fan_out(events)
-        located = _locate(spark, events, blob_files, out, batch_id, base, systems.web)
-        called = X.call_services(X.with_bodies(located), services or stand_in_services())
         stage = f"{out.staging}/_batch={batch_id}"
-        called.drop("value_text").write.mode("overwrite").parquet(stage)
+        if not (resume and finished(spark, stage)):
+            out.archive.write(classified, batch_id)
+            located = _locate(spark, events, blob_files, out, batch_id, base, systems.web)
+            called = X.call_services(X.with_bodies(located), services or stand_in_services())
+            called.drop("value_text", "content_text", "text_body", "image_body", "video_body").write.mode("overwrite").parquet(stage)
         built = X.build_documents(spark.read.parquet(stage))
         rows = X.enriched_branches(built)
         routable = F.col("index_name").isNotNull() & (F.col("index_name") != "")
@@ -185,7 +208,7 @@ def deliver_enriched_batch(spark: SparkSession, records: DataFrame, blob_files:
         messages = rows.where(F.col("sink") == "topic").select(
             "topic", "partition", "offset", "branch", F.lit(R.OUTPUT_TOPIC).alias("destination"),
             R.video_payload(F.col("index_name"), F.col("data")).alias("payload"), "errors")
-        return _deliver(out, batch_id, index_rows, messages, _reject_rows(classified, routed), systems)
+        return _deliver(out, batch_id, index_rows, messages, _reject_rows(classified, routed), systems, resume)
     finally:
         classified.unpersist()
 

@@ -70,7 +70,7 @@ def send_waiting(spark: SparkSession, outbox: TopicSink, send: Callable[[DataFra
 def copy_over_web(paths: DataFrame, web, log: str, batch_id: int, files: DataFrame | None = None) -> DataFrame:
     """Copy media that aren't copied yet, and return where all of ``paths`` lie.
 
-    ``log`` keeps every transfer; failed ones are tried again when the batch is
+    ``log`` keeps every transfer; failed ones are tried again when this step is
     repeated or a later record names the file.  ``files`` is for the stand-in.
     """
     spark, wanted = paths.sparkSession, paths.select("path", "url").dropDuplicates(["path"])

@@ -5,7 +5,8 @@ drops landing copies within each micro-batch, and hands it to the same
 ``deliver_batch`` the backfill uses, or to ``deliver_enriched_batch`` when
 services are given.  The stream keeps no state: copies in different batches
 meet in the sinks, which are keyed by record.  All sinks are also keyed by run
-and batch, so a batch replayed after a failure rewrites its own output.
+and batch, so a batch replayed after a failure rewrites its own output.  Steps that
+it had finished (service calls, answers of a search cluster) aren't repeated.
 
 Progress lives in the checkpoint folder: a new folder replays the whole feed
 from the earliest files, an existing one resumes after the last committed
@@ -84,9 +85,9 @@ def start(spark: SparkSession, source: DataFrame, out: Outputs, checkpoint: str,
         if services:
             files = blob_files() if callable(blob_files) else blob_files
             deliver_enriched_batch(batch.sparkSession, records(batch), files, out, batch_number(run, batch_id), services,
-                                   systems=systems)
+                                   systems=systems, resume=True)
         else:
-            deliver_batch(records(batch), out, batch_number(run, batch_id), systems)
+            deliver_batch(records(batch), out, batch_number(run, batch_id), systems, resume=True)
 
     writer = (source.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint)

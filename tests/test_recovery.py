@@ -113,6 +113,30 @@ def test_live_stream_survives_outages(spark, sf001, scratch, files):
     assert named - {None} and named - {None} <= located
 
 
+def test_outages_repeat_no_service_calls(spark, sf001, scratch):
+    import os
+    import shutil
+    import uuid
+
+    from docferry.operators.services import Reply, Services
+
+    # Made-up messages.
+    values = [f'{{"op":"c","after":{{"indexName":"a","content":"text {i}","video":"v"}}}}' for i in range(6)]
+    landing_frame(spark, values).write.parquet(scratch + "/cdc_records.parquet")
+    shutil.copy(sf001 + "/blob_files.parquet", scratch)
+    calls = scratch + "/calls"
+    os.mkdir(calls)
+
+    def answer(body):
+        open(f"{calls}/{uuid.uuid4().hex}", "w").close()
+        return Reply(True, "answer")
+
+    rows = streaming.enriched_stream_to_live_systems(spark, scratch, scratch + "/out", services=Services(answer, answer, answer)).collect()
+    assert sorted((r.offset, r.branch) for r in rows) == [(i, b) for i in range(6) for b in ("text", "video")]
+    assert all("answer" in r.payload for r in rows)
+    assert len(os.listdir(calls)) == 6
+
+
 def test_outages_without_end_stop_the_job():
     from pyspark.errors import StreamingQueryException
 
