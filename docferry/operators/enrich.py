@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +44,9 @@ CALLS = (
     ("video_ocr", "ocr", "video_body"),
 )
 
+#: Events whose replies a task holds before it hands them on.
+ROWS_AT_ONCE = 500
+
 
 def text_body() -> Column:
     return F.when(F.col("has_text"), F.to_json(F.struct(F.col("content_text").alias("content"))))
@@ -79,8 +82,9 @@ def call_services(events: DataFrame, services: Services, only: tuple[str, ...] =
     """Make every call the events need to the services in ``only``, once.
 
     Rows with a null body make no call.  Only the bodies go to Python; the
-    documents stay where they are.  Calls within a batch run on a small thread
-    pool (``services.concurrency``).
+    documents stay where they are.  Calls run on a small thread pool
+    (``services.concurrency``), for ROWS_AT_ONCE rows at a time, so a task never
+    holds the replies to a whole batch.
     """
     calls = [c for c in CALLS if c[1] in only]
     bodies = list(dict.fromkeys(body for _, _, body in calls))
@@ -89,22 +93,23 @@ def call_services(events: DataFrame, services: Services, only: tuple[str, ...] =
     schema = T.StructType([T.StructField(f"{prefix}_{part}", kind) for prefix, _, _ in calls for part, kind in (
         ("ok", T.BooleanType()), ("reply", T.StringType()), ("error", T.StringType()))])
 
-    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         with ThreadPoolExecutor(max_workers=workers) as pool:
             for batch in batches:
-                out = {}
-                for prefix, name, body in calls:
-                    texts = batch[bodies.index(body)]
-                    sent = [t for t in texts if t is not None]
-                    done = iter(list((pool.map if workers > 1 else map)(transports[name], sent)))
-                    replies = [None if t is None else next(done) for t in texts]
-                    out[f"{prefix}_ok"] = pd.array([r and r.ok for r in replies], dtype="boolean")
-                    out[f"{prefix}_reply"] = [r and r.text for r in replies]
-                    out[f"{prefix}_error"] = [r and r.error for r in replies]
-                yield pd.DataFrame(out)
+                for start in range(0, len(batch[0]), ROWS_AT_ONCE):
+                    out = []
+                    for _, name, body in calls:
+                        texts = batch[bodies.index(body)].slice(start, ROWS_AT_ONCE).to_pylist()
+                        sent = [t for t in texts if t is not None]
+                        done = iter(list((pool.map if workers > 1 else map)(transports[name], sent)))
+                        replies = [None if t is None else next(done) for t in texts]
+                        out += [pa.array([r and r.ok for r in replies], pa.bool_()),
+                                pa.array([r and r.text for r in replies], pa.string()),
+                                pa.array([r and r.error for r in replies], pa.string())]
+                    yield pa.StructArray.from_arrays(out, schema.names)
 
     # A call has effects outside, so the plan must not repeat it.
-    ask = F.pandas_udf(run, schema).asNondeterministic()
+    ask = F.arrow_udf(run, schema).asNondeterministic()
     nulls = [F.lit(None).cast("string")] if len(bodies) == 1 else []
     return events.select("*", ask(*bodies, *nulls).alias("_replies")).select("*", "_replies.*").drop("_replies")
 

@@ -149,3 +149,15 @@ def test_only_needed_services_are_called_once(spark, sf001, scratch):
         n, made = calls(rows)
         assert n and made == {"text": 0, "face": 0, "ocr": 0} | {name: n}
         assert all(r[column] == expected_reply(name, r.location)[1] for r in rows)
+
+
+def test_replies_stay_with_their_rows(spark):
+    # More events than are asked about at a time, and a third of them without text.
+    n = 2 * X.ROWS_AT_ONCE + 7
+    events = spark.range(0, n, 1, 1).select("id", F.expr("""if(id % 3 = 0, null, concat('{"content":"', id, '"}'))""").alias("text_body"))
+    rows = X.call_services(events, stand_in_services(), ("text",)).collect()
+    assert len(rows) == n
+    for r in rows:
+        ok, reply = expected_reply("text", str(r.id)) if r.id % 3 else (None, None)
+        assert (r.text_ok, r.text_reply) == (ok, reply)
+        assert r.text_error == (None if ok is not False else "text: status 500")

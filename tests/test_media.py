@@ -4,7 +4,9 @@ import datetime
 import glob
 import hashlib
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +120,21 @@ def test_store_folders_resolve_as_spark_resolves_them(spark, scratch):
         assert spark.read.format("binaryFile").load(f"{root}/a").first().length == 1
 
 
+def test_files_are_stored_without_copies_in_memory(tmp_path):
+    # Made-up files: 32 of 1 MB in one batch.
+    files = [bytes([i]) * (1 << 20) for i in range(32)]
+    batch = pa.RecordBatch.from_pydict({"location": [f"f{i}/a.jpg" for i in range(32)], "content": files})
+    tracemalloc.start()
+    try:
+        (stored,) = M.file_writer(tmp_path.as_uri())(iter([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert stored["stored_sha256"].to_pylist() == [hashlib.sha256(f).hexdigest() for f in files]
+    assert (tmp_path / "f31" / "a.jpg").read_bytes() == files[31]
+    assert peak < 8 << 20
+
+
 def test_a_second_batch_copies_only_what_is_new(spark, scratch):
     # Made-up files; one changes and one is added between the batches.
     def listing(files):
